@@ -1,0 +1 @@
+"""Structured Streaming helpers: runners and replay-safe sinks."""
