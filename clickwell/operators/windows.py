@@ -42,20 +42,25 @@ def day_so_far(df: DataFrame, keys: list[str], user: str, ts_millis: str = "ts",
         *keys, user, day_start.alias("_day"),
         (F.floor((F.col(ts_millis) - day_start) / F.lit(step_ms)) + 1).cast("int").alias("_k"),
     )
-    views = staged.groupBy("_day", *keys, "_k").agg(F.count(F.lit(1)).alias("_pv"))
-    firsts = staged.where(F.col(user).isNotNull()).groupBy("_day", *keys, user).agg(F.min("_k").alias("_k"))
-    new_users = firsts.groupBy("_day", *keys, "_k").agg(F.count(F.lit(1)).alias("_nu"))
-    per_step = views.join(new_users, ["_day", *keys, "_k"], "full")
-    first_step = per_step.groupBy("_day", *keys).agg(F.min("_k").alias("_k0"))
-    grid = first_step.select("_day", *keys, F.explode(F.sequence(F.col("_k0"), F.lit(steps_per_day))).alias("_k"))
-    filled = grid.join(per_step, ["_day", *keys, "_k"], "left")
-    running = Window.partitionBy("_day", *keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
+    group = ["_day", *keys]
+    views = staged.groupBy(*group, "_k").agg(F.count(F.lit(1)).alias("_pv"), F.lit(0).cast("bigint").alias("_nu"))
+    firsts = staged.where(F.col(user).isNotNull()).groupBy(*group, user).agg(F.min("_k").alias("_k"))
+    new_users = firsts.groupBy(*group, "_k").agg(F.lit(0).cast("bigint").alias("_pv"), F.count(F.lit(1)).alias("_nu"))
+    # Unions and aggregations rather than joins, so NULL keys stay one group.
+    steps = views.unionByName(new_users)
+    first_step = views.groupBy(*group).agg(F.min("_k").alias("_k0"))
+    grid = first_step.select(
+        *group, F.explode(F.sequence(F.col("_k0"), F.lit(steps_per_day))).alias("_k"),
+        F.lit(0).cast("bigint").alias("_pv"), F.lit(0).cast("bigint").alias("_nu"),
+    )
+    filled = grid.unionByName(steps).groupBy(*group, "_k").agg(F.sum("_pv").alias("_pv"), F.sum("_nu").alias("_nu"))
+    running = Window.partitionBy(*group).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         F.from_unixtime(F.call_function("div", F.col("_day"), F.lit(1000)), "yyyy-MM-dd").alias("day"),
         *keys,
         F.timestamp_millis(F.col("_day") + F.col("_k") * F.lit(step_ms)).alias("step_end"),
-        F.sum(F.coalesce("_pv", F.lit(0))).over(running).cast("bigint").alias("pv"),
-        F.sum(F.coalesce("_nu", F.lit(0))).over(running).cast("bigint").alias("uv"),
+        F.sum("_pv").over(running).cast("bigint").alias("pv"),
+        F.sum("_nu").over(running).cast("bigint").alias("uv"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.functions.querystring import register_query_params_function
+from clickwell.plans import reference_sql as _sql
 from clickwell.operators import logs, watermarks
 from clickwell.operators.aggregates import hot_keys
 from clickwell.session import ensure_utc, run_dir
@@ -141,3 +142,53 @@ def hot_key_detection(spark: SparkSession, data_dir: str, columns: tuple[str, ..
                       threshold: float = 0.05) -> DataFrame:
     """Key values holding at least ``threshold`` of the click events."""
     return hot_keys(click_events(spark, data_dir), list(columns), threshold)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+LOG_FIELDS_SQL = f"WITH {_sql.fields_cte()} SELECT log_partition, log_offset, fields FROM _fielded"
+
+KEPT_LINES_SQL = f"""WITH {_sql.fields_cte()}
+SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM _fielded
+WHERE {_sql.KEPT_CONDITION}"""
+
+REJECTED_LINES_SQL = f"""WITH {_sql.fields_cte()}
+SELECT log_partition, log_offset,
+  CASE WHEN len(fields) < 15 THEN 'short'
+       WHEN starts_with(fields[1], '127.0.0.1') THEN 'loopback'
+       WHEN fields[2] <> '{_sql.HOST}' THEN 'host'
+       WHEN fields[6] IN ('HEAD / HTTP/1.0', 'GET / HTTP/1.0') THEN 'health_check'
+       WHEN starts_with(fields[6], 'OPTIONS') THEN 'options'
+       ELSE 'empty_query' END AS reason,
+  line
+FROM _fielded WHERE NOT ({_sql.KEPT_CONDITION})
+UNION ALL
+SELECT log_partition, log_offset, 'null' AS reason, line FROM access_lines WHERE line IS NULL"""
+
+TYPED_CLICK_EVENTS_SQL = _sql.CLICK_EVENTS_CTE + f"SELECT {_sql.TYPED} FROM click_events"
+
+PUBLISHED_SITE_USER_SQL = _sql.CLICK_EVENTS_CTE + "SELECT siteId, userId FROM click_events"
+
+LATE_ROWS_SQL = r"""WITH _t AS (
+  SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, string_split(line, '|')[5] AS _m
+  FROM access_lines WHERE line IS NOT NULL
+), _v AS (
+  SELECT log_partition, log_offset, log_time, CAST(replace(_m, '.', '') AS BIGINT) AS event_ms
+  FROM _t WHERE regexp_full_match(_m, '[0-9]+\.[0-9]{3}')
+), _k AS (
+  SELECT log_time, log_partition, log_offset, max(event_ms) AS _e FROM _v GROUP BY ALL
+), _w AS (
+  SELECT *, max(_e) OVER (ORDER BY log_time, log_partition, log_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 180000 AS watermark_ms
+  FROM _k
+)
+SELECT _v.log_partition, _v.log_offset, _v.log_time, _v.event_ms, _w.watermark_ms
+FROM _v JOIN _w USING (log_time, log_partition, log_offset)
+WHERE _v.event_ms < _w.watermark_ms"""
+
+HOT_KEYS_SQL = _sql.CLICK_EVENTS_CTE + """, _stacked AS (
+  SELECT 'userId' AS column_name, userId AS key_value FROM click_events
+  UNION ALL SELECT 'siteId', siteId FROM click_events
+), _total AS (SELECT count(*) AS n FROM click_events)
+SELECT column_name, key_value, count(*) AS row_count, count(*) / (SELECT n FROM _total) AS share
+FROM _stacked GROUP BY ALL HAVING count(*) / (SELECT n FROM _total) >= 0.05"""

@@ -8,13 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwell.plans import reference_sql as _sql
 from clickwell.operators import logs
 from clickwell.plans.access_log import click_events
 from clickwell.plans.app_events import event_others_merge
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import bounded_scan, read_table, read_topic_stream
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import LedgerTable
+from clickwell.streaming.sinks import LedgerTable, read_csv, write_csv
 
 POSITION = ["log_partition", "log_offset"]
 
@@ -100,11 +101,10 @@ def olap_bulk_export(spark: SparkSession, data_dir: str, batch_rows: int = 100_0
     ensure_utc(spark)
     target = output or f"{run_dir(spark, 'olap_bulk_export')}"
     events = click_events(spark, data_dir)
-    events.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", batch_rows).csv(
-        f"{target}/click_events_csv")
+    write_csv(events, f"{target}/click_events_csv", batch_rows)
     event_others_merge(spark, data_dir).write.mode("overwrite").option("maxRecordsPerFile", batch_rows).text(
         f"{target}/app_events_json")
-    return spark.read.schema(events.schema).option("header", True).csv(f"{target}/click_events_csv")
+    return read_csv(spark, f"{target}/click_events_csv", events.schema)
 
 
 def jdbc_site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,19 @@ def jdbc_site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST) -> DataFrame:
     return logs.keep_tracking_lines(read_table(spark, data_dir, "access_lines"), host)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+ALL_LINES_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines"""
+
+RANGE_SCAN_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines
+WHERE timezone('UTC', log_time) >= TIMESTAMP '2026-03-02 00:00:00'
+  AND timezone('UTC', log_time) < TIMESTAMP '2026-03-03 00:00:00' AND line IS NOT NULL"""
+
+ARCHIVE_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line,
+       CAST(timezone('UTC', log_time) AS DATE) AS day
+FROM access_lines QUALIFY row_number() OVER (PARTITION BY log_partition, log_offset) = 1"""
+
+SITE_DIMENSION_SQL = """SELECT site_id, site_name, zone_name, timezone('UTC', updated_at) AS updated_at FROM site_zones"""
+
+EXPORTED_EVENTS_SQL = _sql.CLICK_EVENTS_CTE + f"SELECT {_sql.TYPED} FROM click_events"

@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwell.plans import reference_sql as _sql
 from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
@@ -177,3 +178,37 @@ def layered_table_views(spark: SparkSession, data_dir: str, prefix: str = "") ->
             FROM {prefix}dwd_click_events e
             LEFT JOIN {prefix}dim_site_zones d ON d.site_id = try_cast(e.siteId AS INT)"""
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+SITE_LOOKUP_SQL = _sql.CLICK_EVENTS_CTE + """SELECT e.tss, e.userId, e.eventType, e.siteId, s.site_name AS siteName
+FROM click_events e LEFT JOIN site_zones s ON s.site_id = TRY_CAST(e.siteId AS INTEGER)
+WHERE e.userId > 7"""
+
+LAYERED_VIEWS_SQL = _sql.CLICK_EVENTS_CTE + """SELECT e.tss, e.userId, e.eventType, e.siteId, s.site_name AS siteName
+FROM click_events e LEFT JOIN site_zones s ON s.site_id = TRY_CAST(e.siteId AS INTEGER)"""
+
+MULTI_DIMENSION_SQL = _sql.CLICK_EVENTS_CTE + """SELECT e.ts, e.userId, e.siteId, s.site_name AS siteName,
+  s.zone_name AS zoneName, u.nickname, u.city, u.level
+FROM click_events e
+LEFT JOIN site_zones s ON s.site_id = TRY_CAST(e.siteId AS INTEGER)
+LEFT JOIN app_users u ON u.user_id = e.userId"""
+
+USER_LOOKUP_SQL = _sql.CLICK_EVENTS_CTE + """SELECT e.ts, e.userId, u.nickname,
+  timezone('UTC', u.register_time) AS register_time, u.city
+FROM click_events e LEFT JOIN app_users u ON u.user_id = e.userId"""
+
+SITE_HISTORY_SQL = f"""WITH {_sql.CHANGE_ROWS_CTE}, {_sql.SITE_VERSIONS_CTE}
+SELECT site_id, site_name, zone_name, valid_from, valid_to, is_current FROM site_versions"""
+
+SITE_AS_OF_SQL = _sql.CLICK_EVENTS_CTE + f""", {_sql.CHANGE_ROWS_CTE}, {_sql.SITE_VERSIONS_CTE}
+SELECT e.ts, e.userId, e.siteId, v.site_name AS siteName, v.zone_name AS zoneName
+FROM click_events e LEFT JOIN site_versions v
+  ON v.site_id = TRY_CAST(e.siteId AS INTEGER) AND epoch_ms(v.valid_from) <= e.ts
+ AND (v.valid_to IS NULL OR e.ts < epoch_ms(v.valid_to))"""
+
+PRODUCT_ENRICHMENT_SQL = _sql.CLICK_EVENTS_CTE + f""", {_sql.CHANGE_ROWS_CTE}, {_sql.CURRENT_PRODUCTS_CTE}
+SELECT e.ts, e.userId, e.grouponId, p.merchandise_id, p.category_id, p.main_site_id,
+  p.groupon_sale_price_avg AS sale_price, p.soldout
+FROM click_events e LEFT JOIN current_products p ON p.groupon_id = e.grouponId"""

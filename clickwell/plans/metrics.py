@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwell.plans import reference_sql as _sql
 from clickwell.operators import aggregates, logs, windows
 from clickwell.operators.aggregates import Measure
 from clickwell.plans.access_log import POSITION, click_events, unique_click_events, wide_click_events
@@ -211,3 +212,82 @@ def running_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the running totals over the whole table."""
     events = unique_click_events(spark, data_dir)
     return events.groupBy("siteId", "eventType").agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_EVENTS = _sql.CLICK_EVENTS_CTE
+
+USER_STATS_SQL = _EVENTS + """SELECT userId, count(*) AS events, min(ts) AS min_ts, max(ts) AS max_ts,
+       avg(latitude) AS mean_latitude
+FROM unique_click_events GROUP BY userId"""
+
+DAILY_SITE_UV_SQL = _EVENTS + """SELECT substr(tss, 1, 10) AS day, siteId, count(DISTINCT userId) AS uv
+FROM click_events GROUP BY ALL"""
+
+MINUTE_COUNTS_SQL = _EVENTS + """SELECT siteId, make_timestamp((ts // 60000) * 60000 * 1000) AS minute, count(*) AS events
+FROM unique_click_events WHERE ts IS NOT NULL GROUP BY ALL"""
+
+TUMBLING_COUNTS_SQL = _EVENTS + """SELECT make_timestamp((ts // 600000) * 600000 * 1000) AS window_start,
+       make_timestamp((ts // 600000 + 1) * 600000 * 1000) AS window_end,
+       eventType, count(*) AS events, count(DISTINCT userId) AS users
+FROM unique_click_events WHERE eventType <> '' AND ts IS NOT NULL GROUP BY ALL"""
+
+SLIDING_COUNTS_SQL = _EVENTS + """, _w AS (
+  SELECT siteId, unnest(range(ts // 600000 - 5, ts // 600000 + 1)) AS _k FROM unique_click_events WHERE ts IS NOT NULL
+)
+SELECT make_timestamp(_k * 600000 * 1000) AS window_start, make_timestamp((_k * 600000 + 3600000) * 1000) AS window_end,
+       siteId, count(*) AS events
+FROM _w GROUP BY ALL"""
+
+DAY_SO_FAR_SQL = _EVENTS + """, _s AS (
+  SELECT siteId, userId, (ts // 86400000) * 86400000 AS _d, (ts - (ts // 86400000) * 86400000) // 600000 + 1 AS _k
+  FROM unique_click_events WHERE ts IS NOT NULL
+), _steps AS (
+  SELECT _d, siteId, _k, count(*) AS _pv, 0 AS _nu FROM _s GROUP BY ALL
+  UNION ALL
+  SELECT _d, siteId, _k, 0, count(*) FROM (
+    SELECT _d, siteId, userId, min(_k) AS _k FROM _s WHERE userId IS NOT NULL GROUP BY ALL) GROUP BY ALL
+  UNION ALL
+  SELECT _d, siteId, unnest(range(min(_k), 145)), 0, 0 FROM _s GROUP BY _d, siteId
+), _filled AS (
+  SELECT _d, siteId, _k, sum(_pv) AS _pv, sum(_nu) AS _nu FROM _steps GROUP BY ALL
+), day_so_far AS (
+  SELECT strftime(make_timestamp(_d * 1000), '%Y-%m-%d') AS day, siteId,
+         make_timestamp((_d + _k * 600000) * 1000) AS step_end,
+         CAST(sum(_pv) OVER w AS BIGINT) AS pv, CAST(sum(_nu) OVER w AS BIGINT) AS uv
+  FROM _filled
+  WINDOW w AS (PARTITION BY _d, siteId ORDER BY _k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+CUMULATIVE_TOTALS_SQL = DAY_SO_FAR_SQL + "SELECT day, siteId, step_end, pv, uv FROM day_so_far"
+
+CHANGED_TOTALS_SQL = DAY_SO_FAR_SQL + """SELECT day, siteId, step_end, pv, uv FROM day_so_far
+WINDOW w AS (PARTITION BY day, siteId ORDER BY step_end)
+QUALIFY lag(pv) OVER w IS NULL OR lag(pv) OVER w <> pv OR lag(uv) OVER w <> uv"""
+
+ZONE_ACTIVITY_SQL = _EVENTS + """SELECT substr(e.tss, 1, 10) AS day, s.zone_name, count(*) AS pv, count(DISTINCT e.userId) AS uv
+FROM unique_click_events e LEFT JOIN site_zones s ON s.site_id = TRY_CAST(e.siteId AS INTEGER)
+GROUP BY ALL"""
+
+SHARER_REACH_SQL = _EVENTS + """SELECT shareUserId, count(*) AS events, count(DISTINCT userId) AS reached_users
+FROM unique_click_events WHERE shareUserId IS NOT NULL AND shareUserId <> 0 GROUP BY shareUserId"""
+
+FUNNEL_SQL = _EVENTS + """SELECT substr(tss, 1, 10) AS day, siteId,
+  count(*) FILTER (WHERE eventType = 'view') AS views, count(*) FILTER (WHERE eventType = 'click') AS clicks,
+  count(*) FILTER (WHERE eventType = 'order') AS orders, count(*) FILTER (WHERE eventType = 'pay') AS pays
+FROM unique_click_events GROUP BY ALL"""
+
+REPLAYED_DAY_SQL = _sql.click_events_cte("timezone('UTC', log_time) >= TIMESTAMP '2026-03-04 00:00:00'") + """
+SELECT '2026-03-04' AS day, siteId, count(*) AS pv, count(DISTINCT userId) AS uv
+FROM unique_click_events WHERE starts_with(tss, '2026-03-04') GROUP BY siteId"""
+
+USER_TOTALS_SQL = _EVENTS + """SELECT userId, count(*) AS event_count, max(ts) AS last_ts
+FROM unique_click_events WHERE userId IS NOT NULL GROUP BY userId"""
+
+SITE_TYPE_TOTALS_SQL = _EVENTS + """SELECT siteId, eventType, count(*) AS events, max(ts) AS last_ts
+FROM unique_click_events GROUP BY ALL"""
+
+ALL_CLICK_EVENTS_SQL = _EVENTS + f"SELECT {_sql.TYPED} FROM click_events"
+
+ALL_LINES_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwell.plans import reference_sql as _sql
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.operators import joins, timers, watermarks
 from clickwell.operators.dedup import keep_first
@@ -129,3 +130,31 @@ def keyed_timer_stream(spark: SparkSession, data_dir: str, processing_time: bool
     out = f"{work}/fired"
     runner.run(fired.writeStream.outputMode("append").format("parquet").option("path", out), f"{work}/checkpoint", trigger)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+ATTRIBUTION_SQL = f"""WITH {_sql.PAIRS_CTE}
+SELECT CAST(conversion_id AS VARCHAR) || ' : ' || CAST(tid AS VARCHAR) AS attribution,
+       conversion_id, tid, click_ts, conversion_ts
+FROM pairs"""
+
+CONVERSION_RATES_SQL = f"""WITH {_sql.PAIRS_CTE},
+_click_counts AS (SELECT offer_id, count(*) AS clicks FROM (SELECT DISTINCT * FROM offer_clicks) GROUP BY offer_id),
+_conv_counts AS (SELECT offer_id, count(DISTINCT conversion_id) AS conversions FROM pairs GROUP BY offer_id)
+SELECT c.offer_id, c.clicks, coalesce(v.conversions, 0) AS conversions,
+       coalesce(v.conversions, 0) / c.clicks AS conversion_rate
+FROM _click_counts c LEFT JOIN _conv_counts v USING (offer_id)"""
+
+HOURLY_CONVERSIONS_SQL = f"""WITH {_sql.PAIRS_CTE},
+_per_conversion AS (
+  SELECT advertiser_id, date_trunc('hour', make_timestamp(conversion_ts * 1000000)) AS hour, conversion_id,
+         max(payout) AS _payout
+  FROM pairs GROUP BY ALL)
+SELECT advertiser_id, hour, count(*) AS conversions, CAST(sum(_payout) AS BIGINT) AS payout
+FROM _per_conversion GROUP BY ALL"""
+
+FIRST_REPORT_SQL = """SELECT conversion_id, tid, ts, timezone('UTC', recv_time) AS recv_time FROM offer_conversions
+QUALIFY row_number() OVER (PARTITION BY conversion_id ORDER BY recv_time, tid, ts) = 1"""
+
+FIRED_TIMERS_SQL = """SELECT advertiser_id, ts * 1000 - ((ts * 1000) % 10000) + 10000 AS fire_time, count(*) AS row_count
+FROM offer_clicks GROUP BY ALL"""

@@ -36,3 +36,15 @@ def student_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = student_exam_join(spark, data_dir)
     weighted = F.col("score1") * F.lit(0.7) + F.col("score2") * F.lit(0.3)
     return pairs.groupBy("id", "name").agg(F.sum(weighted).alias("total_score"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+STUDENT_EXAMS_SQL = """SELECT s.id, s.name, s.class, s.age, CAST(e.score1 AS DOUBLE) AS score1,
+       CAST(e.score2 AS DOUBLE) AS score2
+FROM students s JOIN exam_results e ON s.id = e.student_id
+WHERE s.age < 20 AND e.score1 > 60"""
+
+WEIGHTED_SCORES_SQL = """SELECT s.id, s.name, sum(CAST(e.score1 AS DOUBLE) * 0.7 + CAST(e.score2 AS DOUBLE) * 0.3) AS total_score
+FROM students s JOIN exam_results e ON s.id = e.student_id
+WHERE s.age < 20 AND e.score1 > 60
+GROUP BY s.id, s.name"""

@@ -175,3 +175,23 @@ def json_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One JSON object per row in ``value``; NULL fields are written as null."""
     cols = columns or df.columns
     return df.select(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).alias("value"))
+
+
+# CSV for analytics-store loaders: header line, RFC 4180 quoting ('""' inside
+# quotes), NULL as an empty field and '' as a quoted empty field, no trimming.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Reading maps unquoted empty fields to NULL through a sentinel no text holds.
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+
+
+def write_csv(df: DataFrame, path: str, max_rows_per_file: int) -> None:
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", max_rows_per_file).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
