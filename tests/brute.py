@@ -106,5 +106,21 @@ def same_json_text(a, b) -> bool:
         return a == b
 
 
+def canonical_json(value) -> str:
+    """JSON text with sorted keys and integral floats written as integers, so
+    values equal as parsed JSON compare equal."""
+
+    def walk(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        if isinstance(v, dict):
+            return {k: walk(x) for k, x in v.items()}
+        if isinstance(v, list):
+            return [walk(x) for x in v]
+        return v
+
+    return json.dumps(walk(value), sort_keys=True, ensure_ascii=False)
+
+
 def rows(df) -> pd.DataFrame:
     return df.toPandas()
