@@ -74,7 +74,7 @@ def wide_click_events(spark: SparkSession, data_dir: str, keep: list[str] | None
 
 
 def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int = 20,
-                           trigger: dict | None = None) -> DataFrame:
+                           trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Profile B as a stream: read from the earliest offset (this query only),
     skip malformed lines, stamp processing time, print to the console.
 
@@ -82,7 +82,7 @@ def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int
     returned from the run's result table.
     """
     ensure_utc(spark)
-    work = run_dir(spark, "access_log_wide_decode")
+    work = work or run_dir(spark, "access_log_wide_decode")
     stream = read_topic_stream(spark, data_dir, "access_lines", start="earliest")
     wide = logs.wide_click_events(stream)
 
@@ -99,7 +99,7 @@ def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int
 
 
 def access_log_dwd_etl(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST, writers: int = 4,
-                       output: str | None = None, trigger: dict | None = None) -> DataFrame:
+                       output: str | None = None, trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Raw log stream -> cleaned click events -> one JSON message per event
     with its site and user, written round-robin by ``writers`` writers.
 
@@ -108,7 +108,7 @@ def access_log_dwd_etl(spark: SparkSession, data_dir: str, host: str = logs.DEFA
     messages decoded back into columns.
     """
     ensure_utc(spark)
-    work = run_dir(spark, "access_log_dwd_etl")
+    work = work or run_dir(spark, "access_log_dwd_etl")
     target = output or f"{work}/messages"
     stream = read_topic_stream(spark, data_dir, "access_lines", start="earliest")
     events = logs.typed_click_events(stream, host)

@@ -22,7 +22,7 @@ POSITION = ["log_partition", "log_offset"]
 
 def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_every: str = "30 seconds",
                               console_rows: int = 20, dedupe_horizon: str = "30 hours",
-                              trigger: dict | None = None, target: str | None = None) -> DataFrame:
+                              trigger: dict | None = None, target: str | None = None, work: str | None = None) -> DataFrame:
     """Deliver every message of the events topic into a table exactly once.
 
     Each micro-batch (one per checkpoint interval) is printed and written to
@@ -32,7 +32,7 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
     different messages with equal text stay separate rows. ``total`` is 1 and
     ``insert_time`` the epoch milliseconds of the write.
     """
-    work = run_dir(spark, "message_exactly_once_sink")
+    work = work or run_dir(spark, "message_exactly_once_sink")
     checkpoint = f"{work}/checkpoint"
     table = LedgerTable(target or f"{work}/target", ledger_id=checkpoint)
     stream = read_topic_stream(spark, data_dir, "app_events")
@@ -55,11 +55,11 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
 
 
 def per_query_start_position(spark: SparkSession, data_dir: str, start: str | Mapping[int, int] = "earliest",
-                             query_name: str = "per_query_start_position", trigger: dict | None = None) -> DataFrame:
+                             query_name: str = "per_query_start_position", trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Stream the raw log from this query's own start position, with its own
     checkpoint (its consumer group); other queries on the table are not
     affected."""
-    work = run_dir(spark, query_name)
+    work = work or run_dir(spark, query_name)
     stream = read_topic_stream(spark, data_dir, "access_lines", start=start)
     out = f"{work}/rows"
     runner.run(stream.writeStream.format("parquet").option("path", out), f"{work}/checkpoint", trigger)
@@ -75,7 +75,7 @@ def bounded_range_scan(spark: SparkSession, data_dir: str, start: str = "2026-03
 
 
 def raw_log_archive(spark: SparkSession, data_dir: str, archive: str | None = None,
-                    dedupe_horizon: str = "30 hours", trigger: dict | None = None) -> DataFrame:
+                    dedupe_horizon: str = "30 hours", trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Archive every raw message once, in day partitions of its log time.
 
     The file sink commits files per batch in its metadata log, and duplicate
@@ -83,7 +83,7 @@ def raw_log_archive(spark: SparkSession, data_dir: str, archive: str | None = No
     store each message once. Null lines are kept.
     """
     ensure_utc(spark)
-    work = run_dir(spark, "raw_log_archive")
+    work = work or run_dir(spark, "raw_log_archive")
     target = archive or f"{work}/archive"
     stream = read_topic_stream(spark, data_dir, "access_lines")
     unique = stream.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)

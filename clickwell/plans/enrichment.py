@@ -32,7 +32,7 @@ def site_lookup(events: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def site_lookup_enrichment(spark: SparkSession, data_dir: str, start: str = "earliest", group_id: str | None = None,
-                           trigger: dict | None = None) -> DataFrame:
+                           trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Stream click events from the chosen start position, look each event's
     site up in the site dimension at processing time, and write the rows.
 
@@ -41,7 +41,7 @@ def site_lookup_enrichment(spark: SparkSession, data_dir: str, start: str = "ear
     every micro-batch, so a changed dimension applies to later events.
     """
     ensure_utc(spark)
-    work = run_dir(spark, group_id or "site_lookup_enrichment")
+    work = work or run_dir(spark, group_id or "site_lookup_enrichment")
     stream = read_topic_stream(spark, data_dir, "access_lines", start=start)
     events = logs.typed_click_events(stream)
 
@@ -79,7 +79,7 @@ def large_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds: float = 300.0,
-                             trigger: dict | None = None) -> DataFrame:
+                             trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Stream click events and name their site from a cached copy of the site
     dimension that is reloaded once it is older than ``refresh_seconds``.
 
@@ -87,7 +87,7 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
     broadcast to the join after its size check and replaced when stale.
     """
     ensure_utc(spark)
-    work = run_dir(spark, "refreshed_dimension_join")
+    work = work or run_dir(spark, "refreshed_dimension_join")
     stream = read_topic_stream(spark, data_dir, "access_lines")
     events = logs.typed_click_events(stream)
     cache: dict = {"dim": None, "loaded": 0.0}
@@ -142,11 +142,11 @@ def click_merch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fanout_sinks(spark: SparkSession, data_dir: str, console_rows: int = 20,
-                        trigger: dict | None = None) -> DataFrame:
+                        trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Site-named click events sent to the console and to a table at once;
     each micro-batch is computed once (persisted) for both outputs."""
     ensure_utc(spark)
-    work = run_dir(spark, "stream_fanout_sinks")
+    work = work or run_dir(spark, "stream_fanout_sinks")
     stream = read_topic_stream(spark, data_dir, "access_lines")
     events = logs.typed_click_events(stream)
     table = f"{work}/table"

@@ -156,7 +156,7 @@ def midnight_replay_repair(spark: SparkSession, data_dir: str, day: str = "2026-
 
 
 def running_keyed_totals(spark: SparkSession, data_dir: str, trigger: dict | None = None,
-                         dedupe_horizon: str = "30 hours") -> DataFrame:
+                         dedupe_horizon: str = "30 hours", work: str | None = None) -> DataFrame:
     """Continuously updated events and last ts per (site, event type).
 
     A streaming aggregation in update mode touches each key's state once per
@@ -166,7 +166,7 @@ def running_keyed_totals(spark: SparkSession, data_dir: str, trigger: dict | Non
     within ``dedupe_horizon`` of their log time.
     """
     ensure_utc(spark)
-    work = run_dir(spark, "running_keyed_totals")
+    work = work or run_dir(spark, "running_keyed_totals")
     stream = read_topic_stream(spark, data_dir, "access_lines")
     events = logs.typed_click_events(stream, keep=["log_partition", "log_offset", "log_time"])
     unique = events.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
@@ -180,11 +180,11 @@ def running_keyed_totals(spark: SparkSession, data_dir: str, trigger: dict | Non
 
 
 def keyed_upsert_sink(spark: SparkSession, data_dir: str, trigger: dict | None = None,
-                      dedupe_horizon: str = "30 hours") -> DataFrame:
+                      dedupe_horizon: str = "30 hours", work: str | None = None) -> DataFrame:
     """Per-user running message count and last ts in a keyed store; a key's
     newest value replaces the old one and a replayed batch changes nothing."""
     ensure_utc(spark)
-    work = run_dir(spark, "keyed_upsert_sink")
+    work = work or run_dir(spark, "keyed_upsert_sink")
     stream = read_topic_stream(spark, data_dir, "access_lines")
     events = logs.typed_click_events(stream, keep=["log_partition", "log_offset", "log_time"])
     unique = events.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)

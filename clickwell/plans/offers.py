@@ -43,11 +43,11 @@ def conversion_interval_attribution(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def attribution_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def attribution_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Streaming form: event time from epoch seconds, three minutes of
     disorder, rows behind the watermark dropped, join state kept only as long
     as the ten-minute interval needs."""
-    work = run_dir(spark, "conversion_interval_attribution")
+    work = work or run_dir(spark, "conversion_interval_attribution")
     clicks = read_stream(spark, table_path(data_dir, "offer_clicks"))
     conversions = read_stream(spark, table_path(data_dir, "offer_conversions"))
     c = clicks.select(F.col("tid").alias("click_tid"), F.timestamp_seconds("ts").alias("click_time"),
@@ -101,11 +101,11 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_keep_first_stream(spark: SparkSession, data_dir: str, horizon: str = "2 hours",
-                            trigger: dict | None = None) -> DataFrame:
+                            trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Streaming form: each conversion id is emitted once, on its first
     report, and never retracted; ids are remembered for ``horizon`` of
     receive time."""
-    work = run_dir(spark, "dedup_keep_first")
+    work = work or run_dir(spark, "dedup_keep_first")
     stream = read_stream(spark, table_path(data_dir, "offer_conversions"))
     first = stream.withWatermark("recv_time", horizon).dropDuplicatesWithinWatermark(["conversion_id"])
     out = f"{work}/first"
@@ -121,10 +121,10 @@ def keyed_ten_second_timer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_timer_stream(spark: SparkSession, data_dir: str, processing_time: bool = False,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Streaming timers: per-key timer state across micro-batches, fired as
     the event-time watermark passes (or on the processing clock)."""
-    work = run_dir(spark, "keyed_ten_second_timer")
+    work = work or run_dir(spark, "keyed_ten_second_timer")
     stream = read_stream(spark, table_path(data_dir, "offer_clicks")).withColumn("_t", F.col("ts") * F.lit(1000))
     fired = timers.fired_timers_stream(stream, "advertiser_id", "_t", processing_time=processing_time)
     out = f"{work}/fired"
