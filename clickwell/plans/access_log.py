@@ -15,7 +15,7 @@ from clickwell.plans import reference_sql as _sql
 from clickwell.operators import logs, watermarks
 from clickwell.operators.aggregates import hot_keys
 from clickwell.session import ensure_utc, run_dir
-from clickwell.sources.topics import read_table, read_topic_stream
+from clickwell.sources.topics import read_topic, read_topic_stream
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import json_messages
 
@@ -23,7 +23,7 @@ POSITION = ["log_partition", "log_offset"]
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines")
+    return read_topic(spark, data_dir, "access_lines")
 
 
 def click_events(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST,

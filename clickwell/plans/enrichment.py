@@ -17,7 +17,7 @@ from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.dimensions import broadcast_if_small
-from clickwell.sources.topics import read_table, read_topic_stream
+from clickwell.sources.topics import read_table, read_topic, read_topic_stream
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, read_batch_table
 
@@ -116,7 +116,7 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
 
 def site_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of each site from the dimension and its change log."""
-    changes = cdc.change_rows(read_table(spark, data_dir, "binlog_messages"))
+    changes = cdc.change_rows(read_topic(spark, data_dir, "binlog_messages"))
     return cdc.site_versions(read_table(spark, data_dir, "site_zones"), changes)
 
 
@@ -131,7 +131,7 @@ def cdc_dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_merch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click events widened with the current product offer attributes."""
     events = click_events(spark, data_dir)
-    products = cdc.current_products(cdc.change_rows(read_table(spark, data_dir, "binlog_messages")))
+    products = cdc.current_products(cdc.change_rows(read_topic(spark, data_dir, "binlog_messages")))
     offers = broadcast_if_small(products.select(
         "groupon_id", "merchandise_id", "category_id", "main_site_id",
         F.col("groupon_sale_price_avg").alias("sale_price"), "soldout",
@@ -164,7 +164,7 @@ def layered_table_views(spark: SparkSession, data_dir: str, prefix: str = "") ->
     create an empty table with the cleaned table's definition, and query the
     layers together: click events with their site name."""
     ensure_utc(spark)
-    raw = read_table(spark, data_dir, "access_lines")
+    raw = read_topic(spark, data_dir, "access_lines")
     raw.createOrReplaceTempView(f"{prefix}ods_access_lines")
     logs.typed_click_events(raw).createOrReplaceTempView(f"{prefix}dwd_click_events")
     read_table(spark, data_dir, "site_zones").createOrReplaceTempView(f"{prefix}dim_site_zones")

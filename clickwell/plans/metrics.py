@@ -17,7 +17,7 @@ from clickwell.operators.aggregates import Measure
 from clickwell.plans.access_log import POSITION, click_events, unique_click_events, wide_click_events
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.dimensions import broadcast_if_small
-from clickwell.sources.topics import midnight_utc, read_table, read_topic_stream, replay_from
+from clickwell.sources.topics import midnight_utc, read_table, read_topic, read_topic_stream, replay_from
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import UpsertTable
 
@@ -137,7 +137,7 @@ def midnight_replay_repair(spark: SparkSession, data_dir: str, day: str = "2026-
     overwrite only that day's partition of the daily figures table."""
     ensure_utc(spark)
     target = figures_table or f"{run_dir(spark, 'midnight_replay_repair')}/daily_figures"
-    lines = replay_from(read_table(spark, data_dir, "access_lines"), midnight_utc(day))
+    lines = replay_from(read_topic(spark, data_dir, "access_lines"), midnight_utc(day))
     events = logs.dedupe_messages(logs.typed_click_events(lines, keep=POSITION))
     figures = daily_site_figures(events, day)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)

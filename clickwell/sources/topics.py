@@ -36,6 +36,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch scan that yields fewer partitions than the session's
+    parallelism (a topic stored as one big row group, say), so CPU-heavy
+    parsing uses every core. A large table already scans in many splits and is
+    returned unchanged, without a shuffle."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of a topic table for parsing jobs (see ``spread``)."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a Parquet table; new files become new micro-batches.
 

@@ -229,4 +229,7 @@ def test_parameter_map_built_once_even_with_filters(spark, sf001):
 @pytest.mark.parametrize("job", [access_log.typed_click_events, access_log.log_noise_filter, access_log.query_param_map])
 def test_log_jobs_stay_in_the_jvm(spark, tiny, job):
     plan = plan_text(job(spark, tiny))
-    assert "Python" not in plan and "Exchange" not in plan
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
+    # The only exchange spreads a single-split table over the cores.
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
