@@ -15,8 +15,18 @@ DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def strict_bigint(text: Column) -> Column:
-    """BIGINT of an integer text; NULL for other text or when out of range."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    """BIGINT of an integer text (``INTEGER_PATTERN``); NULL for other text or
+    when out of range.
+
+    ``try_cast`` to BIGINT accepts exactly an optional sign and digits with
+    optional surrounding spaces, so requiring the first character to be '-'
+    or a digit and the last to be a digit leaves the pattern, without running
+    a regular expression per value.
+    """
+    first = F.substring(text, 1, 1)
+    last = F.substring(text, -1, 1)
+    plain = ((first == F.lit("-")) | first.between("0", "9")) & last.between("0", "9")
+    return F.when(plain, text.try_cast("bigint"))
 
 
 def strict_int(value: Column) -> Column:

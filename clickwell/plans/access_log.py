@@ -15,7 +15,7 @@ from clickwell.plans import reference_sql as _sql
 from clickwell.operators import logs, watermarks
 from clickwell.operators.aggregates import hot_keys
 from clickwell.session import ensure_utc, run_dir
-from clickwell.sources.topics import read_topic, read_topic_stream
+from clickwell.sources.topics import read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import json_messages
 
@@ -78,24 +78,24 @@ def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int
     """Profile B as a stream: read from the earliest offset (this query only),
     skip malformed lines, stamp processing time, print to the console.
 
-    The console shows ``console_rows`` rows per micro-batch; the rows are
-    returned from the run's result table.
+    Each micro-batch is decoded once (spread over the cores when it arrives in
+    few partitions), shown on the console (``console_rows`` rows per batch)
+    and kept in the run's result table, which is returned.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "access_log_wide_decode")
     stream = read_topic_stream(spark, data_dir, "access_lines", start="earliest")
-    wide = logs.wide_click_events(stream)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        wide = logs.wide_click_events(spread(batch)).persist()
         try:
-            batch.show(console_rows, truncate=False)
-            batch.write.mode("overwrite").parquet(f"{work}/rows/batch_id={batch_id}")
+            wide.show(console_rows, truncate=False)
+            wide.write.mode("overwrite").parquet(f"{work}/rows/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            wide.unpersist()
 
-    runner.run(wide.writeStream.foreachBatch(deliver), f"{work}/checkpoint", trigger)
-    return spark.read.schema(wide.schema).parquet(f"{work}/rows").select(*logs.WIDE_COLUMNS)
+    runner.run(stream.writeStream.foreachBatch(deliver), f"{work}/checkpoint", trigger)
+    return spark.read.parquet(f"{work}/rows").select(*logs.WIDE_COLUMNS)
 
 
 def access_log_dwd_etl(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST, writers: int = 4,
@@ -103,17 +103,23 @@ def access_log_dwd_etl(spark: SparkSession, data_dir: str, host: str = logs.DEFA
     """Raw log stream -> cleaned click events -> one JSON message per event
     with its site and user, written round-robin by ``writers`` writers.
 
-    The target takes (siteId, userId) by name. The job is stateless (no keyed
-    state to expire); it resumes from its checkpoint. Returns the published
-    messages decoded back into columns.
+    The target takes (siteId, userId) by name. Each micro-batch writes its
+    messages into its own folder of the target, replacing it when the batch
+    is replayed; the job is stateless (no keyed state to expire) and resumes
+    from its checkpoint. Returns the published messages decoded back into
+    columns.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "access_log_dwd_etl")
     target = output or f"{work}/messages"
     stream = read_topic_stream(spark, data_dir, "access_lines", start="earliest")
-    events = logs.typed_click_events(stream, host)
-    messages = json_messages(events.select("siteId", "userId")).repartition(writers)
-    runner.run(messages.writeStream.format("text").option("path", target), f"{work}/checkpoint", trigger)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        events = logs.typed_click_events(spread(batch), host)
+        messages = json_messages(events.select("siteId", "userId")).repartition(writers)
+        messages.write.mode("overwrite").text(f"{target}/batch_id={batch_id}")
+
+    runner.run(stream.writeStream.foreachBatch(publish), f"{work}/checkpoint", trigger)
     published = spark.read.text(target)
     decoded = published.select(F.from_json("value", "siteId BIGINT, userId BIGINT").alias("m"))
     return decoded.select("m.siteId", "m.userId")

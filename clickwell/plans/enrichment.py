@@ -17,7 +17,7 @@ from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.dimensions import broadcast_if_small
-from clickwell.sources.topics import read_table, read_topic, read_topic_stream
+from clickwell.sources.topics import read_table, read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, read_batch_table
 
@@ -43,13 +43,13 @@ def site_lookup_enrichment(spark: SparkSession, data_dir: str, start: str = "ear
     ensure_utc(spark)
     work = work or run_dir(spark, group_id or "site_lookup_enrichment")
     stream = read_topic_stream(spark, data_dir, "access_lines", start=start)
-    events = logs.typed_click_events(stream)
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
+        events = logs.typed_click_events(spread(batch))
         sites = read_table(spark, data_dir, "site_zones")
-        site_lookup(batch, sites).write.mode("overwrite").parquet(f"{work}/rows/batch_id={batch_id}")
+        site_lookup(events, sites).write.mode("overwrite").parquet(f"{work}/rows/batch_id={batch_id}")
 
-    runner.run(events.writeStream.foreachBatch(lookup), f"{work}/checkpoint", trigger)
+    runner.run(stream.writeStream.foreachBatch(lookup), f"{work}/checkpoint", trigger)
     return read_batch_table(spark, f"{work}/rows").select(*SITE_LOOKUP_COLUMNS)
 
 
@@ -89,7 +89,6 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
     ensure_utc(spark)
     work = work or run_dir(spark, "refreshed_dimension_join")
     stream = read_topic_stream(spark, data_dir, "access_lines")
-    events = logs.typed_click_events(stream)
     cache: dict = {"dim": None, "loaded": 0.0}
 
     def current_dimension() -> DataFrame:
@@ -101,13 +100,13 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
         return cache["dim"]
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        named = joins.enrich_sites(batch, current_dimension())
+        named = joins.enrich_sites(logs.typed_click_events(spread(batch)), current_dimension())
         named.select("ts", "userId", "siteId", F.col("site_name").alias("siteName"),
                      F.col("zone_name").alias("zoneName")).write.mode("overwrite").parquet(
             f"{work}/rows/batch_id={batch_id}")
 
     try:
-        runner.run(events.writeStream.foreachBatch(enrich), f"{work}/checkpoint", trigger)
+        runner.run(stream.writeStream.foreachBatch(enrich), f"{work}/checkpoint", trigger)
     finally:
         if cache["dim"] is not None:
             cache["dim"].unpersist()
@@ -148,14 +147,13 @@ def stream_fanout_sinks(spark: SparkSession, data_dir: str, console_rows: int =
     ensure_utc(spark)
     work = work or run_dir(spark, "stream_fanout_sinks")
     stream = read_topic_stream(spark, data_dir, "access_lines")
-    events = logs.typed_click_events(stream)
     table = f"{work}/table"
 
     def enrich_and_send(batch: DataFrame, batch_id: int) -> None:
-        named = site_lookup(batch, read_table(spark, data_dir, "site_zones"))
+        named = site_lookup(logs.typed_click_events(spread(batch)), read_table(spark, data_dir, "site_zones"))
         fan_out([console_output(console_rows), batch_table_output(table)])(named, batch_id)
 
-    runner.run(events.writeStream.foreachBatch(enrich_and_send), f"{work}/checkpoint", trigger)
+    runner.run(stream.writeStream.foreachBatch(enrich_and_send), f"{work}/checkpoint", trigger)
     return read_batch_table(spark, table).select(*SITE_LOOKUP_COLUMNS)
 
 
