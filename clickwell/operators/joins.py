@@ -1,8 +1,11 @@
 """Enrichment joins and interval attribution.
 
-Dimension joins broadcast the dimension only after a size check
+Stored dimension tables are broadcast only after a row-count check
 (``broadcast_if_small``); otherwise they shuffle, and adaptive execution
-splits hot fact keys. The attribution join turns the time band into an equi
+splits hot fact keys. Dimensions derived from other tables (histories,
+current states) are joined plainly: adaptive execution measures their shuffled
+size at run time and broadcasts them only when small, without an extra pass
+to count them. The attribution join turns the time band into an equi
 key (ten-minute buckets), so a tracking id with many clicks never pairs every
 click with every conversion before filtering.
 """
@@ -50,10 +53,12 @@ def enrich_needed_keys(events: DataFrame, dim: DataFrame, fact_key: str, dim_key
 def enrich_site_versions(events: DataFrame, versions: DataFrame, ts_col: str = "ts", site_col: str = "siteId") -> DataFrame:
     """Left-join each event to the site version valid at its time (epoch ms):
     ``valid_from <= ts < valid_to`` (open-ended when valid_to is NULL)."""
-    dim = broadcast_if_small(versions.select(
+    # The history is derived from the change log; adaptive execution turns
+    # the join into a broadcast once the history's measured size is small.
+    dim = versions.select(
         F.col("site_id").alias("_site"), "site_name", "zone_name",
         F.unix_millis("valid_from").alias("_from"), F.unix_millis("valid_to").alias("_to"),
-    ))
+    )
     cond = (
         (strict_int(F.col(site_col)) == dim["_site"])
         & (dim["_from"] <= F.col(ts_col))

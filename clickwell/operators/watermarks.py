@@ -20,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwell.sources.dimensions import broadcast_if_small
-
 
 def with_arrival_watermark(df: DataFrame, event: str, arrival: list[str], delay: int, block: str = "minute",
                            name: str = "watermark") -> DataFrame:
@@ -42,7 +40,8 @@ def with_arrival_watermark(df: DataFrame, event: str, arrival: list[str], delay:
     else:
         inside = Window.partitionBy("_blk").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
     with_inside = staged.withColumn("_inside", F.max(event).over(inside))
-    joined = with_inside.join(broadcast_if_small(blocks, 5_000_000), "_blk", "left")
+    # One row per block: adaptive execution broadcasts it by its measured size.
+    joined = with_inside.join(blocks, "_blk", "left")
     mark = F.greatest(F.col("_before"), F.col("_inside")) - F.lit(delay)
     return joined.withColumn(name, mark).drop("_blk", "_before", "_inside")
 

@@ -3,7 +3,9 @@
 Tumbling and sliding windows use Spark's ``window`` (start aligned to the
 epoch). Day-so-far totals are built from per-step partials and the first
 step at which each user appears, so every (day, key) group only ever holds
-its steps (at most one day's worth), never its raw rows.
+its steps (at most one day's worth), never its raw rows. The per-step
+partials are materialized once in the shared checkpoint folder and read by
+both branches.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
+from clickwell.session import materialize
 
 
 def with_event_time(df: DataFrame, ts_millis: str = "ts", name: str = "event_time") -> DataFrame:
@@ -38,12 +41,13 @@ def day_so_far(df: DataFrame, keys: list[str], user: str, ts_millis: str = "ts",
     day_ms = 86_400_000
     timed = df.where(F.col(ts_millis).isNotNull() & epoch_millis_to_timestamp(F.col(ts_millis)).isNotNull())
     day_start = (F.floor(F.col(ts_millis) / F.lit(day_ms)) * F.lit(day_ms)).cast("bigint")
-    staged = timed.select(
-        *keys, user, day_start.alias("_day"),
-        (F.floor((F.col(ts_millis) - day_start) / F.lit(step_ms)) + 1).cast("int").alias("_k"),
-    )
+    # Per (day, key, step, user) counts, computed once and read by both branches.
+    staged = materialize(timed.groupBy(
+        day_start.alias("_day"), *keys,
+        (F.floor((F.col(ts_millis) - day_start) / F.lit(step_ms)) + 1).cast("int").alias("_k"), user,
+    ).agg(F.count(F.lit(1)).alias("_c")))
     group = ["_day", *keys]
-    views = staged.groupBy(*group, "_k").agg(F.count(F.lit(1)).alias("_pv"), F.lit(0).cast("bigint").alias("_nu"))
+    views = staged.groupBy(*group, "_k").agg(F.sum("_c").alias("_pv"), F.lit(0).cast("bigint").alias("_nu"))
     firsts = staged.where(F.col(user).isNotNull()).groupBy(*group, user).agg(F.min("_k").alias("_k"))
     new_users = firsts.groupBy(*group, "_k").agg(F.lit(0).cast("bigint").alias("_pv"), F.count(F.lit(1)).alias("_nu"))
     # Unions and aggregations rather than joins, so NULL keys stay one group.

@@ -16,7 +16,6 @@ from clickwell.plans import reference_sql as _sql
 from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
-from clickwell.sources.dimensions import broadcast_if_small
 from clickwell.sources.topics import read_table, read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, read_batch_table
@@ -131,10 +130,10 @@ def click_merch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click events widened with the current product offer attributes."""
     events = click_events(spark, data_dir)
     products = cdc.current_products(cdc.change_rows(read_topic(spark, data_dir, "binlog_messages")))
-    offers = broadcast_if_small(products.select(
+    offers = products.select(
         "groupon_id", "merchandise_id", "category_id", "main_site_id",
         F.col("groupon_sale_price_avg").alias("sale_price"), "soldout",
-    ))
+    )
     joined = events.join(offers, events["grouponId"] == offers["groupon_id"], "left")
     return joined.select("ts", "userId", "grouponId", "merchandise_id", "category_id", "main_site_id",
                          "sale_price", "soldout")

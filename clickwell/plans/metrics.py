@@ -35,10 +35,11 @@ def salted_two_phase_agg(spark: SparkSession, data_dir: str, buckets: int = 64)
     return aggregates.salted_aggregate(events, ["userId"], measures, salt_by=POSITION, buckets=buckets)
 
 
-def daily_distinct_split(spark: SparkSession, data_dir: str, buckets: int = 256) -> DataFrame:
-    """Exact distinct users per site and day, bucketed by the user's hash."""
+def daily_distinct_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users per site and day; the distinct step is split by
+    user so hot sites and users spread over many tasks."""
     events = click_events(spark, data_dir).withColumn("day", F.substring("tss", 1, 10))
-    counted = aggregates.distinct_count(events, ["day", "siteId"], "userId", "uv", buckets)
+    counted = aggregates.distinct_count(events, ["day", "siteId"], "userId", "uv")
     return counted.select("day", "siteId", "uv")
 
 

@@ -71,6 +71,16 @@ def shared_dir(spark: SparkSession) -> str:
     return scratch
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a
+    DataFrame reading it, cutting the lineage. Jobs that consume one
+    intermediate in several branches use it so the source is scanned and
+    parsed once; the files are on shared storage, so a lost executor does not
+    lose them."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
     path = f"{shared_dir(spark)}/clickwell-runs/{job}/{uuid.uuid4().hex}"
