@@ -21,8 +21,8 @@ POSITION = ["log_partition", "log_offset"]
 
 
 def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_every: str = "30 seconds",
-                              console_rows: int = 20, dedupe_horizon: str = "30 hours",
-                              trigger: dict | None = None, target: str | None = None, work: str | None = None) -> DataFrame:
+                              console_rows: int = 20, dedupe_horizon: str = "30 hours", live: bool = False,
+                              target: str | None = None, work: str | None = None) -> DataFrame:
     """Deliver every message of the events topic into a table exactly once.
 
     Each micro-batch (one per checkpoint interval) is printed and written to
@@ -30,7 +30,9 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
     row keyed by (ledger id, batch id); a replayed batch finds its ledger row
     and adds nothing. A message read twice (same position) lands once;
     different messages with equal text stay separate rows. ``total`` is 1 and
-    ``insert_time`` the epoch milliseconds of the write.
+    ``insert_time`` the epoch milliseconds of the write. With ``live`` the
+    query keeps running, committing every ``checkpoint_every``; otherwise it
+    delivers what is available and stops.
     """
     work = work or run_dir(spark, "message_exactly_once_sink")
     checkpoint = f"{work}/checkpoint"
@@ -50,7 +52,7 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
         finally:
             rows.unpersist()
 
-    runner.run(unique.writeStream.foreachBatch(deliver), checkpoint, trigger or {"availableNow": True})
+    runner.run(unique.writeStream.foreachBatch(deliver), checkpoint, runner.live_or_replay(live, checkpoint_every))
     return table.read(spark).select("value", "total", "insert_time")
 
 

@@ -63,6 +63,39 @@ def tumbling_window_counts(spark: SparkSession, data_dir: str, size: str = "10 m
     return counted.select("window_start", "window_end", "eventType", "events", "users")
 
 
+def tumbling_window_stream(spark: SparkSession, data_dir: str, size: str = "10 minutes",
+                           disorder: str = "3 minutes", live: bool = False, interval: str = "1 second",
+                           work: str | None = None) -> DataFrame:
+    """Streaming tumbling-window counts: windows close when the event-time
+    watermark (largest event time minus ``disorder``) passes their end, each
+    closed window is written once (append mode), and rows arriving after
+    their window closed are dropped and counted in the run's late report.
+
+    Distinct users per window come from a chained windowed aggregation: per
+    (window, event type, user) first, then per (window, event type).
+    """
+    ensure_utc(spark)
+    work = work or run_dir(spark, "tumbling_window_stream")
+    stream = read_topic_stream(spark, data_dir, "access_lines")
+    events = logs.typed_click_events(stream, keep=["log_partition", "log_offset"]).where(F.col("eventType") != "")
+    timed = windows.with_event_time(events, "ts", "event_time").withWatermark("event_time", disorder)
+    unique = timed.dropDuplicatesWithinWatermark(POSITION)
+    per_user = unique.groupBy(F.window("event_time", size).alias("window"), "eventType", "userId").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_window = per_user.groupBy(F.window(F.window_time("window"), size).alias("window"), "eventType").agg(
+        F.sum("_n").cast("bigint").alias("events"), F.count("userId").alias("users"))
+    rows = per_window.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                             "eventType", "events", "users")
+    out = f"{work}/windows"
+    query = runner.run(rows.writeStream.outputMode("append").format("parquet").option("path", out),
+                       f"{work}/checkpoint", runner.live_or_replay(live, interval))
+    if not live:
+        late = runner.rows_dropped_by_watermark(query)
+        spark.createDataFrame([(late,)], "rows_dropped_as_late BIGINT").coalesce(1).write.mode("overwrite").json(
+            f"{work}/late_report")
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def sliding_window_counts(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
     """Events per site over overlapping windows (each row in every window
     that contains it)."""
@@ -156,15 +189,17 @@ def midnight_replay_repair(spark: SparkSession, data_dir: str, day: str = "2026-
     )
 
 
-def running_keyed_totals(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+def running_keyed_totals(spark: SparkSession, data_dir: str, live: bool = False, interval: str = "1 second",
                          dedupe_horizon: str = "30 hours", work: str | None = None) -> DataFrame:
     """Continuously updated events and last ts per (site, event type).
 
     A streaming aggregation in update mode touches each key's state once per
     micro-batch (partial aggregation before the state store); updated keys go
-    to a keyed table that the final result is read from. Live runs use a
-    one-second processing-time trigger. Re-delivered messages are dropped
-    within ``dedupe_horizon`` of their log time.
+    to a keyed table that the final result is read from. With ``live`` the
+    query keeps running on a processing-time trigger (``interval``, one
+    second by default); otherwise it processes what is available and stops.
+    Re-delivered messages are dropped within ``dedupe_horizon`` of their log
+    time.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "running_keyed_totals")
@@ -176,7 +211,7 @@ def running_keyed_totals(spark: SparkSession, data_dir: str, trigger: dict | Non
     )
     table = UpsertTable(f"{work}/table", ["siteId", "eventType"])
     writer = totals.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    runner.run(writer, f"{work}/checkpoint", trigger or {"availableNow": True})
+    runner.run(writer, f"{work}/checkpoint", runner.live_or_replay(live, interval))
     return table.read(spark).select("siteId", "eventType", "events", "last_ts")
 
 

@@ -22,17 +22,26 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a query and wait for it; with the default trigger it stops once
-    all available input is processed."""
+    """Start a query. With the default trigger (or ``once``) it processes all
+    available input, stops, and this call waits for it; with a live trigger
+    (``processingTime``) the query keeps running and is returned at once."""
     query = start(writer, checkpoint, trigger, name)
-    query.awaitTermination()
+    if trigger is None or "availableNow" in trigger or "once" in trigger:
+        query.awaitTermination()
     return query
 
 
+def live_or_replay(live: bool, interval: str) -> dict:
+    """A processing-time trigger every ``interval`` for a live job, else a
+    replay of everything available."""
+    return {"processingTime": interval} if live else AVAILABLE_NOW
+
+
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
     """Total rows the query's stateful operators dropped as late."""
     total = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
+        operators = progress["stateOperators"] if "stateOperators" in progress else []
+        for op in operators:
+            total += int(op["numRowsDroppedByWatermark"] if "numRowsDroppedByWatermark" in op else 0)
     return total

@@ -121,3 +121,16 @@ def test_start_positions(spark, tiny, scratch):
     assert as_counter(from_map) == as_counter(expected, from_map.columns)
     latest = delivery.per_query_start_position(spark, tiny, start="latest", work=f"{scratch}/c")
     assert latest.count() == 0
+
+
+def test_tumbling_window_stream_counts_closed_windows(spark, tiny, scratch):
+    streamed = metrics.tumbling_window_stream(spark, tiny, work=f"{scratch}/w")
+    batch = {(r["window_start"], r["eventType"]): (r["events"], r["users"])
+             for r in metrics.tumbling_window_counts(spark, tiny).collect()}
+    rows = streamed.collect()
+    assert rows
+    for r in rows:
+        events, users = batch[(r["window_start"], r["eventType"])]
+        assert r["events"] <= events and r["users"] <= users
+    report = spark.read.json(f"{scratch}/w/late_report").first()
+    assert report["rows_dropped_as_late"] >= 0
