@@ -134,3 +134,37 @@ def test_tumbling_window_stream_counts_closed_windows(spark, tiny, scratch):
         assert r["events"] <= events and r["users"] <= users
     report = spark.read.json(f"{scratch}/w/late_report").first()
     assert report["rows_dropped_as_late"] >= 0
+
+
+def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
+    from clickwell.plans import app_events, offers
+
+    from clickwell.operators.joins import interval_pairs
+
+    pairs = as_counter(offers.attribution_stream(spark, tiny, work=f"{scratch}/a"))
+    batch_pairs = as_counter(offers.conversion_interval_attribution(spark, tiny))
+    every_pair = {
+        (r["conv_conversion_id"], r["conv_tid"], r["click_ts"], r["conv_ts"])
+        for r in interval_pairs(spark.read.parquet(f"{tiny}/offer_clicks.parquet"),
+                                spark.read.parquet(f"{tiny}/offer_conversions.parquet")).collect()
+    }
+    # The stream drops rows only behind its watermark, which moves between
+    # micro-batches: it keeps at least the batch pairs and only real pairs.
+    assert set(batch_pairs) <= set(pairs)
+    assert {p[1:] for p in pairs} <= every_pair
+
+    fired = {(r[0], r[1]): r[2] for r in offers.keyed_timer_stream(spark, tiny, work=f"{scratch}/t").collect()}
+    batch_fired = {(r[0], r[1]): r[2] for r in offers.keyed_ten_second_timer(spark, tiny).collect()}
+    assert fired and all(batch_fired[k] >= v for k, v in fired.items())
+
+    firsts = offers.dedup_keep_first_stream(spark, tiny, work=f"{scratch}/f")
+    assert firsts.count() == firsts.select("conversion_id").distinct().count()
+    assert {r[0] for r in firsts.select("conversion_id").collect()} == {
+        r[0] for r in offers.dedup_keep_first(spark, tiny).select("conversion_id").collect()}
+
+    kept = binlog.binlog_dedup_stream(spark, tiny, work=f"{scratch}/d")
+    assert as_counter(kept, ["log_partition", "log_offset"]) == as_counter(
+        binlog.binlog_dedup_ttl(spark, tiny), ["log_partition", "log_offset"])
+
+    routed = app_events.event_route_stream(spark, tiny, work=f"{scratch}/r")
+    assert as_counter(routed) == as_counter(app_events.event_route_by_rules(spark, tiny))
