@@ -18,7 +18,7 @@ from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import read_table, read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, read_batch_table
+from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, insert_by_name, read_batch_table
 
 SITE_LOOKUP_COLUMNS = ["tss", "userId", "eventType", "siteId", "siteName"]
 
@@ -156,23 +156,28 @@ def stream_fanout_sinks(spark: SparkSession, data_dir: str, console_rows: int =
     return read_batch_table(spark, table).select(*SITE_LOOKUP_COLUMNS)
 
 
-def layered_table_views(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+def layered_table_views(spark: SparkSession, data_dir: str, prefix: str = "", work: str | None = None) -> DataFrame:
     """Name the raw (ODS), cleaned (DWD) and dimension (DIM) tables for SQL,
-    create an empty table with the cleaned table's definition, and query the
-    layers together: click events with their site name."""
+    create a table with the cleaned table's definition (``CREATE TABLE ...
+    LIKE``), load the cleaned events into it by column name, and query the
+    loaded layer against the dimension: click events with their site name."""
     ensure_utc(spark)
+    location = f"{work or run_dir(spark, 'layered_table_views')}/dwd_click_events_table"
     raw = read_topic(spark, data_dir, "access_lines")
     raw.createOrReplaceTempView(f"{prefix}ods_access_lines")
-    logs.typed_click_events(raw).createOrReplaceTempView(f"{prefix}dwd_click_events")
+    cleaned = logs.typed_click_events(raw)
+    cleaned.createOrReplaceTempView(f"{prefix}dwd_click_events")
     read_table(spark, data_dir, "site_zones").createOrReplaceTempView(f"{prefix}dim_site_zones")
-    location = f"{run_dir(spark, 'layered_table_views')}/dwd_click_events_copy"
-    spark.sql(f"DROP TABLE IF EXISTS {prefix}dwd_click_events_copy")
+    spark.sql(f"DROP TABLE IF EXISTS {prefix}dwd_click_events_table")
     spark.sql(
-        f"CREATE TABLE {prefix}dwd_click_events_copy LIKE {prefix}dwd_click_events USING parquet LOCATION '{location}'"
+        f"CREATE TABLE {prefix}dwd_click_events_table LIKE {prefix}dwd_click_events USING parquet "
+        f"LOCATION '{location}'"
     )
+    # Columns in a different order than the table: the insert matches names.
+    insert_by_name(cleaned.select(*reversed(cleaned.columns)), f"{prefix}dwd_click_events_table")
     return spark.sql(
         f"""SELECT e.tss, e.userId, e.eventType, e.siteId, d.site_name AS siteName
-            FROM {prefix}dwd_click_events e
+            FROM {prefix}dwd_click_events_table e
             LEFT JOIN {prefix}dim_site_zones d ON d.site_id = try_cast(e.siteId AS INT)"""
     )
 

@@ -195,3 +195,10 @@ def write_csv(df: DataFrame, path: str, max_rows_per_file: int) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
+def insert_by_name(df: DataFrame, table: str) -> None:
+    """Append ``df`` to ``table`` matching columns by name, whatever their
+    order in ``df`` (``INSERT INTO t (cols) SELECT ...``)."""
+    target = df.sparkSession.table(table).columns
+    df.select(*target).write.insertInto(table)
