@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.plans import reference_sql as _sql
-from clickwell.operators import logs
 from clickwell.plans.access_log import click_events
 from clickwell.plans.app_events import event_others_merge
 from clickwell.session import ensure_utc, run_dir
@@ -120,10 +119,6 @@ def jdbc_site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_zones").select("site_id", "site_name", "zone_name", "updated_at")
 
 
-def clean_lines(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST) -> DataFrame:
-    return logs.keep_tracking_lines(read_table(spark, data_dir, "access_lines"), host)
-
-
 # Reference SQL (DuckDB) stating what the jobs above return.
 ALL_LINES_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines"""
 
