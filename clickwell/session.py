@@ -16,12 +16,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Streaming state (deduplication horizons, running aggregates) lives on local
+# disk in RocksDB instead of executor memory, and each checkpoint uploads only
+# the changes since the previous one.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "clickwell", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or get) a session configured the way the jobs expect.
 
     Adaptive execution re-plans joins and shuffle sizes at run time, and its
-    skew-join handling splits partitions of hot keys. The web UI is off.
+    skew-join handling splits partitions of hot keys. Streaming state is kept
+    in RocksDB. The web UI is off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "clickwell", shuffle
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

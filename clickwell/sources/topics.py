@@ -59,7 +59,7 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
     The schema is taken from the existing data, never inferred per batch. The
     file source watches folders, so a table stored as one file is read through
-    its folder with a file-name filter.
+    its folder with a file-name filter (and spread over the cores).
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -68,7 +68,10 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     local = path.replace("file:", "", 1) if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
         folder, name = os.path.split(local)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+        # Every micro-batch of a one-file table is that file in one partition;
+        # spread it so per-row parsing uses every core.
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 

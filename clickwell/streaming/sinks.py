@@ -76,6 +76,8 @@ class UpsertTable:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         version = self.latest_version(spark)
         if version is not None and version >= batch_id:
             return
