@@ -6,9 +6,10 @@ watermark of the rows that arrived strictly before it. Over a finished table
 this is a prefix maximum along the arrival order, computed without sending
 the table through one task:
 
-1. the arrival time is cut into blocks (default one minute); the maximum of
-   each block is a small table, and a running maximum over it gives, for each
-   block, the maximum of all earlier blocks;
+1. the arrival time is cut into blocks (default one second); the maximum of
+   each block is a small table (one row per second of arrival time), and a
+   running maximum over it gives, for each block, the maximum of all earlier
+   blocks;
 2. inside a block, a window ordered by arrival gives the maximum of earlier
    rows of the same block.
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_arrival_watermark(df: DataFrame, event: str, arrival: list[str], delay: int, block: str = "minute",
+def with_arrival_watermark(df: DataFrame, event: str, arrival: list[str], delay: int, block: str = "second",
                            name: str = "watermark") -> DataFrame:
     """Add ``name``: max(``event``) over rows arriving strictly earlier, minus ``delay``.
 

@@ -3,11 +3,11 @@
 A micro-batch can run twice: after a failure, Spark replays the last batch
 with the same id. Every sink here makes a replayed batch a no-op:
 
-* ``UpsertTable``: a keyed table on plain Parquet. Each batch writes a new
-  version (the previous version merged with the batch's rows) into its own
-  folder and then records a commit; readers take the newest committed
-  version, so a version being written is never read and no path being read
-  is overwritten.
+* ``UpsertTable``: a keyed table on plain Parquet, merge-on-read. Each batch
+  writes its rows as a delta in its own folder and then records a commit;
+  readers merge the latest compacted base with the committed deltas, and
+  compaction writes new bases beside old ones, so no path being read is
+  overwritten and a batch costs its own size.
 * ``LedgerTable``: exactly-once delivery of rows. Executors write the batch
   into a staging partition named by the batch id (overwritten on replay);
   one ledger row (ledger id, batch id) then publishes it. Readers see only
@@ -40,33 +40,54 @@ class UpsertTable:
     batch wins. Rows matching ``delete_when`` are tombstones: they remove the
     key (and are kept in storage so an older change arriving later cannot
     bring the key back).
+
+    Storage is merge-on-read, so a micro-batch costs what it writes, not the
+    size of the table: each batch writes its rows as a delta named by its
+    batch id and then records a commit; a reader takes the newest row per key
+    over the latest compacted base and the committed deltas after it. Every
+    ``compact_every`` batches the deltas are merged into a new base (written
+    beside the old one, never over a path being read).
     """
 
     def __init__(self, path: str, keys: list[str], order: list[str] | None = None,
-                 delete_when: Column | None = None):
+                 delete_when: Column | None = None, compact_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order or [])
         self.delete_when = delete_when
+        self.compact_every = compact_every
 
-    def committed_batches(self, spark: SparkSession) -> DataFrame | None:
+    def _markers(self, spark: SparkSession, kind: str) -> list[int]:
         try:
-            return spark.read.json(f"{self.path}/_commits").select("batch_id")
+            rows = spark.read.json(f"{self.path}/{kind}").select("batch_id").distinct().collect()
         except AnalysisException:
-            return None
+            return []
+        return sorted(int(r["batch_id"]) for r in rows)
+
+    def _mark(self, spark: SparkSession, kind: str, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(
+            f"{self.path}/{kind}/batch={_batch_name(batch_id)}"
+        )
 
     def latest_version(self, spark: SparkSession) -> int | None:
-        commits = self.committed_batches(spark)
-        if commits is None:
-            return None
-        row = commits.agg(F.max("batch_id").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        commits = self._markers(spark, "_commits")
+        return commits[-1] if commits else None
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        version = self.latest_version(spark)
-        if version is None:
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in self.keys]
+        ranking = F.struct(*[F.col(c) for c in self.order], F.col("_version"))
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), ranking).alias("_row"))
+        return newest.select(*self.keys, "_row.*")
+
+    def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        commits = [c for c in self._markers(spark, "_commits") if upto is None or c <= upto]
+        if not commits:
             return None
-        return spark.read.parquet(f"{self.path}/v={_batch_name(version)}")
+        bases = [b for b in self._markers(spark, "_bases") if b <= commits[-1]]
+        base = bases[-1] if bases else None
+        paths = [f"{self.path}/base/v={_batch_name(base)}"] if base is not None else []
+        paths += [f"{self.path}/deltas/batch={_batch_name(c)}" for c in commits if base is None or c > base]
+        return self._newest(spark.read.parquet(*paths))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         stored = self._stored(spark)
@@ -82,17 +103,19 @@ class UpsertTable:
         if version is not None and version >= batch_id:
             return
         deleted = self.delete_when if self.delete_when is not None else F.lit(False)
-        incoming = batch.withColumn("_deleted", deleted).withColumn("_version", F.lit(batch_id).cast("bigint"))
-        stored = self._stored(spark)
-        rows = incoming if stored is None else stored.unionByName(incoming)
-        rest = [c for c in rows.columns if c not in self.keys]
-        ranking = F.struct(*[F.col(c) for c in self.order], F.col("_version"))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), ranking).alias("_row"))
-        merged = newest.select(*self.keys, "_row.*")
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={_batch_name(batch_id)}")
-        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/_commits/batch={_batch_name(batch_id)}"
-        )
+        rows = batch.withColumn("_deleted", deleted).withColumn("_version", F.lit(batch_id).cast("bigint"))
+        self._newest(rows).write.mode("overwrite").parquet(f"{self.path}/deltas/batch={_batch_name(batch_id)}")
+        self._mark(spark, "_commits", batch_id)
+        if len(self._markers(spark, "_commits")) % self.compact_every == 0:
+            self.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the base and committed deltas into a new base."""
+        version = self.latest_version(spark)
+        if version is None or version in self._markers(spark, "_bases"):
+            return
+        self._stored(spark, version).write.mode("overwrite").parquet(f"{self.path}/base/v={_batch_name(version)}")
+        self._mark(spark, "_bases", version)
 
 
 class LedgerTable:

@@ -168,3 +168,16 @@ def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
 
     routed = app_events.event_route_stream(spark, tiny, work=f"{scratch}/r")
     assert as_counter(routed) == as_counter(app_events.event_route_by_rules(spark, tiny))
+
+
+def test_upsert_table_compaction_keeps_content(spark, scratch):
+    table = UpsertTable(f"{scratch}/c", ["k"], order=["v"], delete_when=F.col("op") == "D", compact_every=3)
+    schema = "k INT, v INT, op STRING"
+    expected = {}
+    for batch_id in range(8):
+        rows = [(k, batch_id * 10 + k, "D" if (k + batch_id) % 5 == 0 else "U") for k in range(batch_id % 4, 6)]
+        table.write_batch(spark.createDataFrame(rows, schema), batch_id)
+        for k, v, op in rows:
+            expected[k] = (v, op)
+    live = {k: v for k, v in expected.items() if v[1] != "D"}
+    assert {r["k"]: (r["v"], r["op"]) for r in table.read(spark).collect()} == live
