@@ -57,21 +57,35 @@ class UpsertTable:
         self.delete_when = delete_when
         self.compact_every = compact_every
 
-    def _markers(self, spark: SparkSession, kind: str) -> list[int]:
+    def _markers(self, spark: SparkSession, folder: str) -> list[int]:
         try:
-            rows = spark.read.json(f"{self.path}/{kind}").select("batch_id").distinct().collect()
+            rows = spark.read.json(folder).select("batch_id").distinct().collect()
         except AnalysisException:
             return []
         return sorted(int(r["batch_id"]) for r in rows)
 
-    def _mark(self, spark: SparkSession, kind: str, batch_id: int) -> None:
+    def _mark(self, spark: SparkSession, folder: str, batch_id: int) -> None:
         spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/{kind}/batch={_batch_name(batch_id)}"
+            f"{folder}/batch={_batch_name(batch_id)}"
         )
 
+    def _latest_base(self, spark: SparkSession) -> int | None:
+        bases = self._markers(spark, f"{self.path}/_bases")
+        return bases[-1] if bases else None
+
+    def _epoch(self, base: int | None) -> str:
+        """Commit markers since the base ``base``: a listing never holds more
+        than ``compact_every`` of them."""
+        name = _batch_name(base) if base is not None else "initial"
+        return f"{self.path}/_commits/base={name}"
+
+    def _state(self, spark: SparkSession) -> tuple[int | None, list[int]]:
+        base = self._latest_base(spark)
+        return base, self._markers(spark, self._epoch(base))
+
     def latest_version(self, spark: SparkSession) -> int | None:
-        commits = self._markers(spark, "_commits")
-        return commits[-1] if commits else None
+        base, commits = self._state(spark)
+        return commits[-1] if commits else base
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         rest = [c for c in rows.columns if c not in self.keys]
@@ -79,14 +93,12 @@ class UpsertTable:
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), ranking).alias("_row"))
         return newest.select(*self.keys, "_row.*")
 
-    def _stored(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        commits = [c for c in self._markers(spark, "_commits") if upto is None or c <= upto]
-        if not commits:
-            return None
-        bases = [b for b in self._markers(spark, "_bases") if b <= commits[-1]]
-        base = bases[-1] if bases else None
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        base, commits = self._state(spark)
         paths = [f"{self.path}/base/v={_batch_name(base)}"] if base is not None else []
-        paths += [f"{self.path}/deltas/batch={_batch_name(c)}" for c in commits if base is None or c > base]
+        paths += [f"{self.path}/deltas/batch={_batch_name(c)}" for c in commits]
+        if not paths:
+            return None
         return self._newest(spark.read.parquet(*paths))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
@@ -99,23 +111,26 @@ class UpsertTable:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        version = self.latest_version(spark)
-        if version is not None and version >= batch_id:
+        base, commits = self._state(spark)
+        latest = commits[-1] if commits else base
+        if latest is not None and latest >= batch_id:
             return
         deleted = self.delete_when if self.delete_when is not None else F.lit(False)
         rows = batch.withColumn("_deleted", deleted).withColumn("_version", F.lit(batch_id).cast("bigint"))
         self._newest(rows).write.mode("overwrite").parquet(f"{self.path}/deltas/batch={_batch_name(batch_id)}")
-        self._mark(spark, "_commits", batch_id)
-        if len(self._markers(spark, "_commits")) % self.compact_every == 0:
+        self._mark(spark, self._epoch(base), batch_id)
+        if len(commits) + 1 >= self.compact_every:
             self.compact(spark)
 
     def compact(self, spark: SparkSession) -> None:
-        """Merge the base and committed deltas into a new base."""
-        version = self.latest_version(spark)
-        if version is None or version in self._markers(spark, "_bases"):
+        """Merge the base and the committed deltas since it into a new base;
+        later commits start a new, empty listing."""
+        base, commits = self._state(spark)
+        if not commits:
             return
-        self._stored(spark, version).write.mode("overwrite").parquet(f"{self.path}/base/v={_batch_name(version)}")
-        self._mark(spark, "_bases", version)
+        version = commits[-1]
+        self._stored(spark).write.mode("overwrite").parquet(f"{self.path}/base/v={_batch_name(version)}")
+        self._mark(spark, f"{self.path}/_bases", version)
 
 
 class LedgerTable:
