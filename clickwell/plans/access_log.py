@@ -79,20 +79,17 @@ def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int
     skip malformed lines, stamp processing time, print to the console.
 
     Each micro-batch is decoded once (spread over the cores when it arrives in
-    few partitions), shown on the console (``console_rows`` rows per batch)
-    and kept in the run's result table, which is returned.
+    few partitions) into the run's result table, and its first
+    ``console_rows`` rows are printed to the console from there.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "access_log_wide_decode")
     stream = read_topic_stream(spark, data_dir, "access_lines", start="earliest")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        wide = logs.wide_click_events(spread(batch)).persist()
-        try:
-            wide.show(console_rows, truncate=False)
-            wide.write.mode("overwrite").parquet(f"{work}/rows/batch_id={batch_id}")
-        finally:
-            wide.unpersist()
+        rows = f"{work}/rows/batch_id={batch_id}"
+        logs.wide_click_events(spread(batch)).write.mode("overwrite").parquet(rows)
+        spark.read.parquet(rows).show(console_rows, truncate=False)
 
     runner.run(stream.writeStream.foreachBatch(deliver), f"{work}/checkpoint", trigger)
     return spark.read.parquet(f"{work}/rows").select(*logs.WIDE_COLUMNS)

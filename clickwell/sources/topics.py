@@ -37,14 +37,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch scan that yields fewer partitions than the session's
-    parallelism (a topic stored as one big row group, say), so CPU-heavy
-    parsing uses every core. A large table already scans in many splits and is
-    returned unchanged, without a shuffle."""
+    """Round-robin a batch scan that would leave most cores idle (a topic
+    stored as one big row group, say), so CPU-heavy parsing uses every core.
+
+    Only a scan with fewer partitions than half the session's parallelism is
+    spread: a table that already scans in many splits is returned unchanged,
+    since shuffling raw input costs more than a few idle cores."""
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * 2 > target:
         return df
     return df.repartition(target)
 

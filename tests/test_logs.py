@@ -125,7 +125,9 @@ def test_wide_profile_on_edge_lines(spark):
     assert got["bad_user"]["userId"] is None
 
 
-def test_query_param_map_matches_python(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_param_map_matches_python(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet").collect()
     expected = Counter()
     for r in lines:
@@ -141,7 +143,9 @@ def test_query_param_map_matches_python(spark, sf001):
     assert got == expected
 
 
-def test_long_rows_match_python(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_long_rows_match_python(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet").collect()
     expected = Counter()
     for r in lines:
@@ -155,7 +159,9 @@ def test_long_rows_match_python(spark, sf001):
     assert got == expected
 
 
-def test_sql_param_map_function_matches_python(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sql_param_map_function_matches_python(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet").collect()
     expected = Counter()
     for r in lines:
@@ -172,7 +178,9 @@ def test_sql_param_map_function_matches_python(spark, sf001):
     assert got == expected
 
 
-def test_wide_decode_matches_python(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_wide_decode_matches_python(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     lines = spark.read.parquet(f"{sf001}/access_lines.parquet").collect()
     keys = [(name, key, kind) for name, key, kind in logs.PROFILE_B_PARAMS]
     expected = Counter()
