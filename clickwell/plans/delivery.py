@@ -14,13 +14,13 @@ from clickwell.plans.app_events import event_others_merge
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import bounded_scan, read_table, read_topic_stream
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import LedgerTable, read_csv, write_csv
+from clickwell.streaming.sinks import LedgerTable, console_output, read_csv, write_csv
 
 POSITION = ["log_partition", "log_offset"]
 
 
 def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_every: str = "30 seconds",
-                              console_rows: int = 20, dedupe_horizon: str = "30 hours", live: bool = False,
+                              console_rows: int | None = 20, dedupe_horizon: str = "30 hours", live: bool = False,
                               target: str | None = None, work: str | None = None) -> DataFrame:
     """Deliver every message of the events topic into a table exactly once.
 
@@ -29,7 +29,9 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
     row keyed by (ledger id, batch id); a replayed batch finds its ledger row
     and adds nothing. A message read twice (same position) lands once;
     different messages with equal text stay separate rows. ``total`` is 1 and
-    ``insert_time`` the epoch milliseconds of the write. With ``live`` the
+    ``insert_time`` the epoch milliseconds of the write. Each batch is printed
+    (``console_rows`` rows on the driver, or every message on the executors
+    with ``console_rows=None``). With ``live`` the
     query keeps running, committing every ``checkpoint_every``; otherwise it
     delivers what is available and stops.
     """
@@ -46,7 +48,7 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
         )
         rows.persist()
         try:
-            rows.show(console_rows, truncate=False)
+            console_output(console_rows)(rows, batch_id)
             table.write_batch(rows, batch_id)
         finally:
             rows.unpersist()

@@ -22,6 +22,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -187,10 +188,27 @@ def fan_out(outputs: list[Callable[[DataFrame, int], None]]) -> Callable[[DataFr
     return write
 
 
-def console_output(num_rows: int = 20, truncate: bool = False) -> Callable[[DataFrame, int], None]:
-    """Print a batch to the driver's console, as Spark's console sink does."""
+def _print_rows(rows) -> None:
+    for row in rows:
+        print(row, file=sys.stderr)
+
+
+def print_every_row(batch: DataFrame) -> None:
+    """Print every row on the executor that holds it (the task's console
+    stream, which executors forward to their logs), so printing a large batch
+    never moves it to the driver."""
+    batch.foreachPartition(_print_rows)
+
+
+def console_output(num_rows: int | None = 20, truncate: bool = False) -> Callable[[DataFrame, int], None]:
+    """Print a batch: its first ``num_rows`` rows on the driver's console, as
+    Spark's console sink does, or every row on the executors when
+    ``num_rows`` is None."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if num_rows is None:
+            print_every_row(batch)
+            return
         print(f"Batch: {batch_id}")
         batch.show(num_rows, truncate=truncate)
 
