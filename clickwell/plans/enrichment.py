@@ -7,8 +7,6 @@ Dimensions kept fresh from change logs are joined as of each event's time.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from clickwell.plans import reference_sql as _sql
 from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
+from clickwell.sources.dimensions import RefreshingDimension
 from clickwell.sources.topics import read_table, read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, insert_by_name, read_batch_table
@@ -82,24 +81,19 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
     """Stream click events and name their site from a cached copy of the site
     dimension that is reloaded once it is older than ``refresh_seconds``.
 
-    The cache is a persisted DataFrame on the driver side of the stream; it is
-    broadcast to the join after its size check and replaced when stale.
+    The cached copy is persisted between micro-batches and joined after its
+    size check (broadcast when small); a stale copy is replaced and released.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "refreshed_dimension_join")
     stream = read_topic_stream(spark, data_dir, "access_lines")
-    cache: dict = {"dim": None, "loaded": 0.0}
-
-    def current_dimension() -> DataFrame:
-        if cache["dim"] is None or time.monotonic() - cache["loaded"] > refresh_seconds:
-            if cache["dim"] is not None:
-                cache["dim"].unpersist()
-            dim = read_table(spark, data_dir, "site_zones").select("site_id", "site_name", "zone_name").persist()
-            cache["dim"], cache["loaded"] = dim, time.monotonic()
-        return cache["dim"]
+    sites = RefreshingDimension(
+        lambda: read_table(spark, data_dir, "site_zones").select("site_id", "site_name", "zone_name"),
+        refresh_seconds,
+    )
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        named = joins.enrich_sites(logs.typed_click_events(spread(batch)), current_dimension())
+        named = joins.enrich_sites(logs.typed_click_events(spread(batch)), sites.current())
         named.select("ts", "userId", "siteId", F.col("site_name").alias("siteName"),
                      F.col("zone_name").alias("zoneName")).write.mode("overwrite").parquet(
             f"{work}/rows/batch_id={batch_id}")
@@ -107,8 +101,7 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
     try:
         runner.run(stream.writeStream.foreachBatch(enrich), f"{work}/checkpoint", trigger)
     finally:
-        if cache["dim"] is not None:
-            cache["dim"].unpersist()
+        sites.release()
     return read_batch_table(spark, f"{work}/rows")
 
 

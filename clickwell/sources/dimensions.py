@@ -7,6 +7,9 @@ still split hot keys of the fact side.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +43,37 @@ def read_jdbc_dimension(spark: SparkSession, url: str, table: str, partition_col
     lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(lo), upperBound=int(hi) + 1,
                            numPartitions=num_partitions, properties=props)
+
+
+class RefreshingDimension:
+    """A small dimension cached between micro-batches and reloaded once it is
+    older than ``refresh_seconds``.
+
+    ``loader`` returns the dimension as a DataFrame; the cached copy is
+    persisted and the previous copy released on reload. ``clock`` returns
+    seconds (monotonic by default) and can be replaced in tests.
+    """
+
+    def __init__(self, loader: Callable[[], DataFrame], refresh_seconds: float,
+                 clock: Callable[[], float] = time.monotonic):
+        self.loader = loader
+        self.refresh_seconds = refresh_seconds
+        self.clock = clock
+        self._cached: DataFrame | None = None
+        self._loaded_at = 0.0
+        self.loads = 0
+
+    def current(self) -> DataFrame:
+        now = self.clock()
+        if self._cached is None or now - self._loaded_at > self.refresh_seconds:
+            fresh = self.loader().persist()
+            if self._cached is not None:
+                self._cached.unpersist()
+            self._cached, self._loaded_at = fresh, now
+            self.loads += 1
+        return self._cached
+
+    def release(self) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+            self._cached = None

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from clickwell.session import run_dir, shared_dir
-from clickwell.sources.dimensions import broadcast_if_small
+from clickwell.sources.dimensions import RefreshingDimension, broadcast_if_small
 from clickwell.sources.topics import apply_start_position, kafka_options, spread
 
 
@@ -65,3 +65,15 @@ def test_spread_only_when_most_cores_idle(spark):
     assert spread(one, 8).rdd.getNumPartitions() == 8
     assert spread(many, 8).rdd.getNumPartitions() == 64
     assert spread(one, 8).agg(F.sum("id")).first()[0] == sum(range(1000))
+
+
+def test_refreshing_dimension_reloads_when_stale(spark):
+    now = [0.0]
+    versions = iter(range(100))
+    dim = RefreshingDimension(lambda: spark.range(1).withColumn("v", F.lit(next(versions))), 10.0, lambda: now[0])
+    assert dim.current().first()["v"] == 0
+    now[0] = 5.0
+    assert dim.current().first()["v"] == 0 and dim.loads == 1
+    now[0] = 16.0
+    assert dim.current().first()["v"] == 1 and dim.loads == 2
+    dim.release()
