@@ -76,6 +76,26 @@ def large_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return widened.select("ts", "userId", "nickname", "register_time", "city")
 
 
+def large_dimension_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None,
+                           work: str | None = None) -> DataFrame:
+    """Streaming form: each micro-batch reads only the user rows whose keys
+    occur in that batch (a semi join on the batch's distinct user ids) and
+    joins them to the batch's click events."""
+    ensure_utc(spark)
+    work = work or run_dir(spark, "large_dimension_lookup")
+    stream = read_topic_stream(spark, data_dir, "access_lines")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        events = logs.typed_click_events(spread(batch))
+        users = read_table(spark, data_dir, "app_users")
+        widened = joins.enrich_needed_keys(events, users, "userId", "user_id", ("nickname", "register_time", "city"))
+        widened.select("ts", "userId", "nickname", "register_time", "city").write.mode("overwrite").parquet(
+            f"{work}/rows/batch_id={batch_id}")
+
+    runner.run(stream.writeStream.foreachBatch(enrich), f"{work}/checkpoint", trigger)
+    return read_batch_table(spark, f"{work}/rows")
+
+
 def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds: float = 300.0,
                              trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Stream click events and name their site from a cached copy of the site

@@ -52,6 +52,28 @@ def second_preaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_minute.select("siteId", F.timestamp_millis("_minute").alias("minute"), "events")
 
 
+def second_preaggregation_stream(spark: SparkSession, data_dir: str, disorder: str = "3 minutes",
+                                 live: bool = False, interval: str = "1 second", work: str | None = None) -> DataFrame:
+    """Streaming form: one-second partial counts per site, rolled up into
+    minutes by a chained windowed aggregation in append mode; each minute is
+    written once its window closes under the event-time watermark."""
+    ensure_utc(spark)
+    work = work or run_dir(spark, "second_preaggregation_stream")
+    stream = read_topic_stream(spark, data_dir, "access_lines")
+    events = logs.typed_click_events(stream, keep=["log_partition", "log_offset"])
+    timed = windows.with_event_time(events, "ts", "event_time").withWatermark("event_time", disorder)
+    unique = timed.dropDuplicatesWithinWatermark(POSITION)
+    seconds = unique.groupBy(F.window("event_time", "1 second").alias("window"), "siteId").agg(
+        F.count(F.lit(1)).alias("_n"))
+    minutes = seconds.groupBy(F.window(F.window_time("window"), "1 minute").alias("window"), "siteId").agg(
+        F.sum("_n").cast("bigint").alias("events"))
+    rows = minutes.select("siteId", F.col("window.start").alias("minute"), "events")
+    out = f"{work}/minutes"
+    runner.run(rows.writeStream.outputMode("append").format("parquet").option("path", out),
+               f"{work}/checkpoint", runner.live_or_replay(live, interval))
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def tumbling_window_counts(spark: SparkSession, data_dir: str, size: str = "10 minutes") -> DataFrame:
     """Events and distinct users per event type in fixed event-time windows,
     untyped ('') events filtered out first. Late rows count: this is the

@@ -181,3 +181,14 @@ def test_upsert_table_compaction_keeps_content(spark, scratch):
             expected[k] = (v, op)
     live = {k: v for k, v in expected.items() if v[1] != "D"}
     assert {r["k"]: (r["v"], r["op"]) for r in table.read(spark).collect()} == live
+
+
+def test_preaggregation_and_large_dimension_streams(spark, tiny, scratch):
+    from clickwell.plans import enrichment
+
+    minutes = {(r[0], r[1]): r[2] for r in metrics.second_preaggregation_stream(spark, tiny, work=f"{scratch}/m").collect()}
+    batch = {(r[0], r[1]): r[2] for r in metrics.second_preaggregation(spark, tiny).collect()}
+    # Closed minutes only, each equal to the batch count.
+    assert minutes and all(batch[k] == v for k, v in minutes.items())
+    streamed = enrichment.large_dimension_stream(spark, tiny, work=f"{scratch}/u")
+    assert as_counter(streamed) == as_counter(enrichment.large_dimension_lookup(spark, tiny))
