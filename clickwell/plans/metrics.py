@@ -256,7 +256,9 @@ def keyed_upsert_sink(spark: SparkSession, data_dir: str, trigger: dict | None =
 
 def key_partitioned_ordering(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Click events hash-partitioned by site into ``n`` partitions, each site's
-    rows in ts order inside its partition."""
+    rows in ts order inside its partition. Co-location is the point, so a hot
+    site fills its partition alone; the sort within partitions spills to disk
+    rather than holding the site in memory."""
     events = click_events(spark, data_dir)
     return events.repartition(n, "siteId").sortWithinPartitions("siteId", "ts")
 
