@@ -215,3 +215,19 @@ EVENTS_CTE = f"""events AS (
            CASE WHEN {_OBJECT.format(b='payload')} THEN payload END AS obj
     FROM app_events) WHERE obj IS NOT NULL
 )"""
+
+
+def json_text(obj: str, name: str) -> str:
+    """Text of a top-level field: a string's text, JSON null or absence as
+    NULL, other values as their JSON text."""
+    return (f"(CASE json_type({obj}, '$.{name}') WHEN 'VARCHAR' THEN {obj}->>'$.{name}' WHEN 'NULL' THEN NULL "
+            f"ELSE json_extract({obj}, '$.{name}')::VARCHAR END)")
+
+
+def json_int(obj: str, name: str) -> str:
+    return text_int(json_text(obj, name))
+
+
+def json_decimal(obj: str, name: str) -> str:
+    text = json_text(obj, name)
+    return f"(CASE WHEN regexp_full_match({text}, '{DECIMAL}') THEN TRY_CAST({text} AS DOUBLE) END)"
