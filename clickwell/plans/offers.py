@@ -10,7 +10,7 @@ from clickwell.plans import reference_sql as _sql
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.operators import joins, timers, watermarks
 from clickwell.operators.dedup import keep_first
-from clickwell.session import run_dir
+from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import read_stream, read_table, table_path
 from clickwell.streaming import runner
 
@@ -83,7 +83,8 @@ def offer_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertiser_hourly_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per advertiser and conversion hour: attributed conversions and the sum
-    of each conversion's highest paired payout."""
+    of each conversion's highest paired payout. Hours are UTC hours."""
+    ensure_utc(spark)
     pairs = attribution_pairs(spark, data_dir)
     hour = F.date_trunc("hour", epoch_millis_to_timestamp(F.col("conv_ts") * F.lit(1000)))
     per_conversion = pairs.groupBy(
