@@ -192,3 +192,17 @@ def test_preaggregation_and_large_dimension_streams(spark, tiny, scratch):
     assert minutes and all(batch[k] == v for k, v in minutes.items())
     streamed = enrichment.large_dimension_stream(spark, tiny, work=f"{scratch}/u")
     assert as_counter(streamed) == as_counter(enrichment.large_dimension_lookup(spark, tiny))
+
+
+def test_wide_stream_gains_columns_as_fields_appear(spark, tiny, scratch):
+    from clickwell.plans import app_events
+
+    src = f"{scratch}/src"
+    rest = split_table(spark, tiny, src, "app_events")
+    work = f"{scratch}/w"
+    first = app_events.event_wide_stream(spark, src, work=work)
+    rest.coalesce(1).write.parquet(f"{src}/app_events.parquet/part=2")
+    both = app_events.event_wide_stream(spark, src, work=work)
+    batch = app_events.event_wide_columns(spark, tiny)
+    assert set(first.columns) <= set(both.columns) == set(batch.columns)
+    assert both.count() == batch.count()
