@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.functions.querystring import register_query_params_function
-from clickwell.plans import reference_sql as _sql
+from clickwell.plans import expected_sql as _sql
 from clickwell.operators import logs, watermarks
 from clickwell.operators.aggregates import hot_keys
 from clickwell.session import ensure_utc, run_dir
@@ -147,7 +147,7 @@ def hot_key_detection(spark: SparkSession, data_dir: str, columns: tuple[str, ..
     return hot_keys(click_events(spark, data_dir), list(columns), threshold)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected results of the jobs above, stated as DuckDB SQL.
 
 LOG_FIELDS_SQL = f"WITH {_sql.fields_cte()} SELECT log_partition, log_offset, fields FROM _fielded"
 

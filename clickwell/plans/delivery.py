@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.plans import reference_sql as _sql
+from clickwell.plans import expected_sql as _sql
 from clickwell.plans.access_log import click_events
 from clickwell.plans.app_events import event_others_merge
 from clickwell.session import ensure_utc, run_dir
@@ -121,7 +121,7 @@ def jdbc_site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_zones").select("site_id", "site_name", "zone_name", "updated_at")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected results of the jobs above, stated as DuckDB SQL.
 ALL_LINES_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines"""
 
 RANGE_SCAN_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.plans import reference_sql as _sql
+from clickwell.plans import expected_sql as _sql
 from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
 from clickwell.session import ensure_utc, run_dir
@@ -195,7 +195,7 @@ def layered_table_views(spark: SparkSession, data_dir: str, prefix: str = "", wo
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected results of the jobs above, stated as DuckDB SQL.
 
 SITE_LOOKUP_SQL = _sql.CLICK_EVENTS_CTE + """SELECT e.tss, e.userId, e.eventType, e.siteId, s.site_name AS siteName
 FROM click_events e LEFT JOIN site_zones s ON s.site_id = TRY_CAST(e.siteId AS INTEGER)

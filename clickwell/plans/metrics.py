@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.plans import reference_sql as _sql
+from clickwell.plans import expected_sql as _sql
 from clickwell.operators import aggregates, logs, windows
 from clickwell.operators.aggregates import Measure
 from clickwell.plans.access_log import POSITION, click_events, unique_click_events, wide_click_events
@@ -274,7 +274,7 @@ def running_totals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.groupBy("siteId", "eventType").agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected results of the jobs above, stated as DuckDB SQL.
 _EVENTS = _sql.CLICK_EVENTS_CTE
 
 USER_STATS_SQL = _EVENTS + """SELECT userId, count(*) AS events, min(ts) AS min_ts, max(ts) AS max_ts,

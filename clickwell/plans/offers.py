@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.plans import reference_sql as _sql
+from clickwell.plans import expected_sql as _sql
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.operators import joins, timers, watermarks
 from clickwell.operators.dedup import keep_first
@@ -133,7 +133,7 @@ def keyed_timer_stream(spark: SparkSession, data_dir: str, processing_time: bool
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected results of the jobs above, stated as DuckDB SQL.
 ATTRIBUTION_SQL = f"""WITH {_sql.PAIRS_CTE}
 SELECT CAST(conversion_id AS VARCHAR) || ' : ' || CAST(tid AS VARCHAR) AS attribution,
        conversion_id, tid, click_ts, conversion_ts

@@ -38,7 +38,7 @@ def student_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("id", "name").agg(F.sum(weighted).alias("total_score"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected results of the jobs above, stated as DuckDB SQL.
 STUDENT_EXAMS_SQL = """SELECT s.id, s.name, s.class, s.age, CAST(e.score1 AS DOUBLE) AS score1,
        CAST(e.score2 AS DOUBLE) AS score2
 FROM students s JOIN exam_results e ON s.id = e.student_id

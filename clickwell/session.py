@@ -52,7 +52,7 @@ def build_session(master: str = "local[*]", app_name: str = "clickwell", shuffle
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Render and truncate times in UTC, as every job's contract states."""
+    """Render and truncate times in UTC, as every job does."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -1,5 +1,5 @@
 """Plain-Python statements of the parsing rules, row by row, used as
-brute-force references for the Spark jobs on small tables."""
+brute-force checks of the Spark jobs on small tables."""
 
 from __future__ import annotations
 
