@@ -43,6 +43,29 @@ def daily_distinct_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("day", "siteId", "uv")
 
 
+def daily_distinct_stream(spark: SparkSession, data_dir: str, disorder: str = "3 minutes",
+                          live: bool = False, interval: str = "1 second", work: str | None = None) -> DataFrame:
+    """Streaming form of the exact daily distinct users per site. Streams
+    cannot count distinct values directly, so the first windowed aggregation
+    keeps one row per (day, site, user) — its state is keyed by the user too,
+    which spreads hot sites — and the chained second one counts users per
+    (day, site); each day is written once its window closes."""
+    ensure_utc(spark)
+    work = work or run_dir(spark, "daily_distinct_stream")
+    stream = read_topic_stream(spark, data_dir, "access_lines")
+    events = logs.typed_click_events(stream)
+    timed = windows.with_event_time(events, "ts", "event_time").withWatermark("event_time", disorder)
+    per_user = timed.groupBy(F.window("event_time", "1 day").alias("window"), "siteId", "userId").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_site = per_user.groupBy(F.window(F.window_time("window"), "1 day").alias("window"), "siteId").agg(
+        F.count("userId").alias("uv"))
+    rows = per_site.select(F.date_format("window.start", "yyyy-MM-dd").alias("day"), "siteId", "uv")
+    out = f"{work}/days"
+    runner.run(rows.writeStream.outputMode("append").format("parquet").option("path", out),
+               f"{work}/checkpoint", runner.live_or_replay(live, interval))
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def second_preaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per site and minute, reduced first to one-second partials."""
     events = unique_click_events(spark, data_dir).where(F.col("ts").isNotNull())

@@ -206,3 +206,9 @@ def test_wide_stream_gains_columns_as_fields_appear(spark, tiny, scratch):
     batch = app_events.event_wide_columns(spark, tiny)
     assert set(first.columns) <= set(both.columns) == set(batch.columns)
     assert both.count() == batch.count()
+
+
+def test_daily_distinct_stream_matches_closed_days(spark, tiny, scratch):
+    days = {(r[0], r[1]): r[2] for r in metrics.daily_distinct_stream(spark, tiny, work=f"{scratch}/dd").collect()}
+    batch = {(r[0], r[1]): r[2] for r in metrics.daily_distinct_split(spark, tiny).collect()}
+    assert days and all(batch[k] == v for k, v in days.items())
