@@ -151,6 +151,28 @@ def sliding_window_counts(spark: SparkSession, data_dir: str, size: str = "1 hou
     return counted.select("window_start", "window_end", "siteId", "events")
 
 
+def sliding_window_stream(spark: SparkSession, data_dir: str, size: str = "1 hour", slide: str = "10 minutes",
+                          disorder: str = "3 minutes", live: bool = False, interval: str = "1 second",
+                          work: str | None = None) -> DataFrame:
+    """Streaming sliding-window counts per site: each message counted once in
+    every window containing it, each window written once it closes under the
+    event-time watermark."""
+    ensure_utc(spark)
+    work = work or run_dir(spark, "sliding_window_stream")
+    stream = read_topic_stream(spark, data_dir, "access_lines")
+    events = logs.typed_click_events(stream, keep=["log_partition", "log_offset"])
+    timed = windows.with_event_time(events, "ts", "event_time").withWatermark("event_time", disorder)
+    unique = timed.dropDuplicatesWithinWatermark(POSITION)
+    counted = unique.groupBy(F.window("event_time", size, slide).alias("window"), "siteId").agg(
+        F.count(F.lit(1)).alias("events"))
+    rows = counted.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                          "siteId", "events")
+    out = f"{work}/windows"
+    runner.run(rows.writeStream.outputMode("append").format("parquet").option("path", out),
+               f"{work}/checkpoint", runner.live_or_replay(live, interval))
+    return spark.read.schema(rows.schema).parquet(out)
+
+
 def cumulative_day_totals(spark: SparkSession, data_dir: str, step_minutes: int = 10) -> DataFrame:
     """Day-so-far page views and distinct users per site at every step."""
     events = unique_click_events(spark, data_dir)

@@ -212,3 +212,9 @@ def test_daily_distinct_stream_matches_closed_days(spark, tiny, scratch):
     days = {(r[0], r[1]): r[2] for r in metrics.daily_distinct_stream(spark, tiny, work=f"{scratch}/dd").collect()}
     batch = {(r[0], r[1]): r[2] for r in metrics.daily_distinct_split(spark, tiny).collect()}
     assert days and all(batch[k] == v for k, v in days.items())
+
+
+def test_sliding_window_stream_matches_closed_windows(spark, tiny, scratch):
+    streamed = {(r[0], r[2]): r[3] for r in metrics.sliding_window_stream(spark, tiny, work=f"{scratch}/sl").collect()}
+    batch = {(r[0], r[2]): r[3] for r in metrics.sliding_window_counts(spark, tiny).collect()}
+    assert streamed and all(batch[k] == v for k, v in streamed.items())
