@@ -22,17 +22,18 @@ from pyspark.sql import SparkSession
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str = "local[*]", app_name: str = "clickwell", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "clickwell", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """Create (or get) a session configured the way the jobs expect.
 
-    Adaptive execution re-plans joins and shuffle sizes at run time, and its
+    ``master`` None leaves the master to spark-submit. Adaptive execution
+    re-plans joins and shuffle sizes at run time, and its
     skew-join handling splits partitions of hot keys. Streaming state is kept
     in RocksDB. The web UI is off.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
