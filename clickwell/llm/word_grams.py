@@ -69,6 +69,8 @@ class Words:
         self.bounds = np.searchsorted(starts, text_starts)
         self.keys, first, self.of_token = np.unique(self._hashes(joined, starts, ends), return_index=True, return_inverse=True)
         self._data, self._starts, self._ends = data, starts[first], ends[first]
+        #: Predicted bytes of each distinct word, its closing space included.
+        self.sizes = self._ends - self._starts + 1
 
     @staticmethod
     def _hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
