@@ -77,9 +77,9 @@ def kneser_ney(texts: DataFrame, order: int = 4) -> BackoffTable | None:
     return BackoffTable(order, *table(grams), *table(contexts[1:]), unseen)
 
 
-def perplexities(documents: DataFrame, model: BackoffTable | None) -> DataFrame:
+def perplexities(documents: DataFrame, model: BackoffTable) -> DataFrame:
     """``documents`` without ``text`` but with ``perplexity`` per byte of its
-    words; null for texts without words, and if there is no model."""
+    words; null for texts without words."""
     names = [c for c in documents.columns if c != "text"]
     rows = documents.select(F.struct(*names).alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
@@ -91,39 +91,47 @@ def perplexities(documents: DataFrame, model: BackoffTable | None) -> DataFrame:
             for group in groups_by_size(((text,) for text in batch.column("text").to_pylist()), text_at=0, most_bytes=16 << 20):
                 words = Words([text for text, in group])
                 size = words.per_text(words.sizes)
-                bits = words.per_text(model.of_words(words)[:, 0]) if model and len(words.keys) else 0 * size
-                found.append(np.where((size > 0) & (model is not None), np.exp(-bits / np.maximum(size, 1)), np.nan))
+                logs = words.per_text(model.of_words(words)[:, 0])
+                found.append(np.where(size > 0, np.exp(-logs / np.maximum(size, 1)), np.nan))
             values = pa.array(np.concatenate(found) if found else [], pa.float64(), from_pandas=True)
             yield pa.RecordBatch.from_arrays([batch.column("row"), values], ["row", "perplexity"])
 
     return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, perplexity double").select("row.*", "perplexity")
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1, training_texts: int = 4000) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.2, training_texts: int = 4000) -> DataFrame:
     """``documents`` without ``text`` but with ``perplexity``, ``threshold`` and ``keep``.
 
-    ``labels`` (``doc_id``, ``quality``, ``toxic``) names trusted documents:
-    good and not toxic. About ``training_texts`` of them, drawn by a hash of
-    the id, train the model. A language's threshold is the ``quantile`` of the
-    perplexities of all its trusted documents, times ``slack``; a language
-    without any uses the largest threshold of the others. Texts without words
-    are not kept. Without trusted documents there is no model and every text
-    with a word is kept. An empty table gives no rows."""
-    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+    ``documents`` has ``doc_id``, ``lang`` and ``text``. ``labels`` (``doc_id``,
+    ``quality``, ``toxic``) names trusted documents: good and not toxic. About
+    ``training_texts`` of them, drawn by a hash of the id, train the model. A
+    language's threshold is the ``quantile`` of the perplexities of all its
+    trusted documents, times ``slack``; documents in a language without any, or
+    without a language, use the largest threshold. Texts without words are not
+    kept. Without trusted documents every text with a word is kept. An empty
+    table gives no rows."""
+    trusted = materialize(labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct())
     share = min(1.0, training_texts / max(1, trusted.count()))
     drawn = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     model = kneser_ney(documents.join(F.broadcast(drawn), "doc_id", "left_semi").select("text"))
-    scored = perplexities(documents.withColumn("has_words", F.col("text").rlike(r"[^ \t-\r]")), model)
-    scored = materialize(scored)
-    limits = scored.join(trusted, "doc_id", "left_semi").where("perplexity is not null").groupBy("lang").agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
-    limits = materialize(limits)
-    elsewhere = limits.agg(F.max("threshold").alias("elsewhere"))
-    judged = scored.join(limits.where("lang is not null"), "lang", "left").join(F.broadcast(elsewhere), how="cross")
-    judged = judged.withColumn("threshold", F.coalesce("threshold", "elsewhere"))
-    keep = F.coalesce("has_words", F.lit(False)) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    names = [c for c in documents.columns if c != "text"]
-    return judged.select(*names, "perplexity", "threshold", keep.alias("keep"))
+    if model is None:
+        has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+        nothing = F.lit(None).cast("double")
+        return documents.withColumns({"perplexity": nothing, "threshold": nothing, "keep": has_words}).drop("text")
+    known = perplexities(documents.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi"), model)
+    # One row per language, and one without a language for all others.
+    limits = known.where("perplexity is not null").groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
+    limits = {row.lang: row.threshold for row in limits.collect()}
+    elsewhere = F.lit(max(limits.values(), default=float("inf")))
+    by_language = [F.when(F.col("lang") == lang, F.lit(limit)) for lang, limit in limits.items() if lang is not None]
+    judged = perplexities(documents, model).withColumn("threshold", F.coalesce(*by_language, elsewhere))
+    return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns."""
+    rows = documents.select(F.struct(*documents.columns).alias("document"), "doc_id", "lang", "text")
+    return judge_quality(rows, labels).where("keep").select("document.*")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

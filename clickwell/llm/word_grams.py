@@ -99,6 +99,20 @@ class Words:
         sums = np.concatenate([np.zeros((1, *of_word.shape[1:])), np.cumsum(of_word[self.of_token], axis=0, dtype="float64")])
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
+    def phrases(self, mean_words: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of consecutive runs of words, the first token of each run, and
+        the runs' bounds per text, like ``bounds``. A run ends after a word whose
+        hash is a multiple of ``mean_words``, so equal passages are cut alike."""
+        keys = self.keys[self.of_token]
+        begins = np.concatenate([[True], keys[:-1] % np.uint64(mean_words) == 0])[:len(keys)]
+        begins[self.bounds[:-1][self.bounds[:-1] < len(keys)]] = True
+        first = np.flatnonzero(begins)
+        place = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+        turns = (place.astype("uint64") * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (keys ^ turns) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first) if len(first) else keys
+        return hashes, first, np.searchsorted(first, self.bounds)
+
     def spelled(self, at_once: int = 1 << 17) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """Groups of distinct words with all their predicted bytes: the words,
         each byte's preceding seven bytes and itself in one number, the number
