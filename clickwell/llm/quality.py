@@ -31,7 +31,7 @@ def _counts(texts: DataFrame, order: int) -> DataFrame:
             grams, counts = words.gram_counts(np.bincount(words.of_token, minlength=len(words.keys)), order)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view("int64")), pa.array(counts)], ["gram", "n"])
 
-    counted = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counted = texts.where("text is not null").select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     return counted.select((F.shiftrightunsigned("gram", 56) - 1).cast("int").alias("k"), F.col("gram").bitwiseAND(F.lit(BODY)).alias("gram"), "n")
 
 
