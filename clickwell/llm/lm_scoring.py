@@ -99,7 +99,7 @@ class ContextTrie:
         return float(self.of_bytes(np.array([SPACE << np.uint64(56) | SPACE << np.uint64(48)]), np.array([1]))[0])
 
 
-def score_texts(documents: DataFrame, order: int = 5, block_mb: int = 16, most_nodes: int = 2_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_nodes: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score`` of every row of ``documents``, which has
     ``doc_id``, ``text`` and ``held_out``; all rows not held out teach.

@@ -1,7 +1,8 @@
 """Token ids of texts, encoding each distinct word once.
 
-Tokenizers that drop white space and split on it encode every word on its own,
-so the ids of a text are the ids of its words in order. Corpora repeat most
+Tokenizers that lower-case, drop white space and split there and at punctuation
+encode every word on its own, so the ids of a text are those of its words in
+order. Corpora repeat most
 words, hence each Python worker keeps a dictionary from word to ids and hands
 only unseen words to the tokenizer.
 """
@@ -15,6 +16,21 @@ from collections.abc import Iterable
 #: Words kept per worker before the dictionary starts anew; about 200 bytes each.
 CACHED_WORDS = 800_000
 
+
+
+def _plain(word: bytes) -> tuple[bytes, ...]:
+    """A word as parts that have ids of their own and occur more often.
+
+    A comma or full stop after letters and digits is a token by itself, and
+    capitals don't matter to a tokenizer that lower-cases. Words with other
+    signs stay whole: signs in a row belong together, and special tokens are
+    written with them."""
+    body, last = word[:-1], word[-1:]
+    if last in b",." and body.isalnum():
+        return body.lower(), last
+    return (word.lower() if word.isalnum() else word,)
+
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -34,9 +50,11 @@ class WordEncoder:
         split = [text.split() for text in texts]
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = list(set().union(*split).difference(self.ids)) if split else []
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.ids.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+        new = {word: _plain(word) for word in set().union(*split).difference(self.ids)} if split else {}
+        plain = list({part for parts in new.values() for part in parts}.difference(self.ids))
+        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in plain], add_special_tokens=False)
+        self.ids.update(zip(plain, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+        self.ids.update((word, b"".join(map(self.ids.__getitem__, parts))) for word, parts in new.items())
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
