@@ -92,9 +92,9 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, least_score:
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns."""
     found = benchmark_passages(documents, benchmark).select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
-    hashed = documents.withColumn("found_hash", F.xxhash64("text")).withColumn("found_id", F.col("doc_id"))
-    same = hashed["found_id"].eqNullSafe(found["found_id"]) & (hashed["found_hash"] == found["found_hash"])
-    return hashed.join(found, same, "left_anti").select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    same = rows["id"].eqNullSafe(found["found_id"]) & (rows["hash"] == found["found_hash"])
+    return rows.join(found, same, "left_anti").select("document.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,9 +210,9 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 4, distance: in
     kept = groups.groupBy(F.col("component_id").isNull().alias("unnamed"), named.alias("name")).agg(
         F.min_by(F.struct("doc_id", "text_hash"), F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept"))
     kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
-    hashed = documents.withColumn("kept_hash", F.xxhash64("text")).withColumn("kept_id", F.col("doc_id").cast("long"))
-    same = hashed["kept_id"].eqNullSafe(kept["kept_id"]) & (hashed["kept_hash"] == kept["kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["kept_id", "kept_hash"]).select(*documents.columns)
+    rows = documents.select(F.struct(*documents.columns).alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    same = rows["id"].eqNullSafe(kept["kept_id"]) & (rows["hash"] == kept["kept_hash"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "hash"]).select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
