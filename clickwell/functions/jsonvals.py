@@ -18,8 +18,15 @@ OBJECT_SCHEMA = "map<string,variant>"
 
 
 def json_object(text: Column) -> Column:
-    """``MAP<STRING, VARIANT>`` of a JSON object text; NULL for anything else."""
-    return F.from_json(text, OBJECT_SCHEMA)
+    """``MAP<STRING, VARIANT>`` of a JSON object text; NULL for anything else.
+
+    The parser stops after the first value and would accept text behind it, so
+    the text is parsed as the first of two array elements: only a text that is
+    one whole object leaves the second one where it belongs."""
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":1}]'))
+    parsed = F.from_json(framed, f"array<{OBJECT_SCHEMA}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.filter(F.array(parsed), lambda both: (F.size(both) == 2) & F.map_contains_key(both[1], "_end"))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def value_text(value: Column) -> Column:
@@ -38,7 +45,8 @@ def field_bigint(obj: Column, name: str) -> Column:
 
 def field_double(obj: Column, name: str) -> Column:
     """DOUBLE of a field holding a number or a decimal written as a string."""
-    return strict_double(field_text(obj, name))
+    value = obj.getItem(name)
+    return F.when(is_json_number(value), F.try_variant_get(value, "$", "double")).otherwise(strict_double(value_text(value)))
 
 
 def variant_kind(value: Column) -> Column:

@@ -10,6 +10,7 @@ Rules, for a query string ``q`` (callers delete '%' first where the job says so)
 * the value has each literal ``\\x`` turned into '%' and is URL-decoded as
   UTF-8 with '+' as a space; incomplete byte sequences become U+FFFD and a
   malformed escape makes the value NULL instead of failing the job;
+* ``%+1`` is malformed too, though the decoder would read a signed number;
 * when a key repeats, the last kept piece wins.
 
 The map is built with ``aggregate`` so the last duplicate wins without
@@ -30,7 +31,7 @@ QUERY_PARAMS_SQL = r"""aggregate(
   cast(map() AS MAP<STRING, STRING>),
   (acc, parts) -> map_concat(
     map_filter(acc, (k, v) -> k != parts[0]),
-    map(parts[0], try_url_decode(replace(parts[1], '\\x', '%')))))"""
+    map(parts[0], if(instr(replace(parts[1], '\\x', '%'), '%+') > 0, null, try_url_decode(replace(parts[1], '\\x', '%'))))))"""
 
 DEFAULT_FUNCTION_NAME = "split_query_params"
 

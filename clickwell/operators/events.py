@@ -159,20 +159,26 @@ def route_events(topic: DataFrame, rules: DataFrame, body: str = "payload") -> D
     return joined.select("log_partition", "log_offset", route.alias("route"), F.col(body))
 
 
-def field_names(events: DataFrame, cap: int) -> list[str]:
-    """Distinct top-level field names, found by a distributed distinct; at
-    most ``cap + 1`` names reach the driver."""
+def field_names(events: DataFrame) -> list[str]:
+    """Distinct top-level field names, found by a distributed distinct. They
+    are the wide table's schema, so the driver needs them all."""
     names = events.select(F.explode(F.map_keys("obj")).alias("name")).distinct()
-    return sorted(r["name"] for r in names.limit(cap + 1).collect())
+    return sorted(r["name"] for r in names.collect())
 
 
-def wide_columns(events: DataFrame, names: list[str], keep: list[str] | None = None, cap: int = 500) -> DataFrame:
-    """One text column per field name in ``names`` (first ``cap``); fields
-    beyond the cap stay whole in the ``_rest`` JSON column."""
+def wide_columns(events: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
+    """One text column per field name in ``names``. Column names don't depend on
+    case, so of names that differ only in case, or equal a ``keep`` column, the
+    later ones get the suffix ``_2``, ``_3`` and so on."""
     keep = list(keep or ["log_partition", "log_offset"])
-    chosen = names[:cap]
-    obj = F.col("obj")
-    columns = [F.col(c) for c in keep] + [value_text(obj.getItem(n)).alias(n) for n in chosen]
-    if len(names) > cap:
-        columns.append(F.to_json(_without(obj, chosen)).alias("_rest"))
+    taken = {c.lower() for c in keep}
+    columns = [F.col(c) for c in keep]
+    for name in names:
+        column, number = name, 1
+        while column.lower() in taken:
+            number += 1
+            column = f"{name}_{number}"
+        taken.add(column.lower())
+        columns.append(value_text(F.col("obj").getItem(name)).alias(column))
     return events.select(*columns)
+

@@ -17,7 +17,7 @@ from clickwell.operators.aggregates import hot_keys
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import json_messages
+from clickwell.streaming.sinks import console_output, json_messages
 
 POSITION = ["log_partition", "log_offset"]
 
@@ -73,7 +73,7 @@ def wide_click_events(spark: SparkSession, data_dir: str, keep: list[str] | None
     return logs.wide_click_events(access_lines(spark, data_dir), keep)
 
 
-def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int = 20,
+def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int | None = None,
                            trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Profile B as a stream: read from the earliest offset (this query only),
     skip malformed lines, stamp processing time, print to the console.
@@ -89,7 +89,7 @@ def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = f"{work}/rows/batch_id={batch_id}"
         logs.wide_click_events(spread(batch)).write.mode("overwrite").parquet(rows)
-        spark.read.parquet(rows).show(console_rows, truncate=False)
+        console_output(console_rows)(spark.read.parquet(rows), 0)
 
     runner.run(stream.writeStream.foreachBatch(deliver), f"{work}/checkpoint", trigger)
     return spark.read.parquet(f"{work}/rows").select(*logs.WIDE_COLUMNS)

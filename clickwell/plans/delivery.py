@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from clickwell.plans import expected_sql as _sql
 from clickwell.plans.access_log import click_events
@@ -14,24 +15,21 @@ from clickwell.plans.app_events import event_others_merge
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import bounded_scan, read_table, read_topic_stream
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import LedgerTable, console_output, read_csv, write_csv
-
-POSITION = ["log_partition", "log_offset"]
-
+from clickwell.streaming.sinks import LedgerTable, SeenMessages, console_output, read_csv, write_csv
 
 def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_every: str = "30 seconds",
-                              console_rows: int | None = 20, dedupe_horizon: str = "30 hours", live: bool = False,
+                              console_rows: int | None = None, live: bool = False,
                               target: str | None = None, work: str | None = None) -> DataFrame:
     """Deliver every message of the events topic into a table exactly once.
 
     Each micro-batch (one per checkpoint interval) is printed and written to
     a staging partition named by its batch id, then published by one ledger
     row keyed by (ledger id, batch id); a replayed batch finds its ledger row
-    and adds nothing. A message read twice (same position) lands once;
-    different messages with equal text stay separate rows. ``total`` is 1 and
+    and adds nothing. A message read twice (same position) lands once, and one
+    from a partition that lags by days lands like any other; different messages with equal text stay separate rows. ``total`` is 1 and
     ``insert_time`` the epoch milliseconds of the write. Each batch is printed
     (``console_rows`` rows on the driver, or every message on the executors
-    with ``console_rows=None``). With ``live`` the
+    by default). With ``live`` the
     query keeps running, committing every ``checkpoint_every``; otherwise it
     delivers what is available and stops.
     """
@@ -39,7 +37,7 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
     checkpoint = f"{work}/checkpoint"
     table = LedgerTable(target or f"{work}/target", ledger_id=checkpoint)
     stream = read_topic_stream(spark, data_dir, "app_events")
-    unique = stream.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
+    seen = SeenMessages(f"{work}/seen")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -53,8 +51,11 @@ def message_exactly_once_sink(spark: SparkSession, data_dir: str, checkpoint_eve
         finally:
             rows.unpersist()
 
-    runner.run(unique.writeStream.foreachBatch(deliver), checkpoint, runner.live_or_replay(live, checkpoint_every))
-    return table.read(spark).select("value", "total", "insert_time")
+    runner.run(stream.writeStream.foreachBatch(seen.once(deliver)), checkpoint, runner.live_or_replay(live, checkpoint_every))
+    delivered = table.read(spark)
+    if delivered is None:
+        return spark.createDataFrame([], "value STRING, total INT, insert_time BIGINT")
+    return delivered.select("value", "total", "insert_time")
 
 
 def per_query_start_position(spark: SparkSession, data_dir: str, start: str | Mapping[int, int] = "earliest",
@@ -78,22 +79,26 @@ def bounded_range_scan(spark: SparkSession, data_dir: str, start: str = "2026-03
 
 
 def raw_log_archive(spark: SparkSession, data_dir: str, archive: str | None = None,
-                    dedupe_horizon: str = "30 hours", trigger: dict | None = None, work: str | None = None) -> DataFrame:
+                    trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Archive every raw message once, in day partitions of its log time.
 
-    The file sink commits files per batch in its metadata log, and duplicate
-    positions are dropped with state kept in the checkpoint, so restarts
-    store each message once. Null lines are kept.
+    A batch overwrites its own files, and positions that earlier batches
+    archived are left out, so restarts and re-deliveries store each message
+    once, however late its partition is read. Null lines are kept.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "raw_log_archive")
     target = archive or f"{work}/archive"
     stream = read_topic_stream(spark, data_dir, "access_lines")
-    unique = stream.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
-    dated = unique.withColumn("day", F.to_date("log_time"))
-    writer = dated.writeStream.format("parquet").option("path", target).partitionBy("day")
-    runner.run(writer, f"{work}/checkpoint", trigger)
-    return spark.read.parquet(target).select("log_partition", "log_offset", "log_time", "line", "day")
+
+    def archive_batch(rows: DataFrame, batch_id: int) -> None:
+        dated = rows.withColumns({"day": F.to_date("log_time"), "batch_id": F.lit(batch_id)})
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(target)
+
+    seen = SeenMessages(f"{work}/seen")
+    runner.run(stream.writeStream.foreachBatch(seen.once(archive_batch)), f"{work}/checkpoint", trigger)
+    stored = StructType(stream.schema.fields + [StructField("day", DateType()), StructField("batch_id", LongType())])
+    return spark.read.schema(stored).parquet(target).select("log_partition", "log_offset", "log_time", "line", "day")
 
 
 def olap_bulk_export(spark: SparkSession, data_dir: str, batch_rows: int = 100_000,

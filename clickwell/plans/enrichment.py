@@ -152,7 +152,7 @@ def click_merch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sale_price", "soldout")
 
 
-def stream_fanout_sinks(spark: SparkSession, data_dir: str, console_rows: int = 20,
+def stream_fanout_sinks(spark: SparkSession, data_dir: str, console_rows: int | None = None,
                         trigger: dict | None = None, work: str | None = None) -> DataFrame:
     """Site-named click events sent to the console and to a table at once;
     each micro-batch is computed once (persisted) for both outputs."""

@@ -8,9 +8,10 @@ lines) are spread by salting or by pre-aggregating on the counted value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.plans import expected_sql as _sql
 from clickwell.operators import aggregates, logs, windows
 from clickwell.operators.aggregates import Measure
@@ -19,7 +20,7 @@ from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.dimensions import broadcast_if_small
 from clickwell.sources.topics import midnight_utc, read_table, read_topic, read_topic_stream, replay_from
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import UpsertTable
+from clickwell.streaming.sinks import SeenMessages, UpsertTable
 
 
 def salted_two_phase_agg(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
@@ -72,7 +73,7 @@ def second_preaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds = aggregates.preaggregate(events, ["siteId"], "ts", 1000)
     minute = (F.floor(F.col("_step") / F.lit(60_000)) * F.lit(60_000)).cast("bigint")
     per_minute = seconds.groupBy("siteId", minute.alias("_minute")).agg(F.sum("_n").cast("bigint").alias("events"))
-    return per_minute.select("siteId", F.timestamp_millis("_minute").alias("minute"), "events")
+    return per_minute.select("siteId", epoch_millis_to_timestamp(F.col("_minute")).alias("minute"), "events")
 
 
 def second_preaggregation_stream(spark: SparkSession, data_dir: str, disorder: str = "3 minutes",
@@ -241,62 +242,61 @@ def midnight_replay_repair(spark: SparkSession, data_dir: str, day: str = "2026-
     lines = replay_from(read_topic(spark, data_dir, "access_lines"), midnight_utc(day))
     events = logs.dedupe_messages(logs.typed_click_events(lines, keep=POSITION))
     figures = daily_site_figures(events, day)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        figures.write.mode("overwrite").partitionBy("day").parquet(target)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    stored = spark.read.parquet(target)
+    # The day's own folder is overwritten, so a day left without events is emptied.
+    figures.drop("day").write.mode("overwrite").parquet(f"{target}/day={day}")
+    stored = spark.read.schema("siteId INT, pv BIGINT, uv BIGINT, day STRING").parquet(target)
     return stored.where(F.col("day").cast("string") == day).select(
         F.col("day").cast("string").alias("day"), "siteId", "pv", "uv"
     )
 
 
+def _added(stored: Column, increment: Column) -> Column:
+    return F.coalesce(stored, F.lit(0)) + increment
+
+
 def running_keyed_totals(spark: SparkSession, data_dir: str, live: bool = False, interval: str = "1 second",
-                         dedupe_horizon: str = "30 hours", work: str | None = None) -> DataFrame:
+                         work: str | None = None) -> DataFrame:
     """Continuously updated events and last ts per (site, event type).
 
-    A streaming aggregation in update mode touches each key's state once per
-    micro-batch (partial aggregation before the state store); updated keys go
-    to a keyed table that the final result is read from. With ``live`` the
+    Each micro-batch is reduced to one increment per key, which is added to the
+    key's value in a keyed table; the result is read from that table. With ``live`` the
     query keeps running on a processing-time trigger (``interval``, one
     second by default); otherwise it processes what is available and stops.
-    Re-delivered messages are dropped within ``dedupe_horizon`` of their log
-    time.
+    Re-delivered messages count once, and late partitions count in full.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "running_keyed_totals")
     stream = read_topic_stream(spark, data_dir, "access_lines")
-    events = logs.typed_click_events(stream, keep=["log_partition", "log_offset", "log_time"])
-    unique = events.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
-    totals = unique.groupBy("siteId", "eventType").agg(
-        F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts")
-    )
     table = UpsertTable(f"{work}/table", ["siteId", "eventType"])
-    writer = totals.writeStream.outputMode("update").foreachBatch(table.write_batch)
-    runner.run(writer, f"{work}/checkpoint", runner.live_or_replay(live, interval))
-    return table.read(spark).select("siteId", "eventType", "events", "last_ts")
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        totals = logs.typed_click_events(rows).groupBy("siteId", "eventType").agg(
+            F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts")
+        )
+        table.add_batch(totals, batch_id, {"events": _added, "last_ts": F.greatest})
+
+    seen = SeenMessages(f"{work}/seen")
+    runner.run(stream.writeStream.foreachBatch(seen.once(add)), f"{work}/checkpoint", runner.live_or_replay(live, interval))
+    return table.read(spark, "siteId INT, eventType STRING, events BIGINT, last_ts BIGINT").select("siteId", "eventType", "events", "last_ts")
 
 
 def keyed_upsert_sink(spark: SparkSession, data_dir: str, trigger: dict | None = None,
-                      dedupe_horizon: str = "30 hours", work: str | None = None) -> DataFrame:
+                      work: str | None = None) -> DataFrame:
     """Per-user running message count and last ts in a keyed store; a key's
     newest value replaces the old one and a replayed batch changes nothing."""
     ensure_utc(spark)
     work = work or run_dir(spark, "keyed_upsert_sink")
     stream = read_topic_stream(spark, data_dir, "access_lines")
-    events = logs.typed_click_events(stream, keep=["log_partition", "log_offset", "log_time"])
-    unique = events.withWatermark("log_time", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
-    per_user = unique.where(F.col("userId").isNotNull()).groupBy("userId").agg(
-        F.count(F.lit(1)).alias("event_count"), F.max("ts").alias("last_ts")
-    )
     table = UpsertTable(f"{work}/table", ["userId"])
-    runner.run(per_user.writeStream.outputMode("update").foreachBatch(table.write_batch), f"{work}/checkpoint", trigger)
-    return table.read(spark).select("userId", "event_count", "last_ts")
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        per_user = logs.typed_click_events(rows).where(F.col("userId").isNotNull()).groupBy("userId").agg(
+            F.count(F.lit(1)).alias("event_count"), F.max("ts").alias("last_ts")
+        )
+        table.add_batch(per_user, batch_id, {"event_count": _added, "last_ts": F.greatest})
+
+    runner.run(stream.writeStream.foreachBatch(SeenMessages(f"{work}/seen").once(add)), f"{work}/checkpoint", trigger)
+    return table.read(spark, "userId BIGINT, event_count BIGINT, last_ts BIGINT").select("userId", "event_count", "last_ts")
 
 
 def key_partitioned_ordering(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:

@@ -102,10 +102,12 @@ class UpsertTable:
             return None
         return self._newest(spark.read.parquet(*paths))
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
+        """The current rows; while nothing is stored, an empty table of
+        ``schema``, or None without one."""
         stored = self._stored(spark)
         if stored is None:
-            return None
+            return spark.createDataFrame([], schema) if schema else None
         return stored.where(~F.col("_deleted")).drop("_deleted", "_version")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -123,6 +125,21 @@ class UpsertTable:
         if len(commits) + 1 >= self.compact_every:
             self.compact(spark)
 
+    def add_batch(self, increments: DataFrame, batch_id: int, combine: dict[str, Callable[[Column, Column], Column]]) -> None:
+        """Upsert each key's stored values combined with a batch's increments.
+        ``combine`` gives, per column, the new value from the stored and the
+        added one (the stored one is null for a new key)."""
+        latest = self.latest_version(increments.sparkSession)
+        if latest is not None and latest >= batch_id:
+            return
+        stored = self.read(increments.sparkSession)
+        if stored is not None:
+            old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in [*self.keys, *combine]])
+            same = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in self.keys]
+            joined = increments.join(old, same, "left")
+            increments = joined.select(*self.keys, *[new(F.col(f"_old_{c}"), F.col(c)).alias(c) for c, new in combine.items()])
+        self.write_batch(increments, batch_id)
+
     def compact(self, spark: SparkSession) -> None:
         """Merge the base and the committed deltas since it into a new base;
         later commits start a new, empty listing."""
@@ -134,6 +151,57 @@ class UpsertTable:
         self._mark(spark, f"{self.path}/_bases", version)
 
 
+class SeenMessages:
+    """Positions of the messages that earlier batches delivered.
+
+    Copies of a message share its append time, so a batch is compared only with
+    the days it touches, however far its topic partition lags behind the others.
+    Positions are stored by day and batch; a replayed batch is compared with
+    the batches before it and overwrites its own files."""
+
+    SCHEMA = "log_partition INT, log_offset BIGINT, day DATE, batch_id BIGINT"
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of ``batch`` that no earlier batch had, each position once."""
+        spark = batch.sparkSession
+        day = F.to_date("log_time")
+        days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
+        unique = batch.dropDuplicates(["log_partition", "log_offset"])
+        try:
+            stored = spark.read.schema(self.SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return unique
+        known = F.col("day").isin([d for d in days if d is not None])
+        if None in days:
+            known = known | F.col("day").isNull()
+        earlier = stored.where(known & (F.col("batch_id") < batch_id)).select(
+            F.col("log_partition").alias("_partition"), F.col("log_offset").alias("_offset"))
+        same = F.col("log_partition").eqNullSafe(F.col("_partition")) & F.col("log_offset").eqNullSafe(F.col("_offset"))
+        return unique.join(earlier, same, "left_anti")
+
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the positions of ``rows``, after their effects are committed."""
+        positions = rows.select("log_partition", "log_offset", F.to_date("log_time").alias("day"), F.lit(batch_id).alias("batch_id"))
+        positions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.path)
+
+    def once(self, deliver: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function that gives ``deliver`` every message once.
+        ``deliver`` must make a repeated batch id a no-op."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = self.unseen(batch, batch_id).persist()
+            try:
+                deliver(rows, batch_id)
+                self.remember(rows, batch_id)
+            finally:
+                rows.unpersist()
+
+        return write
+
+
 class LedgerTable:
     """Exactly-once row delivery with a ledger of published batches."""
 
@@ -200,10 +268,9 @@ def print_every_row(batch: DataFrame) -> None:
     batch.foreachPartition(_print_rows)
 
 
-def console_output(num_rows: int | None = 20, truncate: bool = False) -> Callable[[DataFrame, int], None]:
-    """Print a batch: its first ``num_rows`` rows on the driver's console, as
-    Spark's console sink does, or every row on the executors when
-    ``num_rows`` is None."""
+def console_output(num_rows: int | None = None, truncate: bool = False) -> Callable[[DataFrame, int], None]:
+    """Print a batch: every row on the executors, or with ``num_rows`` that many
+    on the driver's console, as Spark's console sink does."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if num_rows is None:
