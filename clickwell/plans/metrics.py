@@ -244,7 +244,7 @@ def midnight_replay_repair(spark: SparkSession, data_dir: str, day: str = "2026-
     figures = daily_site_figures(events, day)
     # The day's own folder is overwritten, so a day left without events is emptied.
     figures.drop("day").write.mode("overwrite").parquet(f"{target}/day={day}")
-    stored = spark.read.schema("siteId INT, pv BIGINT, uv BIGINT, day STRING").parquet(target)
+    stored = spark.read.schema(figures.schema).parquet(target)
     return stored.where(F.col("day").cast("string") == day).select(
         F.col("day").cast("string").alias("day"), "siteId", "pv", "uv"
     )
@@ -277,7 +277,7 @@ def running_keyed_totals(spark: SparkSession, data_dir: str, live: bool = False,
 
     seen = SeenMessages(f"{work}/seen")
     runner.run(stream.writeStream.foreachBatch(seen.once(add)), f"{work}/checkpoint", runner.live_or_replay(live, interval))
-    return table.read(spark, "siteId INT, eventType STRING, events BIGINT, last_ts BIGINT").select("siteId", "eventType", "events", "last_ts")
+    return table.read(spark, "siteId BIGINT, eventType STRING, events BIGINT, last_ts BIGINT").select("siteId", "eventType", "events", "last_ts")
 
 
 def keyed_upsert_sink(spark: SparkSession, data_dir: str, trigger: dict | None = None,

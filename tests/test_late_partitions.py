@@ -76,7 +76,7 @@ def test_a_repaired_day_without_events_loses_its_old_figures(spark, tmp_path):
     for name, rows in (("full", [(0, 0, NOON, log_line())]), ("bare", [])):
         write_lines(spark, tmp_path / name, rows)
         result = midnight_replay_repair(spark, str(tmp_path / name), day="2026-03-06", figures_table=table)
-        assert result.count() == len(rows)
+        assert [(r.siteId, r.pv, r.uv) for r in result.collect()] == [(7, 1, 1)] * len(rows)
 
 
 def test_only_one_whole_json_object_is_accepted(spark):
