@@ -63,15 +63,28 @@ class Words:
     def __init__(self, texts: list[bytes]):
         joined = b" " + b" ".join(texts) + b" " * 9
         data = np.frombuffer(joined, dtype="uint8")
-        edges = np.flatnonzero(np.diff(_SPACES[data]))
-        starts, ends = edges[0::2] + 1, edges[1::2] + 1
+        spaces = _SPACES[data]
+        starts, ends = np.flatnonzero(spaces[:-1] > spaces[1:]), np.flatnonzero(spaces[:-1] < spaces[1:])
+        starts += 1
+        ends += 1
         text_starts = 1 + np.cumsum([0, *(len(t) + 1 for t in texts)])
         self.bounds = np.searchsorted(starts, text_starts)
-        self.keys, first, self.of_token = np.unique(self._hashes(joined, starts, ends), return_index=True, return_inverse=True)
+        self.keys, first, self.of_token = self._distinct(joined, starts, ends)
         self._data, self._starts, self._ends = data, starts[first], ends[first]
         #: Predicted bytes of each distinct word, its closing space included.
         self.sizes = self._ends - self._starts + 1
 
+    @classmethod
+    def _distinct(cls, joined: bytes, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes of the words, a token that has each, and each token's
+        hash by position. Words are hashed some at a time, to save memory."""
+        parts = [np.unique(cls._hashes(joined, starts[at:at + at_once], ends[at:at + at_once]), return_index=True, return_inverse=True)
+                 for at in range(0, max(1, len(starts)), at_once)]
+        keys, first, position = np.unique(np.concatenate([part[0] for part in parts]), return_index=True, return_inverse=True)
+        tokens = np.concatenate([part[1] + n * at_once for n, part in enumerate(parts)])[first]
+        bounds = np.cumsum([0, *(len(part[0]) for part in parts)])
+        return keys, tokens, np.concatenate([position[bound:][part[2]].astype("int32") for bound, part in zip(bounds, parts, strict=False)])
+
     @staticmethod
     def _hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         eight = np.ndarray((len(joined) - 7,), dtype="<u8", buffer=joined, strides=(1,))
@@ -96,7 +109,9 @@ class Words:
 
     def per_text(self, of_word: np.ndarray) -> np.ndarray:
         """Sums over each text's tokens of a value per distinct word."""
-        sums = np.concatenate([np.zeros((1, *of_word.shape[1:])), np.cumsum(of_word[self.of_token], axis=0, dtype="float64")])
+        if of_word.ndim > 1:
+            return np.stack([self.per_text(column) for column in of_word.T], axis=1)
+        sums = np.concatenate([[0.0], np.cumsum(of_word[self.of_token], dtype="float64")])
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
     def phrases(self, mean_words: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,13 +122,17 @@ class Words:
         begins = np.concatenate([[True], keys[:-1] % np.uint64(mean_words) == 0])[:len(keys)]
         begins[self.bounds[:-1][self.bounds[:-1] < len(keys)]] = True
         first = np.flatnonzero(begins)
-        place = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
-        turns = (place.astype("uint64") * np.uint64(2) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (keys ^ turns) * np.uint64(0xBF58476D1CE4E5B9)
-        hashes = np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), first) if len(first) else keys
+        # Odd numbers from 1 on within each run tell its words' places apart; all in one array.
+        mixed = np.arange(1, 2 * len(keys) + 1, 2, dtype="uint64")
+        mixed -= np.repeat(2 * first.astype("uint64"), np.diff(np.append(first, len(keys))))
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= keys
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(32)
+        hashes = np.add.reduceat(mixed, first) if len(first) else keys
         return hashes, first, np.searchsorted(first, self.bounds)
 
-    def spelled(self, at_once: int = 1 << 17) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    def spelled(self, at_once: int = 1 << 15) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """Groups of distinct words with all their predicted bytes: the words,
         each byte's preceding seven bytes and itself in one number, the number
         of context bytes since the word start, and where each word begins."""
@@ -140,7 +159,7 @@ class Words:
             # Count each byte with its longest context; shorter ones follow by dropping bytes.
             for k in range(order, -1, -1):
                 here = (place == k if k < order else place >= k) & (weight > 0)
-                found.append((k, tagged(eight[here] >> np.uint64(8 * (7 - k)), k + 1), weight[here]))
+                found.append((k, *summed(tagged(eight[here] >> np.uint64(8 * (7 - k)), k + 1), weight[here])))
         codes, counts, longer = [], [], (np.zeros(0, dtype="uint64"), np.zeros(0, dtype="int64"))
         for k in range(order, -1, -1):
             own = [(c, n) for level, c, n in found if level == k]
