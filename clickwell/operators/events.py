@@ -12,7 +12,7 @@ skipped (or routed to ``'invalid'``), never failing the job. Stored forms:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.functions.jsonvals import (
@@ -26,7 +26,6 @@ from clickwell.functions.jsonvals import (
 )
 from clickwell.functions.numbers import strict_double
 from clickwell.functions.once import compute_once
-from clickwell.sources.dimensions import broadcast_if_small
 
 DECLARED = ("key", "uid")
 POSITION = ["log_partition", "log_offset", "log_time"]
@@ -145,11 +144,11 @@ def winning_routes(rules: DataFrame) -> DataFrame:
 def route_events(topic: DataFrame, rules: DataFrame, body: str = "payload") -> DataFrame:
     """Every message lands in exactly one route: its key's winning rule,
     ``'unrouted'`` without one, ``'invalid'`` when the payload is not a JSON
-    object. Rules are a small table joined by key after a size check."""
+    object. Rules are a small table joined by key."""
     parsed = parse_events(topic, body, ["log_partition", "log_offset", body], only_objects=False)
     key_value = F.col("obj").getItem("key")
     with_key = parsed.withColumn("_key", F.when(is_json_string(key_value), key_value.cast("string")))
-    routes = broadcast_if_small(winning_routes(rules), 100_000)
+    routes = winning_routes(rules)
     joined = with_key.join(routes, with_key["_key"] == routes["event_key"], "left")
     route = (
         F.when(F.col("obj").isNull(), F.lit("invalid"))
@@ -159,6 +158,38 @@ def route_events(topic: DataFrame, rules: DataFrame, body: str = "payload") -> D
     return joined.select("log_partition", "log_offset", route.alias("route"), F.col(body))
 
 
+def routes_over_time(rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """``event_key``, ``since``, ``until``, ``route``, ``rule_id`` and ``change_id``:
+    the rule that wins for a key in each stretch of time, without overlaps.
+
+    A change replaces its whole rule from ``changed_at`` on. ``until`` is null for
+    the last stretch, and ``route`` is null where no enabled rule is left."""
+    content = ["event_key", "route", "priority", "enabled"]
+    first = rules.select(F.col("rule_id").cast("bigint").alias("rule_id"), F.lit("0001-01-01").cast("timestamp").alias("since"), *content,
+                         F.lit(None).cast("bigint").alias("change_id"))
+    later = changes.groupBy(F.col("rule_id").cast("bigint").alias("rule_id"), F.col("changed_at").alias("since")).agg(
+        F.max_by(F.struct(*content, "change_id"), "change_id").alias("rule")).select("rule_id", "since", "rule.*")
+    versions = first.unionByName(later).withColumn("until", F.lead("since").over(Window.partitionBy("rule_id").orderBy("since"))).where("enabled")
+    marks = versions.select("event_key", F.explode(F.array("since", "until")).alias("at")).where("at is not null").distinct()
+    holds = (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    reached = marks.join(versions.withColumnRenamed("event_key", "of_key"), (F.col("event_key") == F.col("of_key")) & holds, "left")
+    winner = F.max_by(F.struct("route", "rule_id", "change_id"), F.struct("priority", -F.col("rule_id")))
+    stretches = reached.groupBy("event_key", F.col("at")).agg(F.when(F.count("rule_id") > 0, winner).alias("winner"))
+    return stretches.select("event_key", F.col("at").alias("since"), F.lead("at").over(Window.partitionBy("event_key").orderBy("at")).alias("until"), "winner.*")
+
+
+def route_events_by_time(topic: DataFrame, rules: DataFrame, changes: DataFrame, body: str = "payload") -> DataFrame:
+    """Like ``route_events``, by the rules in force at each message's ``log_time``,
+    with the winning rule and the change that made it so."""
+    parsed = parse_events(topic, body, ["log_partition", "log_offset", "log_time", body], only_objects=False)
+    key_value = F.col("obj").getItem("key")
+    with_key = parsed.withColumn("_key", F.when(is_json_string(key_value), key_value.cast("string")))
+    then = (F.col("since") <= F.col("log_time")) & (F.col("until").isNull() | (F.col("log_time") < F.col("until")))
+    joined = with_key.join(routes_over_time(rules, changes), (F.col("_key") == F.col("event_key")) & then, "left")
+    route = F.when(F.col("obj").isNull(), F.lit("invalid")).otherwise(F.coalesce("route", F.lit("unrouted")))
+    return joined.select("log_partition", "log_offset", route.alias("route"), "rule_id", "change_id", body)
+
+
 def field_names(events: DataFrame) -> list[str]:
     """Distinct top-level field names, found by a distributed distinct. They
     are the wide table's schema, so the driver needs them all."""

@@ -1,11 +1,7 @@
 """Enrichment joins and interval attribution.
 
-Stored dimension tables are broadcast only after a row-count check
-(``broadcast_if_small``); otherwise they shuffle, and adaptive execution
-splits hot fact keys. Dimensions derived from other tables (histories,
-current states) are joined plainly: adaptive execution measures their shuffled
-size at run time and broadcasts them only when small, without an extra pass
-to count them. The attribution join turns the time band into an equi
+Dimensions are joined plainly: Spark broadcasts a side whose measured size is
+below its threshold, and otherwise shuffles both and splits hot fact keys. The attribution join turns the time band into an equi
 key (ten-minute buckets), so a tracking id with many clicks never pairs every
 click with every conversion before filtering.
 """
@@ -16,25 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.functions.numbers import strict_int
-from clickwell.sources.dimensions import broadcast_if_small
 
 
 def enrich_sites(events: DataFrame, sites: DataFrame, site_col: str = "siteId",
                  columns: tuple[str, ...] = ("site_name", "zone_name")) -> DataFrame:
     """Left-join the site dimension; a siteId outside INT, unknown or NULL
     matches nothing. ``site_id`` is unique, so no event gains rows."""
-    dim = broadcast_if_small(sites.select("site_id", *columns))
+    dim = sites.select("site_id", *columns)
     key = strict_int(F.col(site_col))
     joined = events.join(dim, key == dim["site_id"], "left")
     return joined.drop(dim["site_id"])
 
 
 def enrich_users(events: DataFrame, users: DataFrame, user_col: str = "userId",
-                 columns: tuple[str, ...] = ("nickname", "city", "level"), broadcast: bool = True) -> DataFrame:
+                 columns: tuple[str, ...] = ("nickname", "city", "level")) -> DataFrame:
     """Left-join the user dimension on user_id; unique keys, one row per event."""
     dim = users.select("user_id", *columns)
-    if broadcast:
-        dim = broadcast_if_small(dim)
     joined = events.join(dim, F.col(user_col) == dim["user_id"], "left")
     return joined.drop(dim["user_id"])
 

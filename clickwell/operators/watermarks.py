@@ -8,8 +8,8 @@ the table through one task:
 
 1. the arrival time is cut into blocks (default one second); the maximum of
    each block is a small table (one row per second of arrival time), and a
-   running maximum over it gives, for each block, the maximum of all earlier
-   blocks;
+   running maximum over it, by day and over the days, gives for each block the
+   maximum of all earlier blocks;
 2. inside a block, a window ordered by arrival gives the maximum of earlier
    rows of the same block.
 
@@ -33,8 +33,13 @@ def with_arrival_watermark(df: DataFrame, event: str, arrival: list[str], delay:
     """
     staged = df.withColumn("_blk", F.date_trunc(block, F.col(arrival[0])))
     blocks = staged.groupBy("_blk").agg(F.max(event).alias("_blk_max"))
-    prior_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("_blk", F.max("_blk_max").over(prior_blocks).alias("_before"))
+    blocks = blocks.withColumn("_day", F.to_date("_blk"))
+    prior_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = blocks.groupBy("_day").agg(F.max("_blk_max").alias("_day_max")).select(
+        F.col("_day").alias("_of_day"), F.max("_day_max").over(prior_days).alias("_days_before"))
+    prior_blocks = Window.partitionBy("_day").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_today", F.max("_blk_max").over(prior_blocks)).join(F.broadcast(days), F.col("_day").eqNullSafe(F.col("_of_day")))
+    blocks = blocks.select("_blk", F.greatest("_today", "_days_before").alias("_before"))
     if len(arrival) == 1:
         key = F.unix_micros(F.col(arrival[0]))
         inside = Window.partitionBy("_blk").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)

@@ -3,9 +3,7 @@
 Tumbling and sliding windows use Spark's ``window`` (start aligned to the
 epoch). Day-so-far totals are built from per-step partials and the first
 step at which each user appears, so every (day, key) group only ever holds
-its steps (at most one day's worth), never its raw rows. The per-step
-partials are materialized once in the shared checkpoint folder and read by
-both branches.
+its steps (at most one day's worth), never its raw rows.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
-from clickwell.session import materialize
 
 
 def with_event_time(df: DataFrame, ts_millis: str = "ts", name: str = "event_time") -> DataFrame:
@@ -41,30 +38,22 @@ def day_so_far(df: DataFrame, keys: list[str], user: str, ts_millis: str = "ts",
     day_ms = 86_400_000
     timed = df.where(F.col(ts_millis).isNotNull() & epoch_millis_to_timestamp(F.col(ts_millis)).isNotNull())
     day_start = (F.floor(F.col(ts_millis) / F.lit(day_ms)) * F.lit(day_ms)).cast("bigint")
-    # Per (day, key, step, user) counts, computed once and read by both branches.
-    staged = materialize(timed.groupBy(
-        day_start.alias("_day"), *keys,
-        (F.floor((F.col(ts_millis) - day_start) / F.lit(step_ms)) + 1).cast("int").alias("_k"), user,
-    ).agg(F.count(F.lit(1)).alias("_c")))
     group = ["_day", *keys]
-    views = staged.groupBy(*group, "_k").agg(F.sum("_c").alias("_pv"), F.lit(0).cast("bigint").alias("_nu"))
-    firsts = staged.where(F.col(user).isNotNull()).groupBy(*group, user).agg(F.min("_k").alias("_k"))
-    new_users = firsts.groupBy(*group, "_k").agg(F.lit(0).cast("bigint").alias("_pv"), F.count(F.lit(1)).alias("_nu"))
-    # Unions and aggregations rather than joins, so NULL keys stay one group.
-    steps = views.unionByName(new_users)
-    first_step = views.groupBy(*group).agg(F.min("_k").alias("_k0"))
-    grid = first_step.select(
-        *group, F.explode(F.sequence(F.col("_k0"), F.lit(steps_per_day))).alias("_k"),
-        F.lit(0).cast("bigint").alias("_pv"), F.lit(0).cast("bigint").alias("_nu"),
-    )
-    filled = grid.unionByName(steps).groupBy(*group, "_k").agg(F.sum("_pv").alias("_pv"), F.sum("_nu").alias("_nu"))
-    running = Window.partitionBy(*group).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
+    step = (F.floor((F.col(ts_millis) - day_start) / F.lit(step_ms)) + 1).cast("int")
+    per_user = timed.groupBy(day_start.alias("_day"), *keys, user, step.alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
+    is_new = (F.col("_k") == F.min("_k").over(Window.partitionBy(*group, user))) & F.col(user).isNotNull()
+    steps = per_user.withColumn("_new", is_new).groupBy(*group, "_k").agg(F.sum("_c").alias("_pv"), F.count_if("_new").alias("_nu"))
+    along = Window.partitionBy(*group).orderBy("_k")
+    running = along.rowsBetween(Window.unboundedPreceding, 0)
+    totals = steps.select(*group, "_k", F.sum("_pv").over(running).alias("pv"), F.sum("_nu").over(running).alias("uv"),
+                          (F.lead("_k").over(along) - 1).alias("_last"))
+    # Totals stay as they are until the next step with events, or the day's end.
+    filled = totals.withColumn("_k", F.explode(F.sequence("_k", F.coalesce("_last", F.lit(steps_per_day)))))
     return filled.select(
         F.from_unixtime(F.call_function("div", F.col("_day"), F.lit(1000)), "yyyy-MM-dd").alias("day"),
         *keys,
         F.timestamp_millis(F.col("_day") + F.col("_k") * F.lit(step_ms)).alias("step_end"),
-        F.sum("_pv").over(running).cast("bigint").alias("pv"),
-        F.sum("_nu").over(running).cast("bigint").alias("uv"),
+        "pv", "uv",
     )
 
 

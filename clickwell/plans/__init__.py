@@ -1,13 +1,14 @@
 """Complete jobs. ``JOBS`` maps each job name to its function of
 (session, data folder) returning a DataFrame."""
 
-from clickwell.plans import access_log, app_events, binlog, column_functions, delivery, enrichment, metrics, offers, school
+from clickwell.plans import access_log, app_events, binlog, column_functions, delivery, enrichment, journeys, metrics, offers, school, warehouse
 
-_MODULES = [access_log, app_events, binlog, column_functions, delivery, enrichment, metrics, offers, school]
+_MODULES = [access_log, app_events, binlog, column_functions, delivery, enrichment, journeys, metrics, offers, school, warehouse]
 
 _HELPERS = {"access_lines", "app_events", "changes", "click_events", "common_events", "merch_records", "message_ids",
             "parsed_events", "typed_merch", "unique_click_events", "wide_click_events", "attribution_pairs", "on_time",
-            "site_lookup", "young_students", "passing_exams", "daily_site_figures", "event_split_batch"}
+            "site_lookup", "young_students", "passing_exams", "daily_site_figures", "event_split_batch",
+            "merged_events", "visits", "offer_moves", "live_day_figures", "build_warehouse"}
 
 JOBS = {
     name: getattr(module, name)

@@ -14,7 +14,7 @@ from clickwell.functions.querystring import register_query_params_function
 from clickwell.plans import expected_sql as _sql
 from clickwell.operators import logs, watermarks
 from clickwell.operators.aggregates import hot_keys
-from clickwell.session import ensure_utc, run_dir
+from clickwell.session import ensure_utc, materialize, run_dir
 from clickwell.sources.topics import read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import console_output, json_messages
@@ -48,9 +48,13 @@ def log_noise_filter(spark: SparkSession, data_dir: str, host: str = logs.DEFAUL
     return logs.keep_tracking_lines(access_lines(spark, data_dir), host)
 
 
-def log_parse_rejects(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST) -> DataFrame:
-    """Every dropped line with the first cleaning rule it fails."""
-    return logs.rejected_lines(access_lines(spark, data_dir), host)
+def log_parse_rejects(spark: SparkSession, data_dir: str, host: str = logs.DEFAULT_HOST, quarantine: str | None = None) -> DataFrame:
+    """Write every dropped line, with the first cleaning rule it fails, to the
+    quarantine table; returns the table's rows."""
+    quarantine = quarantine or f"{run_dir(spark, 'log_parse_rejects')}/quarantine"
+    rejected = logs.rejected_lines(access_lines(spark, data_dir), host)
+    rejected.write.mode("overwrite").parquet(quarantine)
+    return spark.read.schema(rejected.schema).parquet(quarantine)
 
 
 def query_param_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,11 +137,18 @@ def sql_param_map_function(spark: SparkSession, data_dir: str, function_name: st
     )
 
 
-def late_row_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 180_000) -> DataFrame:
-    """Rows that arrive behind a three-minute event-time watermark."""
+def late_row_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 180_000, work: str | None = None) -> DataFrame:
+    """Rows that arrive behind a three-minute event-time watermark.
+
+    The run's folder gets their number (``late_report``) and all other rows
+    (``on_time``), which event-time jobs read so that late rows stay out."""
+    work = work or run_dir(spark, "late_row_watermark")
     timed = watermarks.access_log_event_millis(access_lines(spark, data_dir))
-    late = watermarks.late_rows(timed, "event_ms", ["log_time", "log_partition", "log_offset"], delay_ms,
-                                name="watermark_ms")
+    marked = materialize(watermarks.with_arrival_watermark(timed, "event_ms", ["log_time", *POSITION], delay_ms, name="watermark_ms"))
+    is_late = F.coalesce(F.col("event_ms") < F.col("watermark_ms"), F.lit(False))
+    late = marked.where(is_late)
+    late.agg(F.count("*").alias("late_rows")).write.mode("overwrite").json(f"{work}/late_report")
+    marked.where(~is_late).drop("watermark_ms").write.mode("overwrite").parquet(f"{work}/on_time")
     return late.select("log_partition", "log_offset", "log_time", "event_ms", "watermark_ms")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from clickwell.plans import expected_sql as _sql
 from clickwell.plans.access_log import click_events
-from clickwell.plans.app_events import event_others_merge
+from clickwell.plans.app_events import merged_events
 from clickwell.session import ensure_utc, run_dir
 from clickwell.sources.topics import bounded_scan, read_table, read_topic_stream
 from clickwell.streaming import runner
@@ -64,7 +64,7 @@ def per_query_start_position(spark: SparkSession, data_dir: str, start: str | Ma
     checkpoint (its consumer group); other queries on the table are not
     affected."""
     work = work or run_dir(spark, query_name)
-    stream = read_topic_stream(spark, data_dir, "access_lines", start=start)
+    stream = read_topic_stream(spark, data_dir, "access_lines", start=start, first_ends=f"{work}/first_ends")
     out = f"{work}/rows"
     runner.run(stream.writeStream.format("parquet").option("path", out), f"{work}/checkpoint", trigger)
     return spark.read.schema(stream.schema).parquet(out).select("log_partition", "log_offset", "log_time", "line")
@@ -110,7 +110,7 @@ def olap_bulk_export(spark: SparkSession, data_dir: str, batch_rows: int = 100_0
     target = output or f"{run_dir(spark, 'olap_bulk_export')}"
     events = click_events(spark, data_dir)
     write_csv(events, f"{target}/click_events_csv", batch_rows)
-    event_others_merge(spark, data_dir).write.mode("overwrite").option("maxRecordsPerFile", batch_rows).text(
+    merged_events(spark, data_dir).write.mode("overwrite").option("maxRecordsPerFile", batch_rows).text(
         f"{target}/app_events_json")
     return read_csv(spark, f"{target}/click_events_csv", events.schema)
 

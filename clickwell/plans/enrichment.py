@@ -1,7 +1,7 @@
 """Enrichment jobs: click events widened from dimension tables.
 
-Small dimensions are broadcast after a size check; the user dimension is
-treated as large and joined by shuffle after reading only the needed keys.
+Spark broadcasts dimensions that it measures to be small; of a large one, only
+the rows with needed keys are joined.
 Dimensions kept fresh from change logs are joined as of each event's time.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickwell.plans import expected_sql as _sql
 from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
-from clickwell.session import ensure_utc, run_dir
+from clickwell.session import ensure_utc, materialize, run_dir
 from clickwell.sources.dimensions import RefreshingDimension
 from clickwell.sources.topics import read_table, read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
@@ -40,7 +40,7 @@ def site_lookup_enrichment(spark: SparkSession, data_dir: str, start: str = "ear
     """
     ensure_utc(spark)
     work = work or run_dir(spark, group_id or "site_lookup_enrichment")
-    stream = read_topic_stream(spark, data_dir, "access_lines", start=start)
+    stream = read_topic_stream(spark, data_dir, "access_lines", start=start, first_ends=f"{work}/first_ends")
 
     def lookup(batch: DataFrame, batch_id: int) -> None:
         events = logs.typed_click_events(spread(batch))
@@ -61,7 +61,7 @@ def multi_dimension_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     events = click_events(spark, data_dir)
     with_sites = joins.enrich_sites(events, read_table(spark, data_dir, "site_zones"))
     users = read_table(spark, data_dir, "app_users")
-    with_users = joins.enrich_needed_keys(with_sites, users, "userId", "user_id", ("nickname", "city", "level"))
+    with_users = joins.enrich_users(with_sites, users)
     return with_users.select(
         "ts", "userId", "siteId", F.col("site_name").alias("siteName"), F.col("zone_name").alias("zoneName"),
         "nickname", "city", "level",
@@ -70,7 +70,8 @@ def multi_dimension_widen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_dimension_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click events with user attributes, reading only the users that occur."""
-    events = click_events(spark, data_dir)
+    # Written once, as the log is used twice: for its user ids and for the join.
+    events = materialize(click_events(spark, data_dir).select("ts", "userId"))
     users = read_table(spark, data_dir, "app_users")
     widened = joins.enrich_needed_keys(events, users, "userId", "user_id", ("nickname", "register_time", "city"))
     return widened.select("ts", "userId", "nickname", "register_time", "city")
@@ -101,8 +102,7 @@ def refreshed_dimension_join(spark: SparkSession, data_dir: str, refresh_seconds
     """Stream click events and name their site from a cached copy of the site
     dimension that is reloaded once it is older than ``refresh_seconds``.
 
-    The cached copy is persisted between micro-batches and joined after its
-    size check (broadcast when small); a stale copy is replaced and released.
+    The cached copy is persisted between micro-batches and joined to each; a stale copy is replaced and released.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "refreshed_dimension_join")

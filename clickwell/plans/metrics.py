@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.plans import expected_sql as _sql
-from clickwell.operators import aggregates, logs, windows
+from clickwell.operators import aggregates, logs, watermarks, windows
 from clickwell.operators.aggregates import Measure
 from clickwell.plans.access_log import POSITION, click_events, unique_click_events, wide_click_events
-from clickwell.session import ensure_utc, run_dir
-from clickwell.sources.dimensions import broadcast_if_small
+from clickwell.session import ensure_utc, materialize, run_dir
 from clickwell.sources.topics import midnight_utc, read_table, read_topic, read_topic_stream, replay_from
 from clickwell.streaming import runner
 from clickwell.streaming.sinks import SeenMessages, UpsertTable
@@ -98,12 +97,20 @@ def second_preaggregation_stream(spark: SparkSession, data_dir: str, disorder: s
     return spark.read.schema(rows.schema).parquet(out)
 
 
-def tumbling_window_counts(spark: SparkSession, data_dir: str, size: str = "10 minutes") -> DataFrame:
+def tumbling_window_counts(spark: SparkSession, data_dir: str, size: str = "10 minutes", disorder_ms: int = 180_000,
+                           work: str | None = None) -> DataFrame:
     """Events and distinct users per event type in fixed event-time windows,
     untyped ('') events filtered out first. Late rows count: this is the
-    result once every window has closed."""
-    events = unique_click_events(spark, data_dir).where(F.col("eventType") != "")
-    tagged = windows.windowed(events, size)
+    result once every window has closed. How many rows arrived after their
+    window closed, ``disorder_ms`` behind the newest event, is written to
+    ``late_report`` in the run's folder."""
+    work = work or run_dir(spark, "tumbling_window_counts")
+    arrival = ["log_time", *POSITION]
+    events = logs.dedupe_messages(click_events(spark, data_dir, keep=arrival)).where((F.col("eventType") != "") & F.col("ts").isNotNull())
+    tagged = materialize(windows.windowed(events.select(*arrival, "ts", "eventType", "userId"), size))
+    marked = watermarks.with_arrival_watermark(tagged, "ts", arrival, disorder_ms)
+    closed = F.count_if(F.unix_millis("window_end") <= F.col("watermark"))
+    marked.agg(closed.alias("rows_after_close")).write.mode("overwrite").json(f"{work}/late_report")
     counted = aggregates.count_and_distinct(tagged, ["window_start", "window_end", "eventType"], "userId",
                                             "events", "users")
     return counted.select("window_start", "window_end", "eventType", "events", "users")
@@ -180,16 +187,20 @@ def cumulative_day_totals(spark: SparkSession, data_dir: str, step_minutes: int
     return windows.day_so_far(events, ["siteId"], "userId", "ts", step_minutes)
 
 
-def changed_only_window_emit(spark: SparkSession, data_dir: str, step_minutes: int = 10) -> DataFrame:
-    """Day-so-far rows only where pv or uv changed since the previous step."""
+def changed_only_window_emit(spark: SparkSession, data_dir: str, step_minutes: int = 10, serving: str | None = None) -> DataFrame:
+    """Write to the serving table only the day-so-far rows whose pv or uv
+    changed since the previous step; returns the table's rows."""
+    serving = serving or f"{run_dir(spark, 'changed_only_window_emit')}/serving"
     totals = cumulative_day_totals(spark, data_dir, step_minutes)
-    return windows.changed_only(totals, ["day", "siteId"], "step_end", ["pv", "uv"])
+    changed = windows.changed_only(totals, ["day", "siteId"], "step_end", ["pv", "uv"])
+    changed.write.mode("overwrite").parquet(serving)
+    return spark.read.schema(changed.schema).parquet(serving)
 
 
 def zone_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views and distinct users per sales zone."""
     events = unique_click_events(spark, data_dir)
-    sites = broadcast_if_small(read_table(spark, data_dir, "site_zones").select("site_id", "zone_name"))
+    sites = read_table(spark, data_dir, "site_zones").select("site_id", "zone_name")
     zoned = events.join(sites, events["siteId"].try_cast("int") == sites["site_id"], "left")
     zoned = zoned.withColumn("day", F.substring("tss", 1, 10))
     counted = aggregates.count_and_distinct(zoned, ["day", "zone_name"], "userId", "pv", "uv")

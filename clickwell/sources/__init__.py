@@ -1,6 +1,6 @@
 """Sources: topic tables (batch and stream), start positions, dimension tables."""
 
-from clickwell.sources.dimensions import broadcast_if_small, read_jdbc_dimension
+from clickwell.sources.dimensions import read_jdbc_dimension
 from clickwell.sources.topics import (
     apply_start_position,
     bounded_scan,
@@ -14,7 +14,6 @@ from clickwell.sources.topics import (
 __all__ = [
     "apply_start_position",
     "bounded_scan",
-    "broadcast_if_small",
     "read_jdbc_dimension",
     "read_stream",
     "read_table",

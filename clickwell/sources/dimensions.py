@@ -1,9 +1,4 @@
-"""Dimension tables and the broadcast decision for joining them.
-
-A dimension is broadcast only after its row count is checked against a bound;
-past the bound the join stays a shuffle join, where adaptive execution can
-still split hot keys of the fact side.
-"""
+"""Dimension tables: reading them from a database, and keeping a copy fresh."""
 
 from __future__ import annotations
 
@@ -11,21 +6,6 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``.
-
-    The count stops at ``max_rows + 1``, so checking a large dimension is cheap.
-    """
-    if dim.isStreaming:
-        return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def read_jdbc_dimension(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                         num_partitions: int = 8, properties: dict | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ import json
 import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +79,16 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def read_topic_stream(spark: SparkSession, data_dir: str, name: str, start: str | Mapping[int, int] = "earliest",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic table from a start position chosen by the query."""
+                      max_files_per_trigger: int | None = None, first_ends: str | None = None) -> DataFrame:
+    """Streaming read of a topic table from a start position chosen by the query.
+
+    ``first_ends`` is a folder that keeps the topic's ends at the query's first
+    start, so that after a restart ``'latest'`` still means those."""
     stream = read_stream(spark, table_path(data_dir, name), max_files_per_trigger)
     latest = None
     if start == "latest":
-        latest = current_end_offsets(spark.read.parquet(table_path(data_dir, name)))
+        topic = spark.read.parquet(table_path(data_dir, name))
+        latest = kept_end_offsets(topic, first_ends) if first_ends else current_end_offsets(topic)
     return apply_start_position(stream, start, latest)
 
 
@@ -93,6 +98,19 @@ def current_end_offsets(topic: DataFrame) -> dict[int, int]:
     return {int(r["log_partition"]): int(r["end"]) for r in rows if r["log_partition"] is not None}
 
 
+def kept_end_offsets(topic: DataFrame, folder: str) -> dict[int, int]:
+    """The ends that ``folder`` holds; at first, the current ones, which it then keeps."""
+    spark, schema = topic.sparkSession, "ends MAP<INT, BIGINT>"
+    try:
+        kept = spark.read.schema(schema).parquet(folder).first()
+    except AnalysisException:
+        kept = None
+    if kept is None:
+        kept = (current_end_offsets(topic),)
+        spark.createDataFrame([kept], schema).write.mode("overwrite").parquet(folder)
+    return kept[0]
+
+
 def start_position_filter(start: str | Mapping[int, int], latest: Mapping[int, int] | None = None) -> Column | None:
     """Row filter equal to a Kafka-style start position over a topic table.
 

@@ -1,14 +1,12 @@
-"""Source helpers: start positions, broker options, work folders, and the
-broadcast and spread decisions."""
+"""Source helpers: start positions, broker options, work folders, the
+refreshed dimension and spreading."""
 
-import contextlib
-import io
 import json
 
 from pyspark.sql import functions as F
 
 from clickwell.session import run_dir, shared_dir
-from clickwell.sources.dimensions import RefreshingDimension, broadcast_if_small
+from clickwell.sources.dimensions import RefreshingDimension
 from clickwell.sources.topics import apply_start_position, kafka_options, spread
 
 
@@ -46,19 +44,6 @@ def test_work_folders_live_under_the_checkpoint_dir(spark):
     assert first.startswith(base) and first != second
 
 
-def plans(df) -> str:
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        df.explain(True)
-    return buffer.getvalue().lower()
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in plans(broadcast_if_small(small, 100))
-    assert "broadcast" not in plans(broadcast_if_small(small, 5))
-
-
 def test_spread_only_when_most_cores_idle(spark):
     one = spark.range(1000).coalesce(1)
     many = spark.range(1000).repartition(64)

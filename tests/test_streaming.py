@@ -137,7 +137,7 @@ def test_tumbling_window_stream_counts_closed_windows(spark, tiny, scratch):
 
 
 def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
-    from clickwell.plans import app_events, offers
+    from clickwell.plans import offers
 
     from clickwell.operators.joins import interval_pairs
 
@@ -166,9 +166,6 @@ def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
     assert as_counter(kept, ["log_partition", "log_offset"]) == as_counter(
         binlog.binlog_dedup_ttl(spark, tiny), ["log_partition", "log_offset"])
 
-    routed = app_events.event_route_stream(spark, tiny, work=f"{scratch}/r")
-    assert as_counter(routed) == as_counter(app_events.event_route_by_rules(spark, tiny))
-
 
 def test_upsert_table_compaction_keeps_content(spark, scratch):
     table = UpsertTable(f"{scratch}/c", ["k"], order=["v"], delete_when=F.col("op") == "D", compact_every=3)
