@@ -5,8 +5,11 @@ byte by byte. A byte that is new in its context costs an escape, and the next
 shorter context then predicts it without the bytes that the longer one has
 seen, which are ruled out. Above the bytes, a whole phrase of some 16 words that
 other training texts have is a single symbol; a new phrase is an escape to its
-bytes. The logarithms of the probabilities add up to the text's score. For
-comparison there is the score of a word-frequency model.
+words. So is a word that other training texts have; a new word is an escape to
+its bytes. Where training texts name their language, a byte-context tree of each
+language tells how much likelier a word is in it, and a text's probability is
+the mean over the languages. The logarithms of the probabilities add up to the
+text's score. For comparison there is the score of a word-frequency model.
 
 Words and phrases are too many for one machine. Texts are therefore dealt into
 blocks; each block lists its distinct words and phrases, the corpus counts are
@@ -19,7 +22,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwell.llm.word_grams import Words, context, find, shorter, summed, tagged
+from clickwell.llm.language_id import language_trees
+from clickwell.llm.word_grams import BackoffTable, Words, context, find, shorter, summed, tagged
 from clickwell.session import run_dir
 
 WORD, PHRASE, GRAM = 0, 1, 2
@@ -99,16 +103,47 @@ class ContextTrie:
         return float(self.of_bytes(np.array([SPACE << np.uint64(56) | SPACE << np.uint64(48)]), np.array([1]))[0])
 
 
+def only_here(words: Words, learn: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Tokens of training texts whose word no other training text has.
+
+    ``learn`` marks the training texts and ``n`` counts each distinct word in
+    all training texts, also those that ``words`` lacks."""
+    size = np.diff(words.bounds)
+    taught = np.flatnonzero(np.repeat(learn, size))
+    tokens, text = words.of_token[taught], np.repeat(np.arange(len(size), dtype="int32"), size)[taught]
+    first, last = np.full((2, len(n)), -1, dtype="int32")
+    last[tokens], first[tokens[::-1]] = text, text[::-1]
+    alone = (first == last) & (np.bincount(tokens, minlength=len(n)) == n)
+    return taught[alone[tokens]]
+
+
+def language_shares(documents: DataFrame, languages: list[str]) -> np.ndarray:
+    """Each language's share of the bytes of its labelled texts."""
+    size = dict(documents.groupBy("lang").agg(F.sum(F.octet_length("text") + 1)).collect())
+    sizes = np.array([size[lang] for lang in languages], dtype="float64")
+    return sizes / sizes.sum()
+
+
+def likelier_in(words: Words, trees: BackoffTable, shares: np.ndarray, foreign: float = 0.01) -> np.ndarray:
+    """Log of how much likelier each distinct word is in a language than overall,
+    one column per language; the share ``foreign`` of a text is as anywhere."""
+    spelled = trees.of_words(words)
+    weight = shares * np.exp(spelled - spelled.max(axis=1, keepdims=True))
+    return np.log((1 - foreign) * weight / weight.sum(axis=1, keepdims=True) / shares + foreign)
+
+
 def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_nodes: int = 1_000_000) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score`` of every row of ``documents``, which has
-    ``doc_id``, ``text`` and ``held_out``; all rows not held out teach.
+    ``doc_id``, ``text``, ``lang`` and ``held_out``; all rows not held out teach,
+    and only their ``lang`` is read. Where it is null the language is unknown.
 
     Tokens are the words, lower-cased in A-Z and cut at ASCII white space, and
     one end. ``base_score`` sums log10((c + 0.1) / (N + 0.1 (V + 1))) over the
     tokens: c is a token's count, N counts all and V the distinct tokens of the
-    training texts. ``score`` is the log10 probability by phrases and the
-    context trie. A training text's own phrases do not count as known to it.
+    training texts. ``score`` is the log10 probability by phrases, words and the
+    context trie. Phrases and words that no other training text has do not count
+    as known to a training text.
 
     Counts cover the whole corpus. Executors get the ``most_nodes`` most
     frequent contexts with their bytes, so its size is bounded; a rarer one is
@@ -118,6 +153,9 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "lm-scoring")
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     n_bytes, n_train = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
+    labelled = documents.where("not held_out and text is not null and lang is not null").select("lang", "text")
+    languages, trees = language_trees(labelled)
+    shares = language_shares(labelled, languages) if languages else np.ones(1)
     n_blocks = n_bytes // (block_mb << 20) + 1
     blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
                               F.col("doc_id").cast("long").alias("doc_id"), "held_out", text.cast("binary").alias("text"))
@@ -152,10 +190,13 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
     counts.where(f"kind != {GRAM}").select("block", "kind", "key", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")).write.parquet(
         f"{folder}/dictionary")
     dictionary = spark.read.schema("block int, kind int, key long, n long, first boolean").parquet(f"{folder}/dictionary")
-    totals = {kind: (n, distinct) for kind, n, distinct in dictionary.where("first").groupBy("kind").agg(F.sum("n"), F.count_if(F.col("n") > 0)).collect()}
-    (n_words, n_distinct), (n_phrases, new_phrases) = totals.get(WORD, (0, 0)), totals.get(PHRASE, (0, 0))
+    totals = {kind: counted for kind, *counted in dictionary.where("first").groupBy("kind").agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).collect()}
+    (n_words, n_distinct, n_single), (n_phrases, new_phrases, _) = totals.get(WORD, (0, 0, 0)), totals.get(PHRASE, (0, 0, 0))
     train_tokens, all_mass = n_words + n_train, n_words + n_train + 0.1 * (n_distinct + (n_train > 0) + 1)
-    end_base, end_score = np.log10((n_train + 0.1) / all_mass), trie.of_end() / np.log(10)
+    # A new word is as likely as words seen once were among the tokens.
+    new_word, any_word = np.log(n_single + 1), np.log(train_tokens + n_single + 1)
+    end_base = np.log10((n_train + 0.1) / all_mass)
+    end_score = ((np.log(n_train) if n_train else new_word + trie.of_end()) - any_word) / np.log(10)
 
     def score(table, known):
         import pyarrow as pa
@@ -176,12 +217,20 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
         base = words.per_text(np.log10((n + 0.1) / all_mass)) + end_base
         phrases, first, bounds = words.phrases()
         elsewhere = corpus_count(PHRASE, phrases) - np.repeat(learn, np.diff(bounds))
-        bytewise = np.add.reduceat(trie.of_words(words)[words.of_token], first) if len(first) else np.zeros(0)
-        if n_phrases:
-            new = np.log(new_phrases) + bytewise
-            bytewise = np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1)), new) - np.log(n_phrases + new_phrases)
-        sums = np.concatenate([[0], np.cumsum(bytewise)])[bounds]
-        result = np.diff(sums) / np.log(10) + end_score
+        spelled = new_word + trie.of_words(words)
+        wordwise = np.where(n > 0, np.log(np.maximum(n, 1)), spelled)[words.of_token]
+        own = only_here(words, learn, n)
+        wordwise[own] = spelled[words.of_token[own]]
+        wordwise -= any_word
+        likelier = likelier_in(words, trees, shares) if languages else np.zeros((len(n), 1))
+        by_language = []
+        for share, of_word in zip(shares, likelier.T, strict=True):
+            by_phrase = np.add.reduceat(wordwise + of_word[words.of_token], first) if len(first) else np.zeros(0)
+            if n_phrases:
+                new = np.log(new_phrases) + by_phrase
+                by_phrase = np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1)), new) - np.log(n_phrases + new_phrases)
+            by_language.append(np.log(share) + np.diff(np.concatenate([[0], np.cumsum(by_phrase)])[bounds]))
+        result = np.logaddexp.reduce(by_language) / np.log(10) + end_score
         tokens = np.diff(words.bounds) + 1
         n_known = words.per_text((n > 0).astype("int64")).round().astype("int64") + (n_train > 0)
         return pa.table({"doc_id": table.column("doc_id"), "held_out": table.column("held_out"), "n_tokens": tokens, "n_known": n_known,
@@ -198,4 +247,4 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document; nine tenths of them teach."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", held_out.alias("held_out")))
+    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", held_out.alias("held_out")))

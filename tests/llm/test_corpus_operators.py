@@ -230,7 +230,8 @@ def test_base_score_and_counts(spark):
 
     texts = [*texts_of(20), "", "New words"]
     rows = [(i, t, i % 5 == 0) for i, t in enumerate(texts)]
-    result = {r.doc_id: r for r in lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    documents = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").withColumn("lang", F.expr("if(doc_id % 3 = 0, null, 'xa')"))
+    result = {r.doc_id: r for r in lm_scoring.score_texts(documents).collect()}
     tokens = {i: [*t.lower().split(), None] for i, t, _ in rows}
     seen = Counter(w for i, _, aside in rows if not aside for w in tokens[i])
     total, distinct = sum(seen.values()), len(seen)
@@ -240,6 +241,23 @@ def test_base_score_and_counts(spark):
         assert r.score < 0
 
 
+def test_new_texts_are_likelier_than_by_word_frequency(spark):
+    # Made-up texts in two languages; a tenth is held out.
+    rng = random.Random(3)
+    lexicon = {lang: sentence(rng, lang, 300).split() for lang in SYLLABLES}
+    rows = [(i, " ".join(rng.choices(lexicon[lang], k=80)), lang, i % 10 == 0) for i, lang in enumerate([*SYLLABLES] * 105)]
+    scored = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, held_out boolean"))
+    assert scored.where("held_out and score <= base_score").count() == 0
+
+
+def test_words_of_one_training_text_only():
+    words = Words([b"a b a", b"b c", b"c d"])
+    learn = np.array([True, True, False])
+    n = np.bincount(words.of_token[:5], minlength=len(words.keys))
+    assert lm_scoring.only_here(words, learn, n).tolist() == [0, 2, 4]
+    assert lm_scoring.only_here(words, learn, n + 1).tolist() == []
+
+
 def test_rules_decide_and_templates_judge_the_rest(spark):
     urls = [(f"https://WWW.a{i % 7}.com/{lang}/{i}?q", i) for i in range(70) for lang in ("fr", "de")] + [(f"http://b.net/{lang}/{i}#x", 1000 + i) for i in range(9) for lang in ("fr", "de")]
     odd = [(None, 1), ("no scheme", 2), ("x://", 3), ("x://Host", 4)]
