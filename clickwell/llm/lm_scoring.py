@@ -147,14 +147,15 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
 
     Counts cover the whole corpus. Executors get the ``most_nodes`` most
     frequent contexts with their bytes, so its size is bounded; a rarer one is
-    predicted by the next shorter. Null text counts as empty, and null or
+    predicted by the next shorter. The trees that tell languages apart are fitted
+    on about 400 texts of each. Null text counts as empty, and null or
     repeated ids are ordinary rows. With nothing to learn from, bytes are
     equally likely. An empty table gives no rows."""
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "lm-scoring")
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     n_bytes, n_train = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     labelled = documents.where("not held_out and text is not null and lang is not null").select("lang", "text")
-    languages, trees = language_trees(labelled)
+    languages, trees = language_trees(labelled, order=3, texts_per_language=400)
     shares = language_shares(labelled, languages) if languages else np.ones(1)
     n_blocks = n_bytes // (block_mb << 20) + 1
     blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
