@@ -3,19 +3,20 @@
 A record at event time ``t`` (ms) arms a timer for its key at
 ``t - t % period + period``: the end of the period containing ``t``, so a
 record exactly on a boundary waits for the next one. Timers of one key at one
-instant merge. That is exactly a tumbling event-time window per key whose end
-is the firing time: in a stream, a windowed count with a watermark emits one
-row per (key, window) when the watermark passes the window end, which is when
-an event-time timer fires. The batch form is a plain ``groupBy``.
+instant merge.
+
+In a stream, timers stay armed across micro-batches as counts in the shared work
+folder. They fire when the input so far has been read, so records that arrive
+long after their time still count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.functions.timefmt import epoch_millis_to_timestamp
-
 
 def fire_time(t_millis, period_millis: int = 10_000):
     return t_millis - (t_millis % F.lit(period_millis)) + F.lit(period_millis)
@@ -29,19 +30,15 @@ def fired_timers(df: DataFrame, key: str, t_millis: str, period_millis: int = 10
     return fired
 
 
-def fired_timers_stream(stream: DataFrame, key: str, t_millis: str, period_millis: int = 10_000,
-                        delay: str = "0 seconds", processing_time: bool = False) -> DataFrame:
-    """Streaming form: per-key timer state kept across micro-batches as window
-    state; rows are emitted (append mode) when the timer fires.
-
-    With ``processing_time=True`` records arm timers on their arrival clock
-    instead; those firings depend on when batches run.
-    """
-    if processing_time:
-        timed = stream.withColumn("_t", F.current_timestamp())
-    else:
-        timed = stream.withColumn("_t", epoch_millis_to_timestamp(F.col(t_millis)))
-    seconds = period_millis // 1000
-    grouped = timed.withWatermark("_t", delay).groupBy(key, F.window("_t", f"{seconds} seconds"))
-    counted = grouped.agg(F.count(F.lit(1)).alias("row_count"))
-    return counted.select(key, F.unix_millis(F.col("window.end")).alias("fire_time"), "row_count")
+def keep_armed(path: str, key: str, t_millis: str, period_millis: int = 10_000) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps, per micro-batch, how many records
+    armed each timer. A batch that runs again replaces its own counts."""
+    def arm(batch: DataFrame, batch_id: int) -> None:
+        fired_timers(batch, key, t_millis, period_millis).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return arm
+
+
+def fire_armed(armed: DataFrame, key: str) -> DataFrame:
+    """One row per timer with the records of all micro-batches that armed it."""
+    return armed.groupBy(key, "fire_time").agg(F.sum("row_count").alias("row_count"))

@@ -3,7 +3,7 @@ first-report deduplication and per-key timers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.plans import expected_sql as _sql
@@ -114,23 +114,25 @@ def dedup_keep_first_stream(spark: SparkSession, data_dir: str, horizon: str = "
     return spark.read.parquet(out)
 
 
-def keyed_ten_second_timer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per advertiser, timers at the next 10-second boundary of each click;
-    one row per fired timer with the clicks that armed it."""
-    clicks = read_table(spark, data_dir, "offer_clicks").withColumn("_t", F.col("ts") * F.lit(1000))
-    return timers.fired_timers(clicks, "advertiser_id", "_t")
+def keyed_timers(spark: SparkSession, data_dir: str, t_millis: Column, trigger: dict | None, work: str) -> DataFrame:
+    """Per advertiser, timers at the next ten-second boundary after ``t_millis`` of
+    each click; one row per timer with the clicks that armed it. Pending timers
+    outlive a restart with the same ``work`` folder."""
+    clicks = read_stream(spark, table_path(data_dir, "offer_clicks")).withColumn("_t", t_millis)
+    runner.run(clicks.writeStream.foreachBatch(timers.keep_armed(f"{work}/armed", "advertiser_id", "_t")), f"{work}/checkpoint", trigger)
+    armed = spark.read.schema("advertiser_id BIGINT, fire_time BIGINT, row_count BIGINT").parquet(f"{work}/armed")
+    return timers.fire_armed(armed, "advertiser_id")
 
 
-def keyed_timer_stream(spark: SparkSession, data_dir: str, processing_time: bool = False,
-                       trigger: dict | None = None, work: str | None = None) -> DataFrame:
-    """Streaming timers: per-key timer state across micro-batches, fired as
-    the event-time watermark passes (or on the processing clock)."""
-    work = work or run_dir(spark, "keyed_ten_second_timer")
-    stream = read_stream(spark, table_path(data_dir, "offer_clicks")).withColumn("_t", F.col("ts") * F.lit(1000))
-    fired = timers.fired_timers_stream(stream, "advertiser_id", "_t", processing_time=processing_time)
-    out = f"{work}/fired"
-    runner.run(fired.writeStream.outputMode("append").format("parquet").option("path", out), f"{work}/checkpoint", trigger)
-    return spark.read.parquet(out)
+def keyed_ten_second_timer(spark: SparkSession, data_dir: str, trigger: dict | None = None, work: str | None = None) -> DataFrame:
+    """Timers armed by the time of the click."""
+    return keyed_timers(spark, data_dir, F.col("ts") * 1000, trigger, work or run_dir(spark, "keyed_ten_second_timer"))
+
+
+def keyed_timer_processing_time(spark: SparkSession, data_dir: str, trigger: dict | None = None, work: str | None = None) -> DataFrame:
+    """Timers armed by the time at which the click arrived, as its row tells, so
+    that a repeated run arms the same ones."""
+    return keyed_timers(spark, data_dir, F.unix_millis("recv_time"), trigger, work or run_dir(spark, "keyed_timer_processing_time"))
 
 
 # Expected results of the jobs above, stated as DuckDB SQL.
@@ -158,4 +160,7 @@ FIRST_REPORT_SQL = """SELECT conversion_id, tid, ts, timezone('UTC', recv_time)
 QUALIFY row_number() OVER (PARTITION BY conversion_id ORDER BY recv_time, tid, ts) = 1"""
 
 FIRED_TIMERS_SQL = """SELECT advertiser_id, ts * 1000 - ((ts * 1000) % 10000) + 10000 AS fire_time, count(*) AS row_count
-FROM offer_clicks GROUP BY ALL"""
+FROM offer_clicks WHERE ts IS NOT NULL GROUP BY ALL"""
+
+ARRIVAL_TIMERS_SQL = """SELECT advertiser_id, epoch_ms(recv_time) - (epoch_ms(recv_time) % 10000) + 10000 AS fire_time, count(*) AS row_count
+FROM offer_clicks WHERE recv_time IS NOT NULL GROUP BY ALL"""

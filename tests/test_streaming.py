@@ -6,8 +6,9 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickwell.plans import binlog, delivery, metrics
+from clickwell.plans import binlog, delivery, metrics, offers
 from clickwell.session import shared_dir
 from clickwell.streaming.sinks import LedgerTable, UpsertTable
 
@@ -153,10 +154,6 @@ def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
     assert set(batch_pairs) <= set(pairs)
     assert {p[1:] for p in pairs} <= every_pair
 
-    fired = {(r[0], r[1]): r[2] for r in offers.keyed_timer_stream(spark, tiny, work=f"{scratch}/t").collect()}
-    batch_fired = {(r[0], r[1]): r[2] for r in offers.keyed_ten_second_timer(spark, tiny).collect()}
-    assert fired and all(batch_fired[k] >= v for k, v in fired.items())
-
     firsts = offers.dedup_keep_first_stream(spark, tiny, work=f"{scratch}/f")
     assert firsts.count() == firsts.select("conversion_id").distinct().count()
     assert {r[0] for r in firsts.select("conversion_id").collect()} == {
@@ -167,6 +164,20 @@ def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
         binlog.binlog_dedup_ttl(spark, tiny), ["log_partition", "log_offset"])
 
 
+def test_timers_stay_armed_across_a_restart(spark, scratch):
+    # The second file holds clicks of an armed timer, of a new one, and of a day before.
+    schema, table = "advertiser_id BIGINT, ts BIGINT, recv_time TIMESTAMP", f"{scratch}/data/offer_clicks.parquet"
+    files = [[(1, 100_000), (1, 100_009), (2, 100_010)], [(1, 100_001), (1, 100_010), (2, 10_000), (2, None)]]
+    for rows in files:
+        clicks = spark.createDataFrame([(key, ts) for key, ts in rows], "advertiser_id BIGINT, ts BIGINT")
+        clicks.selectExpr("*", "timestamp_seconds(ts) AS recv_time").coalesce(1).to(StructType.fromDDL(schema)).write.mode("append").parquet(table)
+        for _ in range(2):  # A restart without new input changes nothing.
+            fired = offers.keyed_ten_second_timer(spark, f"{scratch}/data", work=f"{scratch}/t")
+            arrived = offers.keyed_timer_processing_time(spark, f"{scratch}/data", work=f"{scratch}/p")
+    expected = {(1, 100_010_000, 3): 1, (1, 100_020_000, 1): 1, (2, 100_020_000, 1): 1, (2, 10_010_000, 1): 1}
+    assert as_counter(fired) == as_counter(arrived) == expected
+
+
 def test_upsert_table_compaction_keeps_content(spark, scratch):
     table = UpsertTable(f"{scratch}/c", ["k"], order=["v"], delete_when=F.col("op") == "D", compact_every=3)
     schema = "k INT, v INT, op STRING"
