@@ -159,9 +159,6 @@ def test_streaming_forms_agree_with_batch_forms(spark, tiny, scratch):
     assert {r[0] for r in firsts.select("conversion_id").collect()} == {
         r[0] for r in offers.dedup_keep_first(spark, tiny).select("conversion_id").collect()}
 
-    kept = binlog.binlog_dedup_stream(spark, tiny, work=f"{scratch}/d")
-    assert as_counter(kept, ["log_partition", "log_offset"]) == as_counter(
-        binlog.binlog_dedup_ttl(spark, tiny), ["log_partition", "log_offset"])
 
 
 def test_timers_stay_armed_across_a_restart(spark, scratch):
@@ -178,6 +175,21 @@ def test_timers_stay_armed_across_a_restart(spark, scratch):
     assert as_counter(fired) == as_counter(arrived) == expected
 
 
+def test_sent_again_after_thirty_hours_is_kept_also_across_restarts(spark, scratch):
+    # Hours at which made-up messages with the ids 7 and 8 arrive; those of one list come in one file.
+    files = [[(7, 0), (7, 20), (8, 1)], [(7, 29), (7, 40), (8, 31)], [(7, 69), (7, 71), (8, 32)]]
+    offset = 0
+    for messages in files:
+        rows = [(0, offset + i, hour * 3600, f'{{"id": {key}}}') for i, (key, hour) in enumerate(messages)]
+        offset += len(rows)
+        spark.createDataFrame(rows, "log_partition INT, log_offset BIGINT, s BIGINT, message STRING").selectExpr(
+            "log_partition", "log_offset", "timestamp_seconds(s) AS log_time", "message").coalesce(1).write.mode("append").parquet(f"{scratch}/data/binlog_messages.parquet")
+        for _ in range(2):
+            kept = binlog.binlog_dedup_ttl(spark, f"{scratch}/data", work=f"{scratch}/d")
+    hours = kept.selectExpr("int(get_json_object(message, '$.id')) AS id", "unix_seconds(log_time) div 3600 AS hour")
+    assert as_counter(hours) == {(7, 0): 1, (7, 40): 1, (7, 71): 1, (8, 1): 1, (8, 32): 1}
+
+
 def test_upsert_table_compaction_keeps_content(spark, scratch):
     table = UpsertTable(f"{scratch}/c", ["k"], order=["v"], delete_when=F.col("op") == "D", compact_every=3)
     schema = "k INT, v INT, op STRING"
