@@ -74,13 +74,9 @@ def _tree_table(grams: np.ndarray, seen: np.ndarray, order: int) -> BackoffTable
     return BackoffTable(order, grams, values.astype("float32"), np.concatenate(all_contexts), np.concatenate(escapes).astype("float32"), unseen.astype("float32"))
 
 
-def identify_languages(documents: DataFrame, languages: list[str], trees: BackoffTable | None) -> DataFrame:
-    """``documents`` (without their column ``text``) with ``lang_pred`` and ``score``.
-
-    ``score`` is the predicted language's probability if all are equally likely
-    beforehand. Texts that are null or hold no letter are ``und`` with score 0,
-    and so is everything if no language was learned. Only the text is read. An
-    empty table gives no rows."""
+def _coded(documents: DataFrame, languages: list[str], trees: BackoffTable | None) -> DataFrame:
+    """``row`` (all columns but ``text``), ``lang_pred``, ``score`` and ``cost``:
+    the code length per byte, in nats, under the predicted language."""
     names = [c for c in documents.columns if c != "text"]
     kept = F.struct(*[F.col(c) for c in names]) if names else F.struct(F.lit(0))
     rows = documents.select(kept.alias("row"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).cast("binary").alias("text"))
@@ -92,29 +88,49 @@ def identify_languages(documents: DataFrame, languages: list[str], trees: Backof
             texts, predictions = batch.column("text"), []
             for group in groups_by_size(((text or b"",) for text in texts.to_pylist()), text_at=0, most_bytes=16 << 20):
                 if trees is None:
-                    predictions += [(UNDETERMINED, 0.0)] * len(group)
+                    predictions += [(UNDETERMINED, 0.0, None)] * len(group)
                     continue
                 words = Words([text for text, in group])
                 lengths = words.per_text(trees.of_words(words))
                 best = lengths.argmax(axis=1)
                 score = 1 / np.exp(lengths - lengths.max(axis=1, keepdims=True)).sum(axis=1)
-                predictions += [(languages[b], s) if text else (UNDETERMINED, 0.0) for (text,), b, s in zip(group, best.tolist(), score.tolist(), strict=True)]
-            lang, score = zip(*predictions, strict=True) if predictions else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["row", "lang_pred", "score"])
+                cost = -lengths.max(axis=1) / np.maximum(words.per_text(words.sizes), 1)
+                predictions += [(languages[b], s, c) if text else (UNDETERMINED, 0.0, None)
+                                for (text,), b, s, c in zip(group, best.tolist(), score.tolist(), cost.tolist(), strict=True)]
+            lang, score, cost = zip(*predictions, strict=True) if predictions else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(cost, pa.float64())],
+                                             ["row", "lang_pred", "score", "cost"])
+
+    return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, cost double")
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
+
+def identify_languages(documents: DataFrame, languages: list[str], trees: BackoffTable | None) -> DataFrame:
+    """``documents`` (without their column ``text``) with ``lang_pred`` and ``score``.
+
+    ``score`` is the predicted language's probability if all are equally likely
+    beforehand. Texts that are null or hold no letter are ``und`` with score 0,
+    and so is everything if no language was learned. Only the text is read. An
+    empty table gives no rows."""
+    return _coded(documents, languages, trees).select("row.*", "lang_pred", "score")
 
 
-def in_known_language(documents: DataFrame, least_score: float = 0.5) -> DataFrame:
+def in_known_language(documents: DataFrame, least_score: float = 0.5, quantile: float = 0.99, slack: float = 1.5) -> DataFrame:
     """The documents whose language can be told, with all their columns.
 
     The languages are learned from the table's own ``lang`` column. Documents
     without letters go, and those that no language explains better than the
-    others together."""
+    others together. As some learned language always explains a text best, a
+    text in none of them is told by its code length per byte: it goes if that
+    exceeds the ``quantile`` of the best language's own labelled texts, times
+    ``slack``, as those texts also taught the trees."""
     languages, trees = language_trees(documents)
+    own = _coded(documents.where("lang is not null").select("lang", "text"), languages, trees).where("lang_pred = row.lang")
+    limits = own.groupBy("lang_pred").agg((F.percentile_approx("cost", quantile, 10_000) * slack).alias("most")).collect()
+    like_its_language = F.lit(False)
+    for lang, most in limits:
+        like_its_language |= (F.col("lang_pred") == lang) & (F.col("cost") <= most)
     rows = documents.select(F.struct(*documents.columns).alias("document"), "text")
-    return identify_languages(rows, languages, trees).where(F.col("score") >= least_score).select("document.*")
+    return _coded(rows, languages, trees).where((F.col("score") >= least_score) & like_its_language).select("row.document.*")
 
 
 def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:

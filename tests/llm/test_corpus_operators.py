@@ -208,6 +208,17 @@ def test_language_of_texts_kept_aside(spark):
     assert len(result) == 42 and all(r.expected == r.lang_pred and 0 <= r.score <= 1 for r in result)
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    rng = random.Random(8)
+    rows = [(i, t, lang) for lang in SYLLABLES for i, t in enumerate(texts_of(60, lang=lang))]
+    # Made up: random letters, and sentences in languages that were not learned.
+    foreign = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(50)) for _ in range(20)]
+    foreign += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan.", "Все люди рождаются свободными и равными."]
+    documents = spark.createDataFrame(rows + [(1000 + i, t, None) for i, t in enumerate(foreign)], "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in language_id.in_known_language(documents).collect()]
+    assert len(kept) == len(rows) and max(kept) < 1000
+
+
 def test_unlike_text_is_judged_bad(spark):
     good, junk = texts_of(80), [" ".join(f"{w}!!" for w in t.upper().split()) for t in texts_of(10, seed=4)]
     documents = spark.createDataFrame([(i, "xa", t) for i, t in enumerate(good + junk)], "doc_id long, lang string, text string")
