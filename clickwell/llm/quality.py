@@ -3,9 +3,11 @@
 The model is an interpolated Kneser-Ney model with modified discounts over the
 bytes of words. Its counts come from documents that labels call good. They
 stay in hash shards: continuation counts, context totals and lower-order
-probabilities meet the n-gram counts in joins on the n-gram. Each document's
-perplexity per byte is then held against a quantile of the trusted documents
-in its own language.
+probabilities meet the n-gram counts in joins on the n-gram. Across words, the
+model predicts whether a pair of words repeats one shortly before, which trusted
+text seldom does, so that text made of repeated words is unlikely however common
+they are. Each document's perplexity per byte is then held against a quantile of
+the trusted documents in its own language.
 """
 
 from __future__ import annotations
@@ -77,9 +79,24 @@ def kneser_ney(texts: DataFrame, order: int = 4) -> BackoffTable | None:
     return BackoffTable(order, *table(grams), *table(contexts[1:]), unseen)
 
 
-def perplexities(documents: DataFrame, model: BackoffTable) -> DataFrame:
+def repeated_share(texts: DataFrame) -> float:
+    """Smoothed share of the words in the column ``text`` that repeat a pair."""
+    def count(batches):
+        import pyarrow as pa
+
+        for group in groups_by_size(text_rows(batches, "text"), text_at=0, most_bytes=16 << 20):
+            repeated = Words([text for text, in group]).repeated()
+            yield pa.RecordBatch.from_arrays([pa.array([int(repeated.sum())]), pa.array([len(repeated)])], ["repeated", "words"])
+
+    counted = texts.where("text is not null").select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "repeated long, words long")
+    repeated, words = counted.agg(F.coalesce(F.sum("repeated"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    return (repeated + 1) / (words + 2)
+
+
+def perplexities(documents: DataFrame, model: BackoffTable, repeated: float) -> DataFrame:
     """``documents`` without ``text`` but with ``perplexity`` per byte of its
-    words; null for texts without words."""
+    words; null for texts without words. ``repeated`` is the probability that a
+    word repeats a pair."""
     names = [c for c in documents.columns if c != "text"]
     rows = documents.select(F.struct(*names).alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
@@ -92,6 +109,7 @@ def perplexities(documents: DataFrame, model: BackoffTable) -> DataFrame:
                 words = Words([text for text, in group])
                 size = words.per_text(words.sizes)
                 logs = words.per_text(model.of_words(words)[:, 0])
+                logs += words.per_text_of_tokens(np.where(words.repeated(), np.log(repeated), np.log(1 - repeated)))
                 found.append(np.where(size > 0, np.exp(-logs / np.maximum(size, 1)), np.nan))
             values = pa.array(np.concatenate(found) if found else [], pa.float64(), from_pandas=True)
             yield pa.RecordBatch.from_arrays([batch.column("row"), values], ["row", "perplexity"])
@@ -113,18 +131,20 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.9
     trusted = materialize(labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct())
     share = min(1.0, training_texts / max(1, trusted.count()))
     drawn = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    model = kneser_ney(documents.join(F.broadcast(drawn), "doc_id", "left_semi").select("text"))
+    taught = materialize(documents.join(F.broadcast(drawn), "doc_id", "left_semi").select("text"))
+    model = kneser_ney(taught)
     if model is None:
         has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
         nothing = F.lit(None).cast("double")
         return documents.withColumns({"perplexity": nothing, "threshold": nothing, "keep": has_words}).drop("text")
-    known = perplexities(documents.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi"), model)
+    repeated = repeated_share(taught)
+    known = perplexities(documents.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi"), model, repeated)
     # One row per language, and one without a language for all others.
     limits = known.where("perplexity is not null").groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
     limits = {row.lang: row.threshold for row in limits.collect()}
     elsewhere = F.lit(max(limits.values(), default=float("inf")))
     by_language = [F.when(F.col("lang") == lang, F.lit(limit)) for lang, limit in limits.items() if lang is not None]
-    judged = perplexities(documents, model).withColumn("threshold", F.coalesce(*by_language, elsewhere))
+    judged = perplexities(documents, model, repeated).withColumn("threshold", F.coalesce(*by_language, elsewhere))
     return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 

@@ -111,9 +111,26 @@ class Words:
         """Sums over each text's tokens of a value per distinct word."""
         if of_word.ndim > 1:
             return np.stack([self.per_text(column) for column in of_word.T], axis=1)
-        sums = np.concatenate([[0.0], np.cumsum(of_word[self.of_token], dtype="float64")])
+        return self.per_text_of_tokens(of_word[self.of_token])
+
+    def per_text_of_tokens(self, of_token: np.ndarray) -> np.ndarray:
+        """Sums over each text's tokens of a value per token."""
+        sums = np.concatenate([[0.0], np.cumsum(of_token, dtype="float64")])
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
+    def repeated(self, within: int = 64) -> np.ndarray:
+        """Which tokens repeat, with the word before them, a pair of words that
+        their text has among the ``within`` words before."""
+        size = np.diff(self.bounds)
+        text = np.repeat(np.arange(len(size)), size)
+        follows = np.flatnonzero(text[1:] == text[:-1]) + 1
+        pairs = self.of_token[follows - 1].astype("int64") * len(self.keys) + self.of_token[follows]
+        by_pair = np.argsort(pairs, kind="stable")
+        pairs, at = pairs[by_pair], follows[by_pair]
+        result = np.zeros(len(self.of_token), dtype=bool)
+        result[at[1:]] = (pairs[1:] == pairs[:-1]) & (at[1:] - at[:-1] <= within) & (text[at[1:]] == text[at[:-1]])
+        return result
+
     def phrases(self, mean_words: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of consecutive runs of words, the first token of each run, and
         the runs' bounds per text, like ``bounds``. A run ends after a word whose

@@ -226,6 +226,22 @@ def test_unlike_text_is_judged_bad(spark):
     assert {r.doc_id for r in quality.judge_quality(documents, labels).where("not keep").collect()} == set(range(80, 90))
 
 
+def test_text_of_repeated_words_is_judged_bad(spark):
+    # Made-up junk: words of the trusted texts, each many times in a row, and one phrase over and over.
+    rng, good = random.Random(6), texts_of(80)
+    words = " ".join(good).split()
+    junk = [" ".join(w for w in rng.sample(words, 5) for _ in range(30)) for _ in range(10)] + [" ".join(words[:7] * 20)]
+    documents = spark.createDataFrame([(i, "xa", t) for i, t in enumerate(good + junk)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id for r in quality.judge_quality(documents, labels).where("not keep").collect()} == set(range(80, 91))
+
+
+def test_repeated_pairs_of_words_stay_within_a_text():
+    words = Words([b"a b a b a", b"a b", b"", b"c c c", b"a b x x y a b"])
+    assert np.flatnonzero(words.repeated()).tolist() == [3, 4, 9, 16]
+    assert np.flatnonzero(words.repeated(within=2)).tolist() == [3, 4, 9]
+
+
 def test_byte_probabilities_sum_to_one():
     words = Words([t.encode() for t in texts_of(30)])
     grams, counts = words.gram_counts(np.bincount(words.of_token), 3)
