@@ -45,10 +45,10 @@ def language_trees(labelled: DataFrame, order: int = 4, texts_per_language: int
     grams = np.unique(counts["gram"].to_numpy().view("uint64"))
     seen = np.zeros((len(grams), len(languages)))
     seen[np.searchsorted(grams, counts["gram"].to_numpy().view("uint64")), np.searchsorted(languages, counts["lang"].to_numpy().astype(str))] = counts["n"]
-    return languages, _tree_table(grams, seen, order)
+    return languages, tree_table(grams, seen, order)
 
 
-def _tree_table(grams: np.ndarray, seen: np.ndarray, order: int) -> BackoffTable:
+def tree_table(grams: np.ndarray, seen: np.ndarray, order: int) -> BackoffTable:
     """Log probabilities under frozen counts ``seen`` (one column a language):
     a context with n symbols, d of them distinct, escapes with d / (n + d)."""
     n_bytes = (grams >> np.uint64(56)).astype(int)

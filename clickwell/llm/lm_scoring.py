@@ -11,9 +11,10 @@ language tells how much likelier a word is in it, and a text's probability is
 the mean over the languages. The logarithms of the probabilities add up to the
 text's score. For comparison there is the score of a word-frequency model.
 
-Words and phrases are too many for one machine. Texts are therefore dealt into
-blocks; each block lists its distinct words and phrases, the corpus counts are
-joined to these lists, and every block is scored with its own dictionary.
+Words, phrases and byte contexts are too many for one machine. Texts are
+therefore dealt into blocks; each block lists its distinct words, phrases and
+contexts, the corpus counts are joined to these lists, and every block is scored
+with its own dictionary and its own part of the trie and the trees.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from clickwell.llm.language_id import language_trees
 from clickwell.llm.word_grams import BackoffTable, Words, context, find, shorter, summed, tagged
 from clickwell.session import run_dir
 
-WORD, PHRASE, GRAM = 0, 1, 2
+WORD, PHRASE, GRAM, CONTEXT = 0, 1, 2, 3
+#: In place of a language's number: texts that name none, and the ends of texts.
+NO_LANGUAGE = -1
 SPACE = np.uint64(32)
 #: A text's end is an empty word: white space right after a word start.
 END = np.array([tagged(SPACE, 1), tagged(SPACE | SPACE << np.uint64(8), 2)], dtype="uint64")
@@ -99,9 +102,6 @@ class ContextTrie:
             result[some] = np.add.reduceat(self.of_bytes(eight, place), starts)
         return result
 
-    def of_end(self) -> float:
-        return float(self.of_bytes(np.array([SPACE << np.uint64(56) | SPACE << np.uint64(48)]), np.array([1]))[0])
-
 
 def only_here(words: Words, learn: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Tokens of training texts whose word no other training text has.
@@ -117,11 +117,26 @@ def only_here(words: Words, learn: np.ndarray, n: np.ndarray) -> np.ndarray:
     return taught[alone[tokens]]
 
 
-def language_shares(documents: DataFrame, languages: list[str]) -> np.ndarray:
-    """Each language's share of the bytes of its labelled texts."""
-    size = dict(documents.groupBy("lang").agg(F.sum(F.octet_length("text") + 1)).collect())
-    sizes = np.array([size[lang] for lang in languages], dtype="float64")
-    return sizes / sizes.sum()
+def language_shares(documents: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages and each one's share of the bytes of its labelled texts."""
+    sizes = sorted(documents.groupBy("lang").agg(F.sum(F.octet_length("text") + 1)).collect())
+    shares = np.array([size for _, size in sizes], dtype="float64")
+    return [lang for lang, _ in sizes], shares / shares.sum() if sizes else np.ones(1)
+
+
+def contexts_of(grams: np.ndarray, order: int) -> np.ndarray:
+    """The distinct contexts of grams with up to ``order`` context bytes."""
+    n_bytes = grams >> np.uint64(56)
+    return np.concatenate([np.unique(context(grams[n_bytes == k + 1], k + 1)) for k in range(order + 1)])
+
+
+def with_contexts(contexts: DataFrame, grams: DataFrame) -> DataFrame:
+    """For each block, all ``grams`` (``key``, ``lang``, ``n``) that continue one
+    of its ``contexts`` (``block``, ``key``): what the trie and the trees need to
+    give the block's words the same probabilities as with all grams."""
+    before = F.shiftrightunsigned("key", 56) - 1
+    continued = F.expr("key & (shiftleft(1L, cast(8 * (shiftrightunsigned(key, 56) - 1) as int)) - 1)") + before * F.lit(1 << 56)
+    return contexts.select("block", F.col("key").alias("context")).join(grams.withColumn("context", continued), "context").select("block", "lang", "key", "n")
 
 
 def likelier_in(words: Words, trees: BackoffTable, shares: np.ndarray, foreign: float = 0.01) -> np.ndarray:
@@ -132,7 +147,14 @@ def likelier_in(words: Words, trees: BackoffTable, shares: np.ndarray, foreign:
     return np.log((1 - foreign) * weight / weight.sum(axis=1, keepdims=True) / shares + foreign)
 
 
-def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_nodes: int = 1_000_000) -> DataFrame:
+def by_bytes(words: Words, grams: np.ndarray, counts: np.ndarray, trees: BackoffTable | None, shares: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each distinct word in the trie, and how much likelier
+    it is in each language."""
+    spelled = ContextTrie(*summed(grams, counts), order).of_words(words)
+    return spelled, likelier_in(words, trees, shares) if trees else np.zeros((len(spelled), len(shares)))
+
+
+def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score`` of every row of ``documents``, which has
     ``doc_id``, ``text``, ``lang`` and ``held_out``; all rows not held out teach,
@@ -145,21 +167,19 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
     context trie. Phrases and words that no other training text has do not count
     as known to a training text.
 
-    Counts cover the whole corpus. Executors get the ``most_nodes`` most
-    frequent contexts with their bytes, so its size is bounded; a rarer one is
-    predicted by the next shorter. The trees that tell languages apart are fitted
-    on about 400 texts of each. Null text counts as empty, and null or
-    repeated ids are ordinary rows. With nothing to learn from, bytes are
-    equally likely. An empty table gives no rows."""
+    All counts cover all training texts; the trees that tell languages apart are
+    fitted on about 400 texts of each. Null text counts as empty, and null or repeated ids are ordinary
+    rows. With nothing to learn from, bytes are equally likely. An empty table gives no rows."""
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "lm-scoring")
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     n_bytes, n_train = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     labelled = documents.where("not held_out and text is not null and lang is not null").select("lang", "text")
-    languages, trees = language_trees(labelled, order=3, texts_per_language=400)
-    shares = language_shares(labelled, languages) if languages else np.ones(1)
+    languages, shares = language_shares(labelled)
+    trees = language_trees(labelled, order=3, texts_per_language=400)[1] if languages else None
+    number = F.lit(NO_LANGUAGE)
     n_blocks = n_bytes // (block_mb << 20) + 1
     blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
-                              F.col("doc_id").cast("long").alias("doc_id"), "held_out", text.cast("binary").alias("text"))
+                              F.col("doc_id").cast("long").alias("doc_id"), "held_out", number.cast("int").alias("lang"), text.cast("binary").alias("text"))
 
     def count(table):
         import pyarrow as pa
@@ -168,27 +188,33 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
         learn = ~np.asarray(table.column("held_out")).astype(bool)
         tokens = words.of_token[np.repeat(learn, np.diff(words.bounds))]
         seen = np.bincount(tokens, minlength=len(words.keys))
-        grams, counts = words.gram_counts(seen, order)
+        lang = np.asarray(table.column("lang"))
+        grams, counts, spoken = [END], [np.full(2, learn.sum())], [np.full(2, NO_LANGUAGE)]
+        for number in np.unique(lang[learn]):
+            tokens = words.of_token[np.repeat(learn & (lang == number), np.diff(words.bounds))]
+            for part, found in zip((grams, counts), words.gram_counts(np.bincount(tokens, minlength=len(words.keys)), order), strict=True):
+                part.append(found)
+            spoken.append(np.full(len(grams[-1]), number))
+        new, _ = words.gram_counts((seen == 0).astype("int64"), order)
+        grams, counts = np.concatenate(grams), np.concatenate(counts)
+        contexts = contexts_of(np.concatenate([grams, new]), order)
         phrases, _, bounds = words.phrases()
         phrases, counted = summed(phrases, np.repeat(learn, np.diff(bounds)).astype("int64"))
-        kinds = np.repeat(np.array([WORD, PHRASE, GRAM], dtype="int32"), [len(seen), len(phrases), len(grams) + 2])
-        keys = np.concatenate([words.keys, phrases, grams, END])
-        block = np.full(len(keys), table.column("block")[0].as_py(), dtype="int32")
-        return pa.table({"block": block, "kind": kinds, "key": keys.view("int64"), "n": np.concatenate([seen, counted, counts, np.full(2, learn.sum())])})
-
-    blocks.groupBy("block").applyInArrow(count, "block int, kind int, key long, n long").write.parquet(f"{folder}/counts")
-    counts = spark.read.schema("block int, kind int, key long, n long").parquet(f"{folder}/counts")
-
-    counts.where(f"kind = {GRAM} and n > 0").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/grams")
-    grams = spark.read.schema("key long, n long").parquet(f"{folder}/grams")
-    surplus = 1 - most_nodes / max(1, grams.count())
-    if surplus > 0:
-        grams = grams.where(F.col("n") > grams.approxQuantile("n", [surplus], 1e-4)[0])
-    nodes = grams.toPandas()
-    trie = ContextTrie(nodes["key"].to_numpy().astype("int64").view("uint64"), nodes["n"].to_numpy(), order)
+        sizes = [len(seen), len(phrases), len(grams), len(contexts)]
+        keys = np.concatenate([words.keys, phrases, grams, contexts])
+        langs = np.full(len(keys), NO_LANGUAGE, dtype="int32")
+        langs[sizes[0] + sizes[1]:][:sizes[2]] = np.concatenate(spoken)
+        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py(), dtype="int32"), "kind": np.repeat(np.array([WORD, PHRASE, GRAM, CONTEXT], dtype="int32"), sizes),
+                         "lang": langs, "key": keys.view("int64"), "n": np.concatenate([seen, counted, counts, np.zeros(len(contexts), dtype="int64")])})
+
+    listed = "block int, kind int, lang int, key long, n long"
+    blocks.groupBy("block").applyInArrow(count, listed).write.parquet(f"{folder}/counts")
+    counts = spark.read.schema(listed).parquet(f"{folder}/counts")
+    grams = counts.where(f"kind = {GRAM} and n > 0").groupBy("key", "lang").agg(F.sum("n").alias("n"))
+    grams = with_contexts(counts.where(f"kind = {CONTEXT}"), grams).withColumn("kind", F.lit(GRAM))
 
     same = Window.partitionBy("kind", "key")
-    counts.where(f"kind != {GRAM}").select("block", "kind", "key", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")).write.parquet(
+    counts.where(f"kind in ({WORD}, {PHRASE})").select("block", "kind", "key", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")).write.parquet(
         f"{folder}/dictionary")
     dictionary = spark.read.schema("block int, kind int, key long, n long, first boolean").parquet(f"{folder}/dictionary")
     totals = {kind: counted for kind, *counted in dictionary.where("first").groupBy("kind").agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).collect()}
@@ -197,7 +223,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
     # A new word is as likely as words seen once were among the tokens.
     new_word, any_word = np.log(n_single + 1), np.log(train_tokens + n_single + 1)
     end_base = np.log10((n_train + 0.1) / all_mass)
-    end_score = ((np.log(n_train) if n_train else new_word + trie.of_end()) - any_word) / np.log(10)
+    end_score = ((np.log(n_train) if n_train else new_word - np.log(256)) - any_word) / np.log(10)
 
     def score(table, known):
         import pyarrow as pa
@@ -206,7 +232,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
             return pa.table({f.name: pa.array([], f.type) for f in schema})
         words = Words(table.column("text").to_pylist())
         learn = ~np.asarray(table.column("held_out")).astype(bool)
-        kinds, keys, counts = (np.asarray(known.column(c)) for c in ("kind", "key", "n"))
+        kinds, langs, keys, counts = (np.asarray(known.column(c)) for c in ("kind", "lang", "key", "n"))
 
         def corpus_count(kind, wanted):
             own = kinds == kind
@@ -214,16 +240,18 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
             by_key = np.argsort(listed)
             return n[by_key][np.searchsorted(listed, wanted, sorter=by_key)] if len(wanted) else np.zeros(0)
 
+        listed = kinds != GRAM
+        spelled, likelier = by_bytes(words, keys[~listed].view("uint64"), counts[~listed], trees, shares, order)
+        kinds, keys, counts = kinds[listed], keys[listed], counts[listed]
         n = corpus_count(WORD, words.keys)
         base = words.per_text(np.log10((n + 0.1) / all_mass)) + end_base
         phrases, first, bounds = words.phrases()
         elsewhere = corpus_count(PHRASE, phrases) - np.repeat(learn, np.diff(bounds))
-        spelled = new_word + trie.of_words(words)
+        spelled += new_word
         wordwise = np.where(n > 0, np.log(np.maximum(n, 1)), spelled)[words.of_token]
         own = only_here(words, learn, n)
         wordwise[own] = spelled[words.of_token[own]]
         wordwise -= any_word
-        likelier = likelier_in(words, trees, shares) if languages else np.zeros((len(n), 1))
         by_language = []
         for share, of_word in zip(shares, likelier.T, strict=True):
             by_phrase = np.add.reduceat(wordwise + of_word[words.of_token], first) if len(first) else np.zeros(0)
@@ -241,7 +269,8 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16, most_n
 
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    return blocks.groupBy("block").cogroup(dictionary.select("block", "kind", "key", "n").groupBy("block")).applyInArrow(
+    known = dictionary.select("block", "kind", F.lit(NO_LANGUAGE).alias("lang"), "key", "n").unionByName(grams)
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -149,12 +149,13 @@ class Words:
         hashes = np.add.reduceat(mixed, first) if len(first) else keys
         return hashes, first, np.searchsorted(first, self.bounds)
 
-    def spelled(self, at_once: int = 1 << 15) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Groups of distinct words with all their predicted bytes: the words,
+    def spelled(self, at_once: int = 1 << 15, of: np.ndarray | None = None) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Groups of distinct words (those at ``of``, or all) with all their predicted bytes: the words,
         each byte's preceding seven bytes and itself in one number, the number
         of context bytes since the word start, and where each word begins."""
-        for at in range(0, len(self.keys), at_once):
-            starts, ends = self._starts[at:at + at_once], self._ends[at:at + at_once]
+        all_starts, all_ends = (self._starts, self._ends) if of is None else (self._starts[of], self._ends[of])
+        for at in range(0, len(all_starts), at_once):
+            starts, ends = all_starts[at:at + at_once], all_ends[at:at + at_once]
             length = ends - starts + 2  # the space before, the word, the space after
             offsets = np.cumsum(length) - length
             place = np.arange(length.sum()) - np.repeat(offsets, length)
@@ -169,13 +170,14 @@ class Words:
     def gram_counts(self, weights: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
         """All grams with up to ``order`` context bytes, and their counts in
         texts where each distinct word occurs ``weights`` times."""
-        found = []
-        for words, eight, place, starts in self.spelled():
+        found, used = [], np.flatnonzero(weights)
+        weights = weights[used]
+        for words, eight, place, starts in self.spelled(of=used):
             length = np.diff(np.append(starts, len(eight)))
             weight = np.repeat(weights[words], length)
             # Count each byte with its longest context; shorter ones follow by dropping bytes.
             for k in range(order, -1, -1):
-                here = (place == k if k < order else place >= k) & (weight > 0)
+                here = place == k if k < order else place >= k
                 found.append((k, *summed(tagged(eight[here] >> np.uint64(8 * (7 - k)), k + 1), weight[here])))
         codes, counts, longer = [], [], (np.zeros(0, dtype="uint64"), np.zeros(0, dtype="int64"))
         for k in range(order, -1, -1):

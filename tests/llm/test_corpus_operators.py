@@ -251,6 +251,20 @@ def test_byte_probabilities_sum_to_one():
         assert np.exp(trie.of_bytes(eight, np.full(256, len(before)))).sum() == pytest.approx(1)
 
 
+def test_part_of_the_trie_predicts_like_the_whole(spark):
+    order, taught = 4, Words([t.encode() for lang in SYLLABLES for t in texts_of(40, lang=lang)])
+    grams, counts = taught.gram_counts(np.bincount(taught.of_token), order)
+    words = Words([b"kalo wel zz schuka", sentence(random.Random(5)).encode()])
+    contexts = lm_scoring.contexts_of(words.gram_counts(np.ones(len(words.keys), dtype="int64"), order)[0], order)
+    whole = spark.createDataFrame([(int(g), 0, int(n)) for g, n in zip(grams, counts, strict=True)], "key long, lang int, n long")
+    part = lm_scoring.with_contexts(spark.createDataFrame([(0, int(c)) for c in contexts], "block int, key long"), whole).toPandas()
+    assert len(part) < len(grams)
+    keys, n = part["key"].to_numpy().view("uint64"), part["n"].to_numpy()
+    assert np.allclose(lm_scoring.ContextTrie(keys, n, order).of_words(words), lm_scoring.ContextTrie(grams, counts, order).of_words(words))
+    trees = [language_id.tree_table(np.sort(g), c[np.argsort(g)][:, None].astype(float), order) for g, c in ((keys, n), (grams, counts))]
+    assert np.allclose(trees[0].of_words(words), trees[1].of_words(words))
+
+
 def test_base_score_and_counts(spark):
     from collections import Counter
     from math import log10
