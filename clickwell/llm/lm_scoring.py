@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwell.llm.language_id import language_trees
+from clickwell.llm.language_id import tree_table
 from clickwell.llm.word_grams import BackoffTable, Words, context, find, shorter, summed, tagged
 from clickwell.session import run_dir
 
@@ -147,11 +147,17 @@ def likelier_in(words: Words, trees: BackoffTable, shares: np.ndarray, foreign:
     return np.log((1 - foreign) * weight / weight.sum(axis=1, keepdims=True) / shares + foreign)
 
 
-def by_bytes(words: Words, grams: np.ndarray, counts: np.ndarray, trees: BackoffTable | None, shares: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def by_bytes(words: Words, grams: np.ndarray, langs: np.ndarray, counts: np.ndarray, shares: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of each distinct word in the trie, and how much likelier
-    it is in each language."""
+    it is in each language, from counts per gram and language."""
     spelled = ContextTrie(*summed(grams, counts), order).of_words(words)
-    return spelled, likelier_in(words, trees, shares) if trees else np.zeros((len(spelled), len(shares)))
+    named = langs != NO_LANGUAGE
+    if not named.any():
+        return spelled, np.zeros((len(spelled), len(shares)))
+    in_trees, of = np.unique(grams[named], return_inverse=True)
+    seen = np.zeros((len(in_trees), len(shares)))
+    seen[of, langs[named]] = counts[named]
+    return spelled, likelier_in(words, tree_table(in_trees, seen, order), shares)
 
 
 def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> DataFrame:
@@ -167,16 +173,15 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
     context trie. Phrases and words that no other training text has do not count
     as known to a training text.
 
-    All counts cover all training texts; the trees that tell languages apart are
-    fitted on about 400 texts of each. Null text counts as empty, and null or repeated ids are ordinary
+    All counts cover all training texts, those of the trees all that name their
+    language. Null text counts as empty, and null or repeated ids are ordinary
     rows. With nothing to learn from, bytes are equally likely. An empty table gives no rows."""
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "lm-scoring")
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     n_bytes, n_train = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     labelled = documents.where("not held_out and text is not null and lang is not null").select("lang", "text")
     languages, shares = language_shares(labelled)
-    trees = language_trees(labelled, order=3, texts_per_language=400)[1] if languages else None
-    number = F.lit(NO_LANGUAGE)
+    number = F.coalesce(F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1, F.lit(NO_LANGUAGE)) if languages else F.lit(NO_LANGUAGE)
     n_blocks = n_bytes // (block_mb << 20) + 1
     blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
                               F.col("doc_id").cast("long").alias("doc_id"), "held_out", number.cast("int").alias("lang"), text.cast("binary").alias("text"))
@@ -241,7 +246,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
             return n[by_key][np.searchsorted(listed, wanted, sorter=by_key)] if len(wanted) else np.zeros(0)
 
         listed = kinds != GRAM
-        spelled, likelier = by_bytes(words, keys[~listed].view("uint64"), counts[~listed], trees, shares, order)
+        spelled, likelier = by_bytes(words, keys[~listed].view("uint64"), langs[~listed], counts[~listed], shares, order)
         kinds, keys, counts = kinds[listed], keys[listed], counts[listed]
         n = corpus_count(WORD, words.keys)
         base = words.per_text(np.log10((n + 0.1) / all_mass)) + end_base
