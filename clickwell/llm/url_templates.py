@@ -5,7 +5,8 @@ form a tree of segments; segments that vary (ids, dates, titles) become
 wildcards, which turns paths into templates. Sibling templates whose blocked
 share does not differ by more than chance are merged. A template is blocked
 when its smoothed blocked share reaches the threshold; with few labels of its
-own it follows the same template on other hosts, then the overall share.
+own it follows the same template on other hosts, then what lies under the same
+parents, then the overall share.
 """
 
 from __future__ import annotations
@@ -40,14 +41,13 @@ def rule_for(rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*fitting) if fitting else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def path_templates(urls: DataFrame, depth: int = 4, least_pages: int = 5, least_share: float = 0.05) -> DataFrame:
+def path_templates(urls: DataFrame, depth: int = 4, least_pages: int = 5) -> DataFrame:
     """``host``, ``segments``, ``template``, ``labelled`` and ``blocked`` per
     distinct path of ``urls``, whose ``blocked`` column is null if unlabelled.
 
     Level by level, a segment stays literal if at least ``least_pages`` pages
-    and ``least_share`` of the pages under its parent have it, be it on this
-    host or on all hosts together (so that a small host's ``/en`` is told from
-    an id); all others become ``*``. Whatever lies below ``depth`` segments is
+    under its parent have it, be it on this host or on all hosts together (so
+    that a small host's ``/en`` is told from an id); all others become ``*``. Whatever lies below ``depth`` segments is
     one tail, ``**``."""
     paths = urls.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
@@ -58,9 +58,7 @@ def path_templates(urls: DataFrame, depth: int = 4, least_pages: int = 5, least_
 
         def frequent(*parent: str) -> DataFrame:
             there = children.groupBy(*parent, "segment").agg(F.sum("with_it").alias("with_it"))
-            under = there.groupBy(*parent).agg(F.sum("with_it").alias("under_parent"))
-            return there.join(under, [*parent]).where(
-                (F.col("with_it") >= least_pages) & (F.col("with_it") >= least_share * F.col("under_parent"))).select(*parent, "segment")
+            return there.where(F.col("with_it") >= least_pages).select(*parent, "segment")
 
         anywhere = children.join(frequent("template"), ["template", "segment"], "left_semi").select("host", "template", "segment")
         literal = frequent("host", "template").union(anywhere).distinct().withColumn("kept", F.col("segment"))
@@ -71,26 +69,37 @@ def path_templates(urls: DataFrame, depth: int = 4, least_pages: int = 5, least_
     return paths.withColumn("template", F.concat("template", tail))
 
 
+def purity_anywhere(templates: DataFrame, prior_labels: float) -> DataFrame:
+    """``template`` and ``prior``: its smoothed blocked share on all hosts.
+
+    The prior of each path is the share under its parent, from the overall share
+    down, so that a template without labels follows its nearest labelled parent."""
+    parts = F.split("template", "/")
+    parents = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(n.alias("level"), F.array_join(F.slice(parts, 1, n), "/").alias("path")))
+    under = templates.groupBy("template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")).select("*", F.inline(parents))
+    shares = under.groupBy("path").agg(F.sum("labelled").alias("seen"), F.sum("blocked").alias("seen_blocked"))
+    steps = under.select("template", "level", "path").join(shares, "path").groupBy("template").agg(
+        F.array_sort(F.collect_list(F.struct("level", "seen", "seen_blocked"))).alias("steps"))
+    return steps.select("template", F.aggregate("steps", F.lit(0.5), lambda above, step: (step.seen_blocked + prior_labels * above) / (step.seen + prior_labels)).alias("prior"))
+
+
 def template_purity(paths: DataFrame, prior_labels: float = 4.0, similar_z: float = 2.0) -> DataFrame:
     """``host``, ``template`` and ``purity``: the smoothed blocked share.
 
     A template joins its siblings (same host and parent) when its share lies
     within ``similar_z`` standard errors of theirs, and then uses their sums.
     ``prior_labels`` is the weight, in labelled pages, of the same template on
-    all hosts, whose own prior is the overall share."""
+    all hosts, see ``purity_anywhere``."""
     own = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     own = own.withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
     siblings = own.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
-    anywhere = own.groupBy("template").agg(F.sum("labelled").alias("seen"), F.sum("blocked").alias("seen_blocked"))
-    overall = own.agg(((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).alias("overall"))
-    joined = own.join(siblings, ["host", "parent"]).join(anywhere, "template").join(F.broadcast(overall), how="cross")
+    joined = own.join(siblings, ["host", "parent"]).join(purity_anywhere(own, prior_labels), "template")
     share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
     error = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
     similar = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - share) <= similar_z * error)
-    prior = (F.col("seen_blocked") + prior_labels * F.col("overall")) / (F.col("seen") + prior_labels)
     blocked = F.when(similar, F.col("all_blocked")).otherwise(F.col("blocked"))
     labelled = F.when(similar, F.col("all_labelled")).otherwise(F.col("labelled"))
-    return joined.select("host", "template", ((blocked + prior_labels * prior) / (labelled + prior_labels)).alias("purity"))
+    return joined.select("host", "template", ((blocked + prior_labels * F.col("prior")) / (labelled + prior_labels)).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, depth: int = 4, blocked_share: float = 0.5) -> DataFrame:

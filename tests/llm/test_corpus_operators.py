@@ -313,6 +313,16 @@ def test_rules_decide_and_templates_judge_the_rest(spark):
     assert url_templates.judge_urls(pages.where("false")).count() == 0
 
 
+def test_a_small_section_among_many_keeps_its_own_verdict(spark):
+    urls = [f"http://a.com/section{i % 40}/{i}" for i in range(800)] + [f"http://a.com/de/{i}" for i in range(20)]
+    urls += [f"http://b.net/{section}/{i}" for section in ("de", "section7") for i in range(900, 906)]
+    # A part of the section that has pages enough to be told apart, but no labels.
+    urls += [f"http://b.net/de/news/{i}" for i in range(8)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, rules=[("allow", "a.com/"), ("block", "a.com/de/")]).collect()
+    assert len(rows) == len(urls) and all((r.verdict == "block") == r.path.startswith("/de/") for r in rows)
+
+
 def test_pipeline_over_a_folder(spark, tiny):
     import corpus_pipeline
 
