@@ -10,17 +10,15 @@ through them, which locates every occurrence word by word.
 from __future__ import annotations
 
 import math
-from itertools import compress
+from itertools import chain, compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.session import materialize
-
 #: Passages that one automaton holds at most; each takes about 2 KB.
 PASSAGES_PER_AUTOMATON = 100_000
 #: Symbols that spell a word number inside an automaton.
-SYMBOLS = 64
+SYMBOLS = 256
 CHECKED = "bucket int, block int, windows binary, checks binary"
 
 
@@ -37,7 +35,7 @@ class Words:
         number = dict(zip(distinct, range(len(distinct)), strict=True))
         lengths = np.array([len(words) for words in self.texts], dtype="int64")
         self.starts = np.cumsum(lengths) - lengths
-        self.numbers = np.fromiter((number[word] for words in self.texts for word in words), "int64", int(lengths.sum()))
+        self.numbers = np.fromiter(map(number.__getitem__, chain.from_iterable(self.texts)), "int64", int(lengths.sum()))
         self.hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in distinct], dtype="uint64")[self.numbers]
         self.text_of = np.repeat(np.arange(len(lengths)), lengths)
 
@@ -57,15 +55,18 @@ class Words:
         starts = whole[np.argsort(mixed[whole], kind="stable")]
         return starts, mixed[starts], (summed[starts] >> np.uint64(56)).astype("uint8")
 
-    def spelled(self) -> tuple[str, int]:
-        """All words as symbols of a small alphabet, and the symbols per word.
-        A word's first symbol is marked, so matches begin at words."""
+    def spelled(self, starts, width: int) -> tuple[str, int]:
+        """All words as symbols of a small alphabet, and the symbols per word. A
+        word's first symbol is marked, so matches begin at words. Words outside the
+        passages at ``starts`` share one spelling, which keeps the others short."""
         import numpy as np
 
-        each = max(1, math.ceil(math.log(max(2, len(self.hashes)), SYMBOLS)))
-        symbols = np.stack([self.numbers // SYMBOLS ** place % SYMBOLS for place in range(each)], axis=1).astype("uint8")
+        uses = sum(np.bincount(self.numbers[starts + place], minlength=int(self.numbers.max()) + 1) for place in range(width))
+        spelling = np.where(uses > 0, np.cumsum(uses > 0), 0)[self.numbers]
+        each = max(1, math.ceil(math.log(int((uses > 0).sum()) + 1, SYMBOLS)))
+        symbols = np.stack([spelling // SYMBOLS ** place % SYMBOLS for place in range(each)], axis=1).astype("<u2")
         symbols[:, 0] += SYMBOLS
-        return symbols.tobytes().decode("ascii"), each
+        return symbols.tobytes().decode("utf-16-le"), each
 
 
 def _first_of_runs(values):
@@ -159,7 +160,7 @@ def _without_repeats(width: int):
         words = Words(texts["text"].to_pylist())
         ranks = np.unique(texts["order_id"].to_numpy(), return_inverse=True)[1]
         starts, holders = _passages(words, ranks, width, known)
-        spelled, each = words.spelled() if len(starts) else ("", 1)
+        spelled, each = words.spelled(starts, width) if len(starts) else ("", 1)
         edges = np.zeros(len(words.numbers) + 1, dtype="int64")
         for at in range(0, len(starts), PASSAGES_PER_AUTOMATON):
             automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
