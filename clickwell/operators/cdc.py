@@ -103,6 +103,18 @@ def current_products(changes: DataFrame) -> DataFrame:
     return live.select(*typed_product())
 
 
+def site_changes(changes: DataFrame) -> DataFrame:
+    """New names and zones of sites, each valid from its binlog time."""
+    of_sites = changes.where((F.col("table_name") == SITE_TABLE) & F.col("op").isin("UPDATE", "INSERT"))
+    return of_sites.select(
+        strict_int(strict_bigint(F.col("row").getItem("site_id"))).alias("site_id"),
+        F.col("row").getItem("site_name").alias("site_name"),
+        F.col("row").getItem("zone_name").alias("zone_name"),
+        epoch_millis_to_timestamp(F.col("es")).alias("valid_from"),
+        "log_partition", "log_offset",
+    )
+
+
 def site_versions(sites: DataFrame, changes: DataFrame) -> DataFrame:
     """Version history of each site: the dimension row is its first version,
     each site change a later one valid from its binlog time."""
@@ -110,16 +122,7 @@ def site_versions(sites: DataFrame, changes: DataFrame) -> DataFrame:
         "site_id", "site_name", "zone_name", F.col("updated_at").alias("valid_from"),
         F.lit(None).cast("int").alias("log_partition"), F.lit(None).cast("bigint").alias("log_offset"),
     )
-    site_changes = changes.where(
-        (F.col("table_name") == SITE_TABLE) & F.col("op").isin("UPDATE", "INSERT")
-    ).select(
-        strict_int(strict_bigint(F.col("row").getItem("site_id"))).alias("site_id"),
-        F.col("row").getItem("site_name").alias("site_name"),
-        F.col("row").getItem("zone_name").alias("zone_name"),
-        epoch_millis_to_timestamp(F.col("es")).alias("valid_from"),
-        "log_partition", "log_offset",
-    )
-    known = site_changes.join(sites.select("site_id"), "site_id", "left_semi")
+    known = site_changes(changes).join(sites.select("site_id"), "site_id", "left_semi")
     versions = initial.unionByName(known).where(F.col("valid_from").isNotNull())
     distinct = versions.groupBy("site_id", "valid_from", "site_name", "zone_name").agg(
         F.min(F.struct("log_partition", "log_offset")).alias("_pos")

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from clickwell.plans import expected_sql as _sql
 from clickwell.operators import cdc, joins, logs
 from clickwell.plans.access_log import click_events
-from clickwell.session import ensure_utc, materialize, run_dir
+from clickwell.session import ensure_utc, keep_state_in_rocksdb, materialize, run_dir
 from clickwell.sources.dimensions import RefreshingDimension
-from clickwell.sources.topics import read_table, read_topic, read_topic_stream, spread
+from clickwell.sources.topics import POSITION_COLUMNS, read_table, read_topic, read_topic_stream, spread
 from clickwell.streaming import runner
+from clickwell.streaming.live_dimension import name_sites
 from clickwell.streaming.sinks import batch_table_output, console_output, fan_out, insert_by_name, read_batch_table
 
 SITE_LOOKUP_COLUMNS = ["tss", "userId", "eventType", "siteId", "siteName"]
@@ -131,8 +132,22 @@ def site_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.site_versions(read_table(spark, data_dir, "site_zones"), changes)
 
 
-def cdc_dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click events named with the site version valid at the event time."""
+def cdc_dimension_join(spark: SparkSession, data_dir: str, trigger: dict | None = None, work: str | None = None) -> DataFrame:
+    """Click events named with the site version valid at the event time, while
+    the change log keeps the site dimension current. Both are streams; the
+    dimension's versions are keyed state that outlives a restart with the same ``work`` folder."""
+    ensure_utc(spark)
+    keep_state_in_rocksdb(spark)
+    work = work or run_dir(spark, "cdc_dimension_join")
+    events = logs.typed_click_events(read_topic_stream(spark, data_dir, "access_lines"), keep=POSITION_COLUMNS)
+    changes = cdc.change_rows(read_topic_stream(spark, data_dir, "binlog_messages"))
+    named = name_sites(events, changes, read_table(spark, data_dir, "site_zones"))
+    runner.run(named.writeStream.format("parquet").option("path", f"{work}/rows"), f"{work}/checkpoint", trigger)
+    return spark.read.schema(named.schema).parquet(f"{work}/rows")
+
+
+def site_versions_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows from finished tables: click events joined to the whole site history."""
     events = click_events(spark, data_dir)
     enriched = joins.enrich_site_versions(events, site_zone_history(spark, data_dir))
     return enriched.select("ts", "userId", "siteId", F.col("site_name").alias("siteName"),

@@ -10,7 +10,7 @@ from clickwell.plans import expected_sql as _sql
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.operators import joins, timers, watermarks
 from clickwell.operators.dedup import keep_first
-from clickwell.session import ensure_utc, run_dir
+from clickwell.session import ensure_utc, keep_state_in_rocksdb, run_dir
 from clickwell.sources.topics import read_stream, read_table, table_path
 from clickwell.streaming import runner
 
@@ -116,12 +116,18 @@ def dedup_keep_first_stream(spark: SparkSession, data_dir: str, horizon: str = "
 
 def keyed_timers(spark: SparkSession, data_dir: str, t_millis: Column, trigger: dict | None, work: str) -> DataFrame:
     """Per advertiser, timers at the next ten-second boundary after ``t_millis`` of
-    each click; one row per timer with the clicks that armed it. Pending timers
-    outlive a restart with the same ``work`` folder."""
+    each click; one row per timer with the clicks that armed it.
+
+    The stream writes each timer when it fires, and keeps the others over a restart
+    with the same ``work`` folder. At the end of the input, those
+    that still wait count as fired."""
+    keep_state_in_rocksdb(spark)
     clicks = read_stream(spark, table_path(data_dir, "offer_clicks")).withColumn("_t", t_millis)
-    runner.run(clicks.writeStream.foreachBatch(timers.keep_armed(f"{work}/armed", "advertiser_id", "_t")), f"{work}/checkpoint", trigger)
-    armed = spark.read.schema("advertiser_id BIGINT, fire_time BIGINT, row_count BIGINT").parquet(f"{work}/armed")
-    return timers.fire_armed(armed, "advertiser_id")
+    fired = timers.fire_timers(clicks, "advertiser_id", "_t")
+    runner.run(fired.writeStream.format("parquet").option("path", f"{work}/fired"), f"{work}/checkpoint", trigger or {"once": True})
+    written = spark.read.schema(fired.schema).parquet(f"{work}/fired")
+    both = written.unionByName(timers.waiting_timers(spark, f"{work}/checkpoint"))
+    return both.groupBy("advertiser_id", "fire_time").agg(F.sum("row_count").alias("row_count"))
 
 
 def keyed_ten_second_timer(spark: SparkSession, data_dir: str, trigger: dict | None = None, work: str | None = None) -> DataFrame:

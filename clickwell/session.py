@@ -58,6 +58,11 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_state_in_rocksdb(spark: SparkSession) -> None:
+    """Keep the state of streams that start from now on in RocksDB, which keyed state with timers or versions needs."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job-owned tables.
 

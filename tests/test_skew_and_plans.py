@@ -91,7 +91,7 @@ def plan_text(df) -> str:
 
 BATCH_JOBS = [
     access_log.typed_click_events, access_log.query_param_map, access_log.late_row_watermark,
-    access_log.hot_key_detection, enrichment.multi_dimension_widen, enrichment.cdc_dimension_join,
+    access_log.hot_key_detection, enrichment.multi_dimension_widen, enrichment.site_versions_at_event_time,
     enrichment.click_merch_enrichment, enrichment.site_lookup_batch, binlog.binlog_current_state_batch,
     binlog.merch_price_changes, offers.conversion_interval_attribution, offers.offer_conversion_rates,
     offers.advertiser_hourly_conversions, offers.dedup_keep_first, school.student_weighted_scores,
