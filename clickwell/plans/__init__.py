@@ -5,7 +5,7 @@ from clickwell.plans import access_log, app_events, binlog, column_functions, de
 
 _MODULES = [access_log, app_events, binlog, column_functions, delivery, enrichment, journeys, metrics, offers, school, warehouse]
 
-_HELPERS = {"access_lines", "app_events", "changes", "click_events", "common_events", "merch_records", "with_message_ids", "kept_within_ttl", "keyed_timers",
+_HELPERS = {"access_lines", "app_events", "changes", "click_events", "common_events", "merch_records", "with_message_ids", "kept_within_ttl", "keyed_timers", "newest_rows",
             "parsed_events", "typed_merch", "unique_click_events", "wide_click_events", "attribution_pairs", "on_time",
             "site_lookup", "young_students", "passing_exams", "daily_site_figures", "event_split_batch",
             "merged_events", "visits", "offer_moves", "live_day_figures", "build_warehouse"}

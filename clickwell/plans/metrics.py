@@ -8,7 +8,7 @@ lines) are spread by salting or by pre-aggregating on the counted value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
@@ -19,7 +19,7 @@ from clickwell.plans.access_log import POSITION, click_events, unique_click_even
 from clickwell.session import ensure_utc, materialize, run_dir
 from clickwell.sources.topics import midnight_utc, read_table, read_topic, read_topic_stream, replay_from
 from clickwell.streaming import runner
-from clickwell.streaming.sinks import SeenMessages, UpsertTable
+from clickwell.streaming.sinks import SeenMessages, batch_table_output, read_batch_table
 
 
 def salted_two_phase_agg(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
@@ -261,53 +261,46 @@ def midnight_replay_repair(spark: SparkSession, data_dir: str, day: str = "2026-
     )
 
 
-def _added(stored: Column, increment: Column) -> Column:
-    return F.coalesce(stored, F.lit(0)) + increment
-
-
 def running_keyed_totals(spark: SparkSession, data_dir: str, live: bool = False, interval: str = "1 second",
                          work: str | None = None) -> DataFrame:
     """Continuously updated events and last ts per (site, event type).
 
-    Each micro-batch is reduced to one increment per key, which is added to the
-    key's value in a keyed table; the result is read from that table. With ``live`` the
+    Each micro-batch is reduced to one increment per key that it touches, and
+    stores those; the totals are their sums. With ``live`` the
     query keeps running on a processing-time trigger (``interval``, one
     second by default); otherwise it processes what is available and stops.
     Re-delivered messages count once, and late partitions count in full.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "running_keyed_totals")
-    stream = read_topic_stream(spark, data_dir, "access_lines")
-    table = UpsertTable(f"{work}/table", ["siteId", "eventType"])
+    stream, store = read_topic_stream(spark, data_dir, "access_lines"), batch_table_output(f"{work}/increments")
 
     def add(rows: DataFrame, batch_id: int) -> None:
-        totals = logs.typed_click_events(rows).groupBy("siteId", "eventType").agg(
-            F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts")
-        )
-        table.add_batch(totals, batch_id, {"events": _added, "last_ts": F.greatest})
+        store(logs.typed_click_events(rows).groupBy("siteId", "eventType").agg(
+            F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_ts")), batch_id)
 
     seen = SeenMessages(f"{work}/seen")
     runner.run(stream.writeStream.foreachBatch(seen.once(add)), f"{work}/checkpoint", runner.live_or_replay(live, interval))
-    return table.read(spark, "siteId BIGINT, eventType STRING, events BIGINT, last_ts BIGINT").select("siteId", "eventType", "events", "last_ts")
+    stored = read_batch_table(spark, f"{work}/increments", "siteId BIGINT, eventType STRING, events BIGINT, last_ts BIGINT")
+    return stored.groupBy("siteId", "eventType").agg(F.sum("events").alias("events"), F.max("last_ts").alias("last_ts"))
 
 
 def keyed_upsert_sink(spark: SparkSession, data_dir: str, trigger: dict | None = None,
                       work: str | None = None) -> DataFrame:
-    """Per-user running message count and last ts in a keyed store; a key's
-    newest value replaces the old one and a replayed batch changes nothing."""
+    """Per-user running message count and last ts. Each micro-batch stores what
+    it adds for its own users under its id, so a replayed batch replaces itself;
+    readers see one row per user with its newest values."""
     ensure_utc(spark)
     work = work or run_dir(spark, "keyed_upsert_sink")
-    stream = read_topic_stream(spark, data_dir, "access_lines")
-    table = UpsertTable(f"{work}/table", ["userId"])
+    stream, store = read_topic_stream(spark, data_dir, "access_lines"), batch_table_output(f"{work}/increments")
 
     def add(rows: DataFrame, batch_id: int) -> None:
-        per_user = logs.typed_click_events(rows).where(F.col("userId").isNotNull()).groupBy("userId").agg(
-            F.count(F.lit(1)).alias("event_count"), F.max("ts").alias("last_ts")
-        )
-        table.add_batch(per_user, batch_id, {"event_count": _added, "last_ts": F.greatest})
+        store(logs.typed_click_events(rows).where(F.col("userId").isNotNull()).groupBy("userId").agg(
+            F.count(F.lit(1)).alias("event_count"), F.max("ts").alias("last_ts")), batch_id)
 
     runner.run(stream.writeStream.foreachBatch(SeenMessages(f"{work}/seen").once(add)), f"{work}/checkpoint", trigger)
-    return table.read(spark, "userId BIGINT, event_count BIGINT, last_ts BIGINT").select("userId", "event_count", "last_ts")
+    stored = read_batch_table(spark, f"{work}/increments", "userId BIGINT, event_count BIGINT, last_ts BIGINT")
+    return stored.groupBy("userId").agg(F.sum("event_count").alias("event_count"), F.max("last_ts").alias("last_ts"))
 
 
 def key_partitioned_ordering(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:

@@ -3,11 +3,11 @@
 A micro-batch can run twice: after a failure, Spark replays the last batch
 with the same id. Every sink here makes a replayed batch a no-op:
 
-* ``UpsertTable``: a keyed table on plain Parquet, merge-on-read. Each batch
-  writes its rows as a delta in its own folder and then records a commit;
-  readers merge the latest compacted base with the committed deltas, and
-  compaction writes new bases beside old ones, so no path being read is
-  overwritten and a batch costs its own size.
+* ``batch_table_output``: each batch has a folder of its own, which a replay
+  overwrites. Tables with one row per key store what each batch adds (counts,
+  or its newest rows), so a batch costs its own size; readers combine the
+  batches of each key with one aggregation.
+* ``SeenMessages``: lets every message through once, however late its copies come.
 * ``LedgerTable``: exactly-once delivery of rows. Executors write the batch
   into a staging partition named by the batch id (overwritten on replay);
   one ledger row (ledger id, batch id) then publishes it. Readers see only
@@ -24,131 +24,12 @@ from __future__ import annotations
 import hashlib
 import sys
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-
-def _batch_name(batch_id: int) -> str:
-    return f"{batch_id:020d}"
-
-
-class UpsertTable:
-    """Keyed table where each key's newest row replaces the old one.
-
-    ``order`` columns decide which row is newest; without them the latest
-    batch wins. Rows matching ``delete_when`` are tombstones: they remove the
-    key (and are kept in storage so an older change arriving later cannot
-    bring the key back).
-
-    Storage is merge-on-read, so a micro-batch costs what it writes, not the
-    size of the table: each batch writes its rows as a delta named by its
-    batch id and then records a commit; a reader takes the newest row per key
-    over the latest compacted base and the committed deltas after it. Every
-    ``compact_every`` batches the deltas are merged into a new base (written
-    beside the old one, never over a path being read).
-    """
-
-    def __init__(self, path: str, keys: list[str], order: list[str] | None = None,
-                 delete_when: Column | None = None, compact_every: int = 20):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.order = list(order or [])
-        self.delete_when = delete_when
-        self.compact_every = compact_every
-
-    def _markers(self, spark: SparkSession, folder: str) -> list[int]:
-        try:
-            rows = spark.read.json(folder).select("batch_id").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(int(r["batch_id"]) for r in rows)
-
-    def _mark(self, spark: SparkSession, folder: str, batch_id: int) -> None:
-        spark.createDataFrame([(batch_id,)], "batch_id BIGINT").coalesce(1).write.mode("overwrite").json(
-            f"{folder}/batch={_batch_name(batch_id)}"
-        )
-
-    def _latest_base(self, spark: SparkSession) -> int | None:
-        bases = self._markers(spark, f"{self.path}/_bases")
-        return bases[-1] if bases else None
-
-    def _epoch(self, base: int | None) -> str:
-        """Commit markers since the base ``base``: a listing never holds more
-        than ``compact_every`` of them."""
-        name = _batch_name(base) if base is not None else "initial"
-        return f"{self.path}/_commits/base={name}"
-
-    def _state(self, spark: SparkSession) -> tuple[int | None, list[int]]:
-        base = self._latest_base(spark)
-        return base, self._markers(spark, self._epoch(base))
-
-    def latest_version(self, spark: SparkSession) -> int | None:
-        base, commits = self._state(spark)
-        return commits[-1] if commits else base
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in self.keys]
-        ranking = F.struct(*[F.col(c) for c in self.order], F.col("_version"))
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), ranking).alias("_row"))
-        return newest.select(*self.keys, "_row.*")
-
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        base, commits = self._state(spark)
-        paths = [f"{self.path}/base/v={_batch_name(base)}"] if base is not None else []
-        paths += [f"{self.path}/deltas/batch={_batch_name(c)}" for c in commits]
-        if not paths:
-            return None
-        return self._newest(spark.read.parquet(*paths))
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        """The current rows; while nothing is stored, an empty table of
-        ``schema``, or None without one."""
-        stored = self._stored(spark)
-        if stored is None:
-            return spark.createDataFrame([], schema) if schema else None
-        return stored.where(~F.col("_deleted")).drop("_deleted", "_version")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        base, commits = self._state(spark)
-        latest = commits[-1] if commits else base
-        if latest is not None and latest >= batch_id:
-            return
-        deleted = self.delete_when if self.delete_when is not None else F.lit(False)
-        rows = batch.withColumn("_deleted", deleted).withColumn("_version", F.lit(batch_id).cast("bigint"))
-        self._newest(rows).write.mode("overwrite").parquet(f"{self.path}/deltas/batch={_batch_name(batch_id)}")
-        self._mark(spark, self._epoch(base), batch_id)
-        if len(commits) + 1 >= self.compact_every:
-            self.compact(spark)
-
-    def add_batch(self, increments: DataFrame, batch_id: int, combine: dict[str, Callable[[Column, Column], Column]]) -> None:
-        """Upsert each key's stored values combined with a batch's increments.
-        ``combine`` gives, per column, the new value from the stored and the
-        added one (the stored one is null for a new key)."""
-        latest = self.latest_version(increments.sparkSession)
-        if latest is not None and latest >= batch_id:
-            return
-        stored = self.read(increments.sparkSession)
-        if stored is not None:
-            old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in [*self.keys, *combine]])
-            same = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in self.keys]
-            joined = increments.join(old, same, "left")
-            increments = joined.select(*self.keys, *[new(F.col(f"_old_{c}"), F.col(c)).alias(c) for c, new in combine.items()])
-        self.write_batch(increments, batch_id)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Merge the base and the committed deltas since it into a new base;
-        later commits start a new, empty listing."""
-        base, commits = self._state(spark)
-        if not commits:
-            return
-        version = commits[-1]
-        self._stored(spark).write.mode("overwrite").parquet(f"{self.path}/base/v={_batch_name(version)}")
-        self._mark(spark, f"{self.path}/_bases", version)
+from pyspark.sql.types import StructType
 
 
 class SeenMessages:
@@ -164,20 +45,23 @@ class SeenMessages:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def _of_day(self, spark: SparkSession, day) -> DataFrame | None:
+        """Positions stored for one day; no other day's folders are listed."""
+        try:
+            return spark.read.schema(self.SCHEMA).option("basePath", self.path).parquet(f"{self.path}/day={day or '__HIVE_DEFAULT_PARTITION__'}")
+        except AnalysisException:
+            return None
+
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of ``batch`` that no earlier batch had, each position once."""
         spark = batch.sparkSession
         day = F.to_date("log_time")
         days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
         unique = batch.dropDuplicates(["log_partition", "log_offset"])
-        try:
-            stored = spark.read.schema(self.SCHEMA).parquet(self.path)
-        except AnalysisException:
+        stored = [positions for day in days if (positions := self._of_day(spark, day)) is not None]
+        if not stored:
             return unique
-        known = F.col("day").isin([d for d in days if d is not None])
-        if None in days:
-            known = known | F.col("day").isNull()
-        earlier = stored.where(known & (F.col("batch_id") < batch_id)).select(
+        earlier = reduce(DataFrame.union, stored).where(F.col("batch_id") < batch_id).select(
             F.col("log_partition").alias("_partition"), F.col("log_offset").alias("_offset"))
         same = F.col("log_partition").eqNullSafe(F.col("_partition")) & F.col("log_offset").eqNullSafe(F.col("_offset"))
         return unique.join(earlier, same, "left_anti")
@@ -215,11 +99,15 @@ class LedgerTable:
         except AnalysisException:
             return None
 
+    def _entry(self, batch_id: int) -> str:
+        return f"{self.path}/_ledger/entry={self.ledger}-{batch_id}"
+
     def is_published(self, spark: SparkSession, batch_id: int) -> bool:
-        ledger = self._ledger_rows(spark)
-        if ledger is None:
+        """Whether the ledger has the batch; looks at its own entry only."""
+        try:
+            return not spark.read.schema("ledger STRING").parquet(self._entry(batch_id)).isEmpty()
+        except AnalysisException:
             return False
-        return ledger.where((F.col("ledger") == self.ledger) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
@@ -228,9 +116,7 @@ class LedgerTable:
         staging = f"{self.path}/data/ledger={self.ledger}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(staging)
         entry = spark.createDataFrame([(self.ledger, batch_id)], "ledger STRING, batch_id BIGINT")
-        entry.withColumn("committed_at", F.unix_millis(F.current_timestamp())).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.path}/_ledger")
+        entry.withColumn("committed_at", F.unix_millis(F.current_timestamp())).coalesce(1).write.mode("overwrite").parquet(self._entry(batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         ledger = self._ledger_rows(spark)
@@ -292,8 +178,14 @@ def batch_table_output(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_batch_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+def read_batch_table(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """The rows of all batches; with a ``schema``, no rows while nothing is stored."""
+    if schema is None:
+        return spark.read.parquet(path).drop("batch_id")
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def json_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

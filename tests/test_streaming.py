@@ -1,6 +1,8 @@
 """Streaming jobs and sinks: replayed batches, restarts from a checkpoint,
 start positions, and streamed results equal to their batch forms."""
 
+import datetime as dt
+import json
 import uuid
 from collections import Counter
 
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from clickwell.plans import binlog, delivery, metrics, offers
 from clickwell.session import shared_dir
-from clickwell.streaming.sinks import LedgerTable, UpsertTable
+from clickwell.streaming.sinks import LedgerTable, SeenMessages, batch_table_output, read_batch_table
 
 
 @pytest.fixture()
@@ -23,19 +25,65 @@ def as_counter(df, cols=None):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_upsert_table_replay_order_and_deletes(spark, scratch):
-    table = UpsertTable(f"{scratch}/t", ["k"], order=["v"], delete_when=F.col("op") == "D")
-    schema = "k INT, v INT, op STRING"
-    table.write_batch(spark.createDataFrame([(1, 10, "U"), (2, 10, "U"), (3, 10, "U")], schema), 0)
-    table.write_batch(spark.createDataFrame([(1, 20, "U"), (2, 5, "U"), (3, 30, "D")], schema), 1)
-    expected = {(1, 20, "U"), (2, 10, "U")}
-    assert set(tuple(r) for r in table.read(spark).collect()) == expected
-    # A replayed batch changes nothing, even with different content.
-    table.write_batch(spark.createDataFrame([(1, 99, "U")], schema), 1)
-    assert set(tuple(r) for r in table.read(spark).collect()) == expected
-    # An older change arriving later does not bring a deleted key back.
-    table.write_batch(spark.createDataFrame([(3, 20, "U")], schema), 2)
-    assert set(tuple(r) for r in table.read(spark).collect()) == expected
+def changes_of(spark, folder, offset, changes):
+    """Append made-up product changes (offer, category, time, type) to a change log."""
+    rows = [(0, offset + k, None, json.dumps({
+        "data": [{"groupon_id": str(offer), "category_title": title}], "old": None, "database": "shop", "table": "groupon_merchandise", "type": kind,
+        "isDdl": False, "es": at, "ts": at, "id": offset + k, "pkNames": ["groupon_id"], "sql": ""})) for k, (offer, title, at, kind) in enumerate(changes)]
+    schema = "log_partition INT, log_offset BIGINT, log_time TIMESTAMP, message STRING"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/binlog_messages.parquet")
+
+
+def test_current_state_keeps_the_newest_change_of_all_batches(spark, scratch):
+    def state():
+        return {(r["groupon_id"], r["category_title"]) for r in binlog.binlog_current_state(spark, f"{scratch}/in", work=f"{scratch}/w").collect()}
+
+    changes_of(spark, f"{scratch}/in", 0, [(1, "a", 10, "INSERT"), (2, "a", 10, "INSERT"), (3, "a", 10, "INSERT")])
+    assert state() == {(1, "a"), (2, "a"), (3, "a")}
+    changes_of(spark, f"{scratch}/in", 3, [(1, "b", 20, "UPDATE"), (2, "old", 5, "UPDATE"), (3, "a", 30, "DELETE")])
+    assert state() == {(1, "b"), (2, "a")}
+    # An older change that arrives later does not bring a deleted row back.
+    changes_of(spark, f"{scratch}/in", 6, [(3, "late", 20, "UPDATE")])
+    assert state() == {(1, "b"), (2, "a")}
+
+
+def test_keyed_jobs_of_empty_topics_have_no_rows(spark, tiny, scratch):
+    for table in ("binlog_messages", "merch_records", "access_lines"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").where("false").write.parquet(f"{scratch}/{table}.parquet")
+    for job in (binlog.binlog_current_state, binlog.dedup_keep_last, metrics.keyed_upsert_sink, metrics.running_keyed_totals):
+        assert job(spark, scratch).count() == 0
+
+
+def test_a_replayed_batch_replaces_itself(spark, scratch):
+    store = batch_table_output(f"{scratch}/t")
+    for batch_id, value in ((0, 1), (1, 2), (1, 3)):
+        store(spark.createDataFrame([(value,)], "v INT"), batch_id)
+    assert sorted(r["v"] for r in read_batch_table(spark, f"{scratch}/t").collect()) == [1, 3]
+    assert read_batch_table(spark, f"{scratch}/none", "v INT").count() == 0
+
+
+def test_a_failed_batch_leaves_nothing_and_lands_once_on_retry(spark, scratch):
+    table = LedgerTable(f"{scratch}/target", ledger_id="query")
+    rows = spark.range(1000).repartition(8).selectExpr("CAST(id AS STRING) AS value", "1 AS total", "id AS insert_time")
+    failing = rows.withColumn("total", F.when(F.col("value") == "777", F.raise_error(F.lit("lost connection")).cast("int")).otherwise(F.col("total")))
+    table.write_batch(rows.limit(3), 0)
+    with pytest.raises(Exception, match="lost connection"):
+        table.write_batch(failing, 1)
+    assert table.read(spark).count() == 3 and not table.is_published(spark, 1)
+    table.write_batch(rows, 1)
+    table.write_batch(rows, 1)
+    assert table.read(spark).count() == 1003
+
+
+def test_seen_messages_reads_only_the_days_of_the_batch(spark, scratch):
+    seen = SeenMessages(f"{scratch}/seen")
+    schema = "log_partition INT, log_offset BIGINT, log_time TIMESTAMP"
+    days = [spark.createDataFrame([(0, day, dt.datetime(2026, 3, day, 12))], schema) for day in range(1, 9)]
+    for batch_id, rows in enumerate(days):
+        seen.remember(rows, batch_id)
+    late = seen.unseen(days[2].union(spark.createDataFrame([(1, 3, dt.datetime(2026, 3, 3, 12)), (2, 1, None)], schema)), 50)
+    assert {(r["log_partition"], r["log_offset"]) for r in late.collect()} == {(1, 3), (2, 1)}
+    assert late.inputFiles() and all("day=2026-03-03" in name for name in late.inputFiles())
 
 
 def test_ledger_table_publishes_each_batch_once(spark, scratch):
@@ -190,19 +238,6 @@ def test_sent_again_after_thirty_hours_is_kept_also_across_restarts(spark, scrat
     assert as_counter(hours) == {(7, 0): 1, (7, 40): 1, (7, 71): 1, (8, 1): 1, (8, 32): 1}
 
 
-def test_upsert_table_compaction_keeps_content(spark, scratch):
-    table = UpsertTable(f"{scratch}/c", ["k"], order=["v"], delete_when=F.col("op") == "D", compact_every=3)
-    schema = "k INT, v INT, op STRING"
-    expected = {}
-    for batch_id in range(8):
-        rows = [(k, batch_id * 10 + k, "D" if (k + batch_id) % 5 == 0 else "U") for k in range(batch_id % 4, 6)]
-        table.write_batch(spark.createDataFrame(rows, schema), batch_id)
-        for k, v, op in rows:
-            expected[k] = (v, op)
-    live = {k: v for k, v in expected.items() if v[1] != "D"}
-    assert {r["k"]: (r["v"], r["op"]) for r in table.read(spark).collect()} == live
-
-
 def test_preaggregation_and_large_dimension_streams(spark, tiny, scratch):
     from clickwell.plans import enrichment
 
