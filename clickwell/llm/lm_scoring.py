@@ -27,7 +27,7 @@ from clickwell.llm.language_id import tree_table
 from clickwell.llm.word_grams import BackoffTable, Words, context, find, shorter, summed, tagged
 from clickwell.session import run_dir
 
-WORD, PHRASE, GRAM, CONTEXT = 0, 1, 2, 3
+WORD, PHRASE, GRAM, CONTEXT, LANGUAGE = 0, 1, 2, 3, 4
 #: In place of a language's number: texts that name none, and the ends of texts.
 NO_LANGUAGE = -1
 SPACE = np.uint64(32)
@@ -117,13 +117,6 @@ def only_here(words: Words, learn: np.ndarray, n: np.ndarray) -> np.ndarray:
     return taught[alone[tokens]]
 
 
-def language_shares(documents: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The languages and each one's share of the bytes of its labelled texts."""
-    sizes = sorted(documents.groupBy("lang").agg(F.sum(F.octet_length("text") + 1)).collect())
-    shares = np.array([size for _, size in sizes], dtype="float64")
-    return [lang for lang, _ in sizes], shares / shares.sum() if sizes else np.ones(1)
-
-
 def contexts_of(grams: np.ndarray, order: int) -> np.ndarray:
     """The distinct contexts of grams with up to ``order`` context bytes."""
     n_bytes = grams >> np.uint64(56)
@@ -131,12 +124,12 @@ def contexts_of(grams: np.ndarray, order: int) -> np.ndarray:
 
 
 def with_contexts(contexts: DataFrame, grams: DataFrame) -> DataFrame:
-    """For each block, all ``grams`` (``key``, ``lang``, ``n``) that continue one
+    """For each block, all ``grams`` (``key``, ``spoken``) that continue one
     of its ``contexts`` (``block``, ``key``): what the trie and the trees need to
     give the block's words the same probabilities as with all grams."""
     before = F.shiftrightunsigned("key", 56) - 1
     continued = F.expr("key & (shiftleft(1L, cast(8 * (shiftrightunsigned(key, 56) - 1) as int)) - 1)") + before * F.lit(1 << 56)
-    return contexts.select("block", F.col("key").alias("context")).join(grams.withColumn("context", continued), "context").select("block", "lang", "key", "n")
+    return contexts.select("block", F.col("key").alias("context")).join(grams.withColumn("context", continued), "context").select("block", "key", "spoken")
 
 
 def likelier_in(words: Words, trees: BackoffTable, shares: np.ndarray, foreign: float = 0.01) -> np.ndarray:
@@ -160,7 +153,7 @@ def by_bytes(words: Words, grams: np.ndarray, langs: np.ndarray, counts: np.ndar
     return spelled, likelier_in(words, tree_table(in_trees, seen, order), shares)
 
 
-def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> DataFrame:
+def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 8) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score`` of every row of ``documents``, which has
     ``doc_id``, ``text``, ``lang`` and ``held_out``; all rows not held out teach,
@@ -179,8 +172,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
     spark, folder = documents.sparkSession, run_dir(documents.sparkSession, "lm-scoring")
     text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     n_bytes, n_train = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
-    labelled = documents.where("not held_out and text is not null and lang is not null").select("lang", "text")
-    languages, shares = language_shares(labelled)
+    languages = sorted(row.lang for row in documents.where("not held_out and text is not null and lang is not null").select("lang").distinct().collect())
     number = F.coalesce(F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1, F.lit(NO_LANGUAGE)) if languages else F.lit(NO_LANGUAGE)
     n_blocks = n_bytes // (block_mb << 20) + 1
     blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int").alias("block"),
@@ -194,6 +186,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
         tokens = words.of_token[np.repeat(learn, np.diff(words.bounds))]
         seen = np.bincount(tokens, minlength=len(words.keys))
         lang = np.asarray(table.column("lang"))
+        n_spoken = np.bincount(np.repeat(lang, np.diff(words.bounds))[np.repeat(learn & (lang != NO_LANGUAGE), np.diff(words.bounds))], minlength=len(languages))
         grams, counts, spoken = [END], [np.full(2, learn.sum())], [np.full(2, NO_LANGUAGE)]
         for number in np.unique(lang[learn]):
             tokens = words.of_token[np.repeat(learn & (lang == number), np.diff(words.bounds))]
@@ -205,18 +198,23 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
         contexts = contexts_of(np.concatenate([grams, new]), order)
         phrases, _, bounds = words.phrases()
         phrases, counted = summed(phrases, np.repeat(learn, np.diff(bounds)).astype("int64"))
-        sizes = [len(seen), len(phrases), len(grams), len(contexts)]
-        keys = np.concatenate([words.keys, phrases, grams, contexts])
+        sizes = [len(seen), len(phrases), len(grams), len(contexts), len(n_spoken)]
+        keys = np.concatenate([words.keys, phrases, grams, contexts, np.arange(len(n_spoken), dtype="uint64")])
         langs = np.full(len(keys), NO_LANGUAGE, dtype="int32")
         langs[sizes[0] + sizes[1]:][:sizes[2]] = np.concatenate(spoken)
-        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py(), dtype="int32"), "kind": np.repeat(np.array([WORD, PHRASE, GRAM, CONTEXT], dtype="int32"), sizes),
-                         "lang": langs, "key": keys.view("int64"), "n": np.concatenate([seen, counted, counts, np.zeros(len(contexts), dtype="int64")])})
+        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py(), dtype="int32"), "kind": np.repeat(np.array([WORD, PHRASE, GRAM, CONTEXT, LANGUAGE], dtype="int32"), sizes),
+                         "lang": langs, "key": keys.view("int64"), "n": np.concatenate([seen, counted, counts, np.zeros(len(contexts), dtype="int64"), n_spoken])})
 
     listed = "block int, kind int, lang int, key long, n long"
     blocks.groupBy("block").applyInArrow(count, listed).write.parquet(f"{folder}/counts")
     counts = spark.read.schema(listed).parquet(f"{folder}/counts")
     grams = counts.where(f"kind = {GRAM} and n > 0").groupBy("key", "lang").agg(F.sum("n").alias("n"))
-    grams = with_contexts(counts.where(f"kind = {CONTEXT}"), grams).withColumn("kind", F.lit(GRAM))
+    grams = grams.groupBy("key").agg(F.collect_list(F.struct("lang", "n")).alias("spoken"))
+    grams = with_contexts(counts.where(f"kind = {CONTEXT}"), grams).select("block", F.lit(GRAM).alias("kind"), "key", F.lit(None).cast("long").alias("n"), "spoken")
+    spoken_words = dict(counts.where(f"kind = {LANGUAGE}").groupBy("key").agg(F.sum("n")).collect())
+    # Each language's share of the words, as its factor applies to words. One word more each, so that none is zero.
+    shares = np.array([spoken_words.get(number, 0) + 1 for number in range(len(languages))], dtype="float64") if languages else np.ones(1)
+    shares /= shares.sum()
 
     same = Window.partitionBy("kind", "key")
     counts.where(f"kind in ({WORD}, {PHRASE})").select("block", "kind", "key", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")).write.parquet(
@@ -232,12 +230,18 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
 
     def score(table, known):
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         if not len(table):
             return pa.table({f.name: pa.array([], f.type) for f in schema})
         words = Words(table.column("text").to_pylist())
         learn = ~np.asarray(table.column("held_out")).astype(bool)
-        kinds, langs, keys, counts = (np.asarray(known.column(c)) for c in ("kind", "lang", "key", "n"))
+        grams, listed = known.filter(pc.equal(known.column("kind"), GRAM)), known.filter(pc.not_equal(known.column("kind"), GRAM))
+        by_gram = grams.column("spoken").combine_chunks()
+        gram_of, by_gram = np.repeat(np.asarray(grams.column("key")), np.asarray(pc.list_value_length(by_gram))), by_gram.flatten()
+        spelled, likelier = by_bytes(words, gram_of.view("uint64"), np.asarray(by_gram.field("lang")), np.asarray(by_gram.field("n")), shares, order)
+        del known, grams, gram_of, by_gram
+        kinds, keys, counts = (np.asarray(listed.column(c)) for c in ("kind", "key", "n"))
 
         def corpus_count(kind, wanted):
             own = kinds == kind
@@ -245,9 +249,6 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
             by_key = np.argsort(listed)
             return n[by_key][np.searchsorted(listed, wanted, sorter=by_key)] if len(wanted) else np.zeros(0)
 
-        listed = kinds != GRAM
-        spelled, likelier = by_bytes(words, keys[~listed].view("uint64"), langs[~listed], counts[~listed], shares, order)
-        kinds, keys, counts = kinds[listed], keys[listed], counts[listed]
         n = corpus_count(WORD, words.keys)
         base = words.per_text(np.log10((n + 0.1) / all_mass)) + end_base
         phrases, first, bounds = words.phrases()
@@ -274,7 +275,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 16) -> Dat
 
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    known = dictionary.select("block", "kind", F.lit(NO_LANGUAGE).alias("lang"), "key", "n").unionByName(grams)
+    known = dictionary.select("block", "kind", "key", "n", F.lit(None).cast("array<struct<lang: int, n: bigint>>").alias("spoken")).unionByName(grams)
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -138,13 +138,17 @@ def judge_quality(documents: DataFrame, labels: DataFrame, quantile: float = 0.9
         nothing = F.lit(None).cast("double")
         return documents.withColumns({"perplexity": nothing, "threshold": nothing, "keep": has_words}).drop("text")
     repeated = repeated_share(taught)
-    known = perplexities(documents.select("doc_id", "lang", "text").join(trusted, "doc_id", "left_semi"), model, repeated)
+    # Texts are scored where they lie; only ids and scores meet the trusted ids.
+    scored = materialize(perplexities(documents.select("doc_id", "lang", "text"), model, repeated))
+    known = scored.join(trusted, "doc_id", "left_semi")
     # One row per language, and one without a language for all others.
     limits = known.where("perplexity is not null").groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold"))
     limits = {row.lang: row.threshold for row in limits.collect()}
     elsewhere = F.lit(max(limits.values(), default=float("inf")))
     by_language = [F.when(F.col("lang") == lang, F.lit(limit)) for lang, limit in limits.items() if lang is not None]
-    judged = perplexities(documents, model, repeated).withColumn("threshold", F.coalesce(*by_language, elsewhere))
+    # Rows with more columns are scored again, which is cheaper than storing them with their scores.
+    judged = scored if len(documents.columns) == 3 else perplexities(documents, model, repeated)
+    judged = judged.withColumn("threshold", F.coalesce(*by_language, elsewhere))
     return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 

@@ -256,15 +256,26 @@ def test_part_of_the_trie_predicts_like_the_whole(spark):
     grams, counts = taught.gram_counts(np.bincount(taught.of_token), order)
     words = Words([b"kalo wel zz schuka", sentence(random.Random(5)).encode()])
     contexts = lm_scoring.contexts_of(words.gram_counts(np.ones(len(words.keys), dtype="int64"), order)[0], order)
-    whole = spark.createDataFrame([(int(g), 0, int(n)) for g, n in zip(grams, counts, strict=True)], "key long, lang int, n long")
+    whole = spark.createDataFrame([(int(g), int(n)) for g, n in zip(grams, counts, strict=True)], "key long, spoken long")
     part = lm_scoring.with_contexts(spark.createDataFrame([(0, int(c)) for c in contexts], "block int, key long"), whole).toPandas()
     assert len(part) < len(grams)
-    keys, n = part["key"].to_numpy().view("uint64"), part["n"].to_numpy()
+    keys, n = part["key"].to_numpy().view("uint64"), part["spoken"].to_numpy()
     assert np.allclose(lm_scoring.ContextTrie(keys, n, order).of_words(words), lm_scoring.ContextTrie(grams, counts, order).of_words(words))
     trees = [language_id.tree_table(np.sort(g), c[np.argsort(g)][:, None].astype(float), order) for g, c in ((keys, n), (grams, counts))]
     assert np.allclose(trees[0].of_words(words), trees[1].of_words(words))
 
 
+def test_word_probabilities_of_each_language_sum_to_one():
+    by_language = [texts_of(400, seed=2, lang=lang) for lang in SYLLABLES]
+    words, taught = Words([t.encode() for texts in by_language for t in texts]), [Words([t.encode() for t in texts]) for texts in by_language]
+    found = [w.gram_counts(np.bincount(w.of_token), 4) for w in taught]
+    shares = np.array([len(w.of_token) for w in taught]) / len(words.of_token)
+    grams, counts = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    _, likelier = lm_scoring.by_bytes(words, grams, np.repeat([0, 1], [len(g) for g, _ in found]), counts, shares, 4)
+    known = np.bincount(words.of_token) / len(words.of_token)
+    assert (known[:, None] * np.exp(likelier)).sum(axis=0) == pytest.approx([1, 1], abs=0.005)
+
+
 def test_base_score_and_counts(spark):
     from collections import Counter
     from math import log10
