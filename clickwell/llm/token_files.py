@@ -48,8 +48,8 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer_file: str, end
                        block_ids: int = 1 << 16) -> None:
     """Write the ids of all documents, each followed by ``end_id``, to ``path``.
 
-    Documents are range-partitioned and sorted by ``doc_id`` (repeated ids by
-    a hash of the text, null ids first); each partition writes its own blocks.
+    Documents are range-partitioned and sorted by ``doc_id`` (repeated ids, which
+    share a partition, by a hash of the text, null ids first); each partition writes its own blocks.
     Null text counts as empty. Other columns are ignored.
     """
     end = end_id.to_bytes(4, "little")
@@ -82,8 +82,7 @@ def write_token_blocks(documents: DataFrame, path: str, tokenizer_file: str, end
             yield block()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(blocks, BLOCKS).write.option(
+    texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(blocks, BLOCKS).write.option(
         "compression", "none").parquet(path)
 
 

@@ -17,18 +17,8 @@ from collections.abc import Iterable
 CACHED_WORDS = 800_000
 
 
-
-def _plain(word: bytes) -> tuple[bytes, ...]:
-    """A word as parts that have ids of their own and occur more often.
-
-    A comma or full stop after letters and digits is a token by itself, and
-    capitals don't matter to a tokenizer that lower-cases. Words with other
-    signs stay whole: signs in a row belong together, and special tokens are
-    written with them."""
-    body, last = word[:-1], word[-1:]
-    if last in b",." and body.isalnum():
-        return body.lower(), last
-    return (word.lower() if word.isalnum() else word,)
+#: Signs that are a token by themselves after letters and digits.
+SIGNS = (b",", b".")
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -50,13 +40,26 @@ class WordEncoder:
         split = [text.split() for text in texts]
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = {word: _plain(word) for word in set().union(*split).difference(self.ids)} if split else {}
-        plain = list({part for parts in new.values() for part in parts}.difference(self.ids))
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in plain], add_special_tokens=False)
-        self.ids.update(zip(plain, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-        self.ids.update((word, b"".join(map(self.ids.__getitem__, parts))) for word, parts in new.items())
+        self._learn(set().union(*split).difference(self.ids))
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
+    def _learn(self, new: set[bytes]) -> None:
+        """Add words to the dictionary.
+
+        Many words have the ids of one that occurs more often: capitals don't
+        matter to a tokenizer that lower-cases, and a comma or full stop after
+        letters and digits is a token by itself. Words with other signs stay whole:
+        signs in a row belong together, and special tokens are written with them."""
+        letters = [word for word in new if word.isalnum()]
+        signed = [word for word in new.difference(letters) if word.endswith(SIGNS) and word[:-1].isalnum()]
+        lower, bodies = [word.lower() for word in letters], [word[:-1].lower() for word in signed]
+        plain = list(new.difference(letters, signed).union(lower, bodies, SIGNS).difference(self.ids))
+        encoded = self.tokenizer.encode_batch_fast([word.decode("utf-8", "replace") for word in plain], add_special_tokens=False)
+        self.ids.update(zip(plain, [array("I", e.ids).tobytes() for e in encoded], strict=True))
+        self.ids.update(zip(letters, map(self.ids.__getitem__, lower), strict=True))
+        signs = {sign[0]: self.ids[sign] for sign in SIGNS}
+        self.ids.update(zip(signed, [self.ids[body] + signs[word[-1]] for word, body in zip(signed, bodies, strict=True)], strict=True))
+
 
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """This Python worker's encoder for the file, made at first use."""
