@@ -124,12 +124,12 @@ def contexts_of(grams: np.ndarray, order: int) -> np.ndarray:
 
 
 def with_contexts(contexts: DataFrame, grams: DataFrame) -> DataFrame:
-    """For each block, all ``grams`` (``key``, ``spoken``) that continue one
+    """For each block, all ``grams`` (``key``, ``lang``, ``n``) that continue one
     of its ``contexts`` (``block``, ``key``): what the trie and the trees need to
     give the block's words the same probabilities as with all grams."""
     before = F.shiftrightunsigned("key", 56) - 1
     continued = F.expr("key & (shiftleft(1L, cast(8 * (shiftrightunsigned(key, 56) - 1) as int)) - 1)") + before * F.lit(1 << 56)
-    return contexts.select("block", F.col("key").alias("context")).join(grams.withColumn("context", continued), "context").select("block", "key", "spoken")
+    return contexts.select("block", F.col("key").alias("context")).join(grams.withColumn("context", continued), "context").select("block", "lang", "key", "n")
 
 
 def likelier_in(words: Words, trees: BackoffTable, shares: np.ndarray, foreign: float = 0.01) -> np.ndarray:
@@ -209,8 +209,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 8) -> Data
     blocks.groupBy("block").applyInArrow(count, listed).write.parquet(f"{folder}/counts")
     counts = spark.read.schema(listed).parquet(f"{folder}/counts")
     grams = counts.where(f"kind = {GRAM} and n > 0").groupBy("key", "lang").agg(F.sum("n").alias("n"))
-    grams = grams.groupBy("key").agg(F.collect_list(F.struct("lang", "n")).alias("spoken"))
-    grams = with_contexts(counts.where(f"kind = {CONTEXT}"), grams).select("block", F.lit(GRAM).alias("kind"), "key", F.lit(None).cast("long").alias("n"), "spoken")
+    grams = with_contexts(counts.where(f"kind = {CONTEXT}"), grams).withColumn("kind", F.lit(GRAM))
     spoken_words = dict(counts.where(f"kind = {LANGUAGE}").groupBy("key").agg(F.sum("n")).collect())
     # Each language's share of the words, as its factor applies to words. One word more each, so that none is zero.
     shares = np.array([spoken_words.get(number, 0) + 1 for number in range(len(languages))], dtype="float64") if languages else np.ones(1)
@@ -237,10 +236,9 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 8) -> Data
         words = Words(table.column("text").to_pylist())
         learn = ~np.asarray(table.column("held_out")).astype(bool)
         grams, listed = known.filter(pc.equal(known.column("kind"), GRAM)), known.filter(pc.not_equal(known.column("kind"), GRAM))
-        by_gram = grams.column("spoken").combine_chunks()
-        gram_of, by_gram = np.repeat(np.asarray(grams.column("key")), np.asarray(pc.list_value_length(by_gram))), by_gram.flatten()
-        spelled, likelier = by_bytes(words, gram_of.view("uint64"), np.asarray(by_gram.field("lang")), np.asarray(by_gram.field("n")), shares, order)
-        del known, grams, gram_of, by_gram
+        del known
+        spelled, likelier = by_bytes(words, np.asarray(grams.column("key")).view("uint64"), np.asarray(grams.column("lang")), np.asarray(grams.column("n")), shares, order)
+        del grams
         kinds, keys, counts = (np.asarray(listed.column(c)) for c in ("kind", "key", "n"))
 
         def corpus_count(kind, wanted):
@@ -275,7 +273,7 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 8) -> Data
 
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    known = dictionary.select("block", "kind", "key", "n", F.lit(None).cast("array<struct<lang: int, n: bigint>>").alias("spoken")).unionByName(grams)
+    known = dictionary.select("block", "kind", F.lit(NO_LANGUAGE).alias("lang"), "key", "n").unionByName(grams)
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
