@@ -83,8 +83,8 @@ def access_log_wide_decode(spark: SparkSession, data_dir: str, console_rows: int
     skip malformed lines, stamp processing time, print to the console.
 
     Each micro-batch is decoded once (spread over the cores when it arrives in
-    few partitions) into the run's result table, and its first
-    ``console_rows`` rows are printed to the console from there.
+    few partitions) into the run's result table, and printed from there: every
+    row on the executors, or ``console_rows`` rows on the driver's console.
     """
     ensure_utc(spark)
     work = work or run_dir(spark, "access_log_wide_decode")
