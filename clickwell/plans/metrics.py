@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.timefmt import epoch_millis_to_timestamp
 from clickwell.plans import expected_sql as _sql
-from clickwell.operators import aggregates, logs, watermarks, windows
+from clickwell.operators import aggregates, logs, periods, watermarks, windows
 from clickwell.operators.aggregates import Measure
 from clickwell.plans.access_log import POSITION, click_events, unique_click_events, wide_click_events
 from clickwell.session import ensure_utc, materialize, run_dir
@@ -66,6 +66,19 @@ def daily_distinct_stream(spark: SparkSession, data_dir: str, disorder: str = "3
     return spark.read.schema(rows.schema).parquet(out)
 
 
+def period_active_users(spark: SparkSession, data_dir: str, longest: int = 31, work: str | None = None) -> DataFrame:
+    """Exact distinct users per site and period of up to ``longest`` days.
+
+    The log is read once, to write each day's bitmaps to ``day_summaries`` in the
+    run's folder; all periods are counted from those, as is any longer one with
+    ``periods.active_users``."""
+    work = work or run_dir(spark, "period_active_users")
+    events = click_events(spark, data_dir).where("ts is not null").withColumn("day", F.substring("tss", 1, 10))
+    summaries = periods.day_summaries(events)
+    summaries.write.mode("overwrite").partitionBy("day").parquet(f"{work}/day_summaries")
+    return periods.all_periods(spark.read.schema(summaries.schema).parquet(f"{work}/day_summaries"), longest)
+
+
 def second_preaggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per site and minute, reduced first to one-second partials."""
     events = unique_click_events(spark, data_dir).where(F.col("ts").isNotNull())
@@ -400,3 +413,11 @@ FROM unique_click_events GROUP BY ALL"""
 ALL_CLICK_EVENTS_SQL = _EVENTS + f"SELECT {_sql.TYPED} FROM click_events"
 
 ALL_LINES_SQL = """SELECT log_partition, log_offset, timezone('UTC', log_time) AS log_time, line FROM access_lines"""
+
+PERIOD_USERS_SQL = f"""{_sql.CLICK_EVENTS_CTE}, _days AS (
+  SELECT DISTINCT siteId, userId, tss[1:10] AS day FROM click_events WHERE ts IS NOT NULL
+), _site_days AS (SELECT DISTINCT siteId, day FROM _days)
+SELECT f.siteId, f.day AS first_day, l.day AS last_day, count(DISTINCT d.userId) AS uv
+FROM _site_days f JOIN _site_days l ON l.siteId IS NOT DISTINCT FROM f.siteId AND l.day >= f.day AND l.day::DATE - f.day::DATE < 31
+JOIN _days d ON d.siteId IS NOT DISTINCT FROM f.siteId AND d.day BETWEEN f.day AND l.day
+GROUP BY ALL"""
