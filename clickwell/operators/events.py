@@ -197,19 +197,23 @@ def field_names(events: DataFrame) -> list[str]:
     return sorted(r["name"] for r in names.collect())
 
 
-def wide_columns(events: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
-    """One text column per field name in ``names``. Column names don't depend on
+def column_names(names: list[str], keep: list[str]) -> list[str]:
+    """A column name for each field name. Column names don't depend on
     case, so of names that differ only in case, or equal a ``keep`` column, the
     later ones get the suffix ``_2``, ``_3`` and so on."""
-    keep = list(keep or ["log_partition", "log_offset"])
-    taken = {c.lower() for c in keep}
-    columns = [F.col(c) for c in keep]
+    taken, columns = {c.lower() for c in keep}, []
     for name in names:
         column, number = name, 1
         while column.lower() in taken:
             number += 1
             column = f"{name}_{number}"
         taken.add(column.lower())
-        columns.append(value_text(F.col("obj").getItem(name)).alias(column))
-    return events.select(*columns)
+        columns.append(column)
+    return columns
+
 
+def wide_columns(events: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
+    """One text column per field name in ``names``, called as ``column_names`` says."""
+    keep = list(keep or ["log_partition", "log_offset"])
+    fields = [value_text(F.col("obj").getItem(name)).alias(column) for name, column in zip(names, column_names(names, keep), strict=True)]
+    return events.select(*keep, *fields)
