@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -96,6 +98,20 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside remove their shuffle files when they end, rather
+    than when the driver next collects garbage. For jobs that write a table and
+    go on from it; the shuffles of a running query stay, so lost executors do no harm."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` inside the shared folder."""
     path = f"{shared_dir(spark)}/clickwell-runs/{job}/{uuid.uuid4().hex}"
