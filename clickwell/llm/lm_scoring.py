@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from clickwell.llm.language_id import tree_table
 from clickwell.llm.word_grams import BackoffTable, Words, context, find, shorter, summed, tagged
-from clickwell.session import run_dir
+from clickwell.session import run_dir, shuffles_removed
 
 WORD, PHRASE, GRAM, CONTEXT, LANGUAGE = 0, 1, 2, 3, 4
 #: In place of a language's number: texts that name none, and the ends of texts.
@@ -206,7 +206,8 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 8) -> Data
                          "lang": langs, "key": keys.view("int64"), "n": np.concatenate([seen, counted, counts, np.zeros(len(contexts), dtype="int64"), n_spoken])})
 
     listed = "block int, kind int, lang int, key long, n long"
-    blocks.groupBy("block").applyInArrow(count, listed).write.parquet(f"{folder}/counts")
+    with shuffles_removed(spark):
+        blocks.groupBy("block").applyInArrow(count, listed).write.parquet(f"{folder}/counts")
     counts = spark.read.schema(listed).parquet(f"{folder}/counts")
     grams = counts.where(f"kind = {GRAM} and n > 0").groupBy("key", "lang").agg(F.sum("n").alias("n"))
     grams = with_contexts(counts.where(f"kind = {CONTEXT}"), grams).withColumn("kind", F.lit(GRAM))
@@ -216,8 +217,10 @@ def score_texts(documents: DataFrame, order: int = 4, block_mb: int = 8) -> Data
     shares /= shares.sum()
 
     same = Window.partitionBy("kind", "key")
-    counts.where(f"kind in ({WORD}, {PHRASE})").select("block", "kind", "key", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")).write.parquet(
-        f"{folder}/dictionary")
+    listings = counts.where(f"kind in ({WORD}, {PHRASE})").select(
+        "block", "kind", "key", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first"))
+    with shuffles_removed(spark):
+        listings.write.parquet(f"{folder}/dictionary")
     dictionary = spark.read.schema("block int, kind int, key long, n long, first boolean").parquet(f"{folder}/dictionary")
     totals = {kind: counted for kind, *counted in dictionary.where("first").groupBy("kind").agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1)).collect()}
     (n_words, n_distinct, n_single), (n_phrases, new_phrases, _) = totals.get(WORD, (0, 0, 0)), totals.get(PHRASE, (0, 0, 0))
