@@ -138,6 +138,16 @@ def site_versions(sites: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def product_versions(changes: DataFrame) -> DataFrame:
+    """``op`` and the typed columns of each product offer's states, with the time
+    from which each holds (``es``) and that of the next one (``until``, null for
+    the last). Of changes at one time the last one counts. A deletion is a state too."""
+    keyed = changes.where((F.col("table_name") == PRODUCT_TABLE) & F.col("es").isNotNull()).withColumn("_gid", strict_bigint(F.col("row").getItem("groupon_id")))
+    states = keyed.where("_gid is not null").groupBy("_gid", "es").agg(F.max_by(F.struct("op", "row"), F.struct("log_partition", "log_offset", "pos")).alias("_state"))
+    until = F.lead("es").over(Window.partitionBy("_gid").orderBy("es"))
+    return states.select("es", until.alias("until"), "_state.*").select("es", "until", "op", *typed_product())
+
+
 def price_changes(changes: DataFrame) -> DataFrame:
     """Every sale-price change of a product offer, re-sent messages once."""
     updates = changes.where(

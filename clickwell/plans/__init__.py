@@ -1,9 +1,9 @@
 """Complete jobs. ``JOBS`` maps each job name to its function of
 (session, data folder) returning a DataFrame."""
 
-from clickwell.plans import access_log, app_events, binlog, carts, column_functions, delivery, enrichment, journeys, metrics, offers, school, searches, subjects, topic_health, warehouse
+from clickwell.plans import access_log, app_events, binlog, carts, column_functions, delivery, enrichment, journeys, margins, metrics, offers, school, searches, subjects, topic_health, warehouse
 
-_MODULES = [access_log, app_events, binlog, carts, column_functions, delivery, enrichment, journeys, metrics, offers, school, searches, subjects, topic_health, warehouse]
+_MODULES = [access_log, app_events, binlog, carts, column_functions, delivery, enrichment, journeys, margins, metrics, offers, school, searches, subjects, topic_health, warehouse]
 
 _HELPERS = {"access_lines", "app_events", "changes", "click_events", "common_events", "merch_records", "with_message_ids", "kept_within_ttl", "keyed_timers", "newest_rows",
             "parsed_events", "typed_merch", "unique_click_events", "wide_click_events", "attribution_pairs", "on_time",
