@@ -13,25 +13,37 @@ Rules, for a query string ``q`` (callers delete '%' first where the job says so)
 * ``%+1`` is malformed too, though the decoder would read a signed number;
 * when a key repeats, the last kept piece wins.
 
-The map is built with ``aggregate`` so the last duplicate wins without
-changing the session's map-key deduplication policy. Everything runs inside
-the JVM; no Python worker is involved.
+The kept pieces are found by one pattern, without splitting the query string
+piece by piece, and only the values that are asked for are decoded: a job that
+needs a few parameters (``param_values``) never builds the map. Everything runs
+inside the JVM; no Python worker is involved.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# SQL expression of the decoder; ``{q}`` is the query-string column.
-QUERY_PARAMS_SQL = r"""aggregate(
-  filter(
-    transform(split({q}, '&', -1), piece -> split(regexp_replace(piece, '=+$', ''), '=', -1)),
-    parts -> size(parts) = 2),
+# A kept piece: a key, one '=', a value, and any trailing '='.
+KEPT_PIECE = "(?:^|&)([^=&]*+)=([^=&]++)=*+(?![^&])"
+
+# Keys and values of the kept pieces, last piece first, of the query-string column ``{q}``. They
+# are the only element of an array: folding it binds them to a name, so that they are found once.
+PIECES_SQL = rf"""array(struct(
+    reverse(regexp_extract_all({{q}}, '{KEPT_PIECE}', 1)) AS keys,
+    reverse(regexp_extract_all(replace({{q}}, '\\x', '%'), '{KEPT_PIECE}', 2)) AS vals))"""
+
+# SQL expression of the whole map.
+QUERY_PARAMS_SQL = f"""aggregate(
+  {PIECES_SQL},
   cast(map() AS MAP<STRING, STRING>),
-  (acc, parts) -> map_concat(
-    map_filter(acc, (k, v) -> k != parts[0]),
-    map(parts[0], if(instr(replace(parts[1], '\\x', '%'), '%+') > 0, null, try_url_decode(replace(parts[1], '\\x', '%'))))))"""
+  (acc, found) -> map_from_arrays(
+    reverse(array_distinct(found.keys)),
+    transform(
+      transform(reverse(array_distinct(found.keys)), k -> get(found.vals, array_position(found.keys, k) - 1)),
+      v -> if(instr(v, '%+') > 0, null, try_url_decode(v)))))"""
 
 DEFAULT_FUNCTION_NAME = "split_query_params"
 
@@ -41,6 +53,18 @@ def query_params(column_name: str) -> Column:
     return F.expr(QUERY_PARAMS_SQL.format(q=f"`{column_name}`"))
 
 
+def read_params(q: str, result: Callable[[Column], Column], result_type: str) -> Column:
+    """``result`` of the kept pieces of the SQL expression ``q``; it reads them with ``param_values``."""
+    return F.aggregate(F.expr(PIECES_SQL.format(q=q)), F.lit(None).cast(result_type), lambda _, found: result(found))
+
+
+def param_values(found: Column, keys: list[str], absent: str) -> Column:
+    """Array of the decoded value of each key, ``absent`` where there is no such parameter."""
+    texts = F.transform(F.array(*[F.lit(key) for key in keys]), lambda key: F.coalesce(
+        F.get(found["vals"], F.array_position(found["keys"], key) - 1), F.lit(absent)))
+    return F.transform(texts, lambda text: F.when(~text.contains("%+"), F.try_url_decode(text)))
+
+
 def with_query_params(df: DataFrame, source: str, target: str = "params") -> DataFrame:
     return df.withColumn(target, query_params(source))
 

@@ -18,7 +18,7 @@ Two decoding profiles exist side by side:
   -1, and stamp processing time.
 
 Everything is one projection over the scan: no shuffle and no Python. The
-parameter map is computed once per line and read many times.
+parameters are found once per line.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.numbers import strict_bigint, strict_double
 from clickwell.functions.once import compute_once
-from clickwell.functions.querystring import QUERY_PARAMS_SQL, query_params
+from clickwell.functions.querystring import param_values, query_params, read_params
 from clickwell.functions.timefmt import format_epoch_millis
 
 DEFAULT_HOST = "track.shop.example"
@@ -103,9 +103,11 @@ def split_fields(line: Column) -> Column:
     separators has no fields; an empty line has one empty field.
     """
     cleaned = F.replace(line, F.lit("%"), F.lit(""))
-    trimmed = F.regexp_replace(cleaned, r"\|+$", "")
+    trimmed = F.rtrim(cleaned, F.lit("|"))
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
+        # Most lines end in a parameter and need no trimming.
+        .when(~F.right(line, F.lit(1)).isin("|", "%"), F.split(cleaned, r"\|", -1))
         .when((trimmed == "") & (cleaned != ""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, r"\|", -1))
     )
@@ -176,23 +178,28 @@ def query_param_rows(params: DataFrame) -> DataFrame:
     )
 
 
-def _param(params: Column, key: str, kind: str, absent_number: str) -> Column:
-    present = F.map_contains_key(params, key)
-    value = params.getItem(key)
-    if kind == "string":
-        return F.when(present, value).otherwise(F.lit(""))
-    text = F.when(present, value).otherwise(F.lit(absent_number))
-    return strict_bigint(text) if kind == "bigint" else strict_double(text)
+def _read_params(q: str, spec: list[tuple[str, str, str]], absent_number: str) -> Column:
+    """The parameters of ``spec``, as one array per type.
 
+    Whole arrays are converted at once: as many separate column expressions
+    would make a generated method too long for the JVM to compile."""
+    keys = {kind: [key for _, key, k in spec if k == kind] for kind in ("bigint", "double", "string")}
+    return read_params(q, lambda found: F.struct(
+        F.transform(param_values(found, keys["bigint"], absent_number), strict_bigint).alias("bigint"),
+        F.transform(param_values(found, keys["double"], absent_number), strict_double).alias("double"),
+        param_values(found, keys["string"], "").alias("string"),
+    ), "struct<bigint: array<bigint>, double: array<double>, string: array<string>>")
 
-def _typed_columns(keep: list[str], spec: list[tuple[str, str, str]], absent_number: str,
-                   day: bool = False) -> list[Column]:
-    params = F.col("_params")
+
+def _typed_columns(keep: list[str], spec: list[tuple[str, str, str]], day: bool = False) -> list[Column]:
     tss = format_epoch_millis(F.col("ts"))
     columns = [F.col(c) for c in keep] + [F.col("ts"), tss.alias("tss")]
     if day:
         columns.append(F.substring(tss, 1, 10).alias("tssDay"))
-    columns += [_param(params, key, kind, absent_number).alias(name) for name, key, kind in spec]
+    seen = {"bigint": 0, "double": 0, "string": 0}
+    for name, _, kind in spec:
+        columns.append(F.get(F.col("_params")[kind], seen[kind]).alias(name))
+        seen[kind] += 1
     return columns
 
 
@@ -201,16 +208,16 @@ def typed_click_events(topic: DataFrame, host: str = DEFAULT_HOST, keep: list[st
 
     ``ts`` is field 4 with '.' deleted; ``tss`` renders it to the second. A
     present value that is not an integer (or decimal, for latitude and
-    longitude) gives NULL; an absent key gives 0, 0.0 or ''. The parameter map
-    is built once per line, also when callers filter on typed columns.
+    longitude) gives NULL; an absent key gives 0, 0.0 or ''. The parameters
+    are read once per line, also when callers filter on typed columns.
     """
     keep = list(keep or [])
     kept = classify_lines(topic, host, keep).where(F.col("reason").isNull())
     staged = compute_once(kept, {
         "ts": strict_bigint(F.replace(field(F.col("fields"), 4), F.lit("."), F.lit(""))),
-        "_params": F.expr(QUERY_PARAMS_SQL.format(q="get(fields, 14)")),
+        "_params": _read_params("get(fields, 14)", PROFILE_A_PARAMS, "0"),
     }, keep)
-    return staged.select(*_typed_columns(keep, PROFILE_A_PARAMS, "0"))
+    return staged.select(*_typed_columns(keep, PROFILE_A_PARAMS))
 
 
 def raw_fields(line: Column) -> Column:
@@ -235,9 +242,9 @@ def wide_click_events(topic: DataFrame, keep: list[str] | None = None, proc_time
     table = delimited_log_table(topic, keep).where(F.length("query_string") > 1)
     staged = compute_once(table, {
         "ts": strict_bigint(F.replace(F.col("msec"), F.lit("."), F.lit(""))),
-        "_params": F.expr(QUERY_PARAMS_SQL.format(q="replace(query_string, '%', '')")),
+        "_params": _read_params("replace(query_string, '%', '')", PROFILE_B_PARAMS, "-1"),
     }, keep)
-    columns = _typed_columns(keep, PROFILE_B_PARAMS, "-1", day=True)
+    columns = _typed_columns(keep, PROFILE_B_PARAMS, day=True)
     columns.append((proc_time if proc_time is not None else F.current_timestamp()).alias("procTime"))
     return staged.select(*columns)
 

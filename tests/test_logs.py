@@ -3,6 +3,7 @@ jobs against a row-by-row Python statement of the same rules."""
 
 import contextlib
 import io
+import re
 from collections import Counter
 
 import pytest
@@ -241,3 +242,12 @@ def test_log_jobs_stay_in_the_jvm(spark, tiny, job):
     # The only exchange spreads a single-split table over the cores.
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert all("RoundRobinPartitioning" in line for line in exchanges)
+
+
+def test_generated_code_of_typed_columns_stays_compilable(spark, sf001, capsys):
+    """The JVM interprets methods of more than 8,000 bytes for good."""
+    topic = spark.read.parquet(f"{sf001}/access_lines.parquet")
+    for events in (logs.typed_click_events(topic), logs.wide_click_events(topic)):
+        events.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
