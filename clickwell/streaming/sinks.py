@@ -150,8 +150,9 @@ def _print_rows(rows) -> None:
 def print_every_row(batch: DataFrame) -> None:
     """Print every row on the executor that holds it (the task's console
     stream, which executors forward to their logs), so printing a large batch
-    never moves it to the driver."""
-    batch.foreachPartition(_print_rows)
+    never moves it to the driver. Rows become JSON text before they go to
+    Python, which is much cheaper than passing on every column."""
+    json_messages(batch).rdd.map(lambda row: row.value).foreachPartition(_print_rows)
 
 
 def console_output(num_rows: int | None = None, truncate: bool = False) -> Callable[[DataFrame, int], None]:
