@@ -183,12 +183,14 @@ def _read_params(q: str, spec: list[tuple[str, str, str]], absent_number: str) -
 
     Whole arrays are converted at once: as many separate column expressions
     would make a generated method too long for the JVM to compile."""
-    keys = {kind: [key for _, key, k in spec if k == kind] for kind in ("bigint", "double", "string")}
-    return read_params(q, lambda found: F.struct(
-        F.transform(param_values(found, keys["bigint"], absent_number), strict_bigint).alias("bigint"),
-        F.transform(param_values(found, keys["double"], absent_number), strict_double).alias("double"),
-        param_values(found, keys["string"], "").alias("string"),
-    ), "struct<bigint: array<bigint>, double: array<double>, string: array<string>>")
+    keys: dict[str, list[str]] = {}
+    for _, key, kind in spec:
+        keys.setdefault(kind, []).append(key)
+    convert = {"bigint": strict_bigint, "double": strict_double, "string": lambda text: text}
+    return read_params(q, lambda found: F.struct(*[
+        F.transform(param_values(found, names, "" if kind == "string" else absent_number), convert[kind]).alias(kind)
+        for kind, names in keys.items()
+    ]), f"struct<{', '.join(f'{kind}: array<{kind}>' for kind in keys)}>")
 
 
 def _typed_columns(keep: list[str], spec: list[tuple[str, str, str]], day: bool = False) -> list[Column]:
@@ -203,21 +205,24 @@ def _typed_columns(keep: list[str], spec: list[tuple[str, str, str]], day: bool
     return columns
 
 
-def typed_click_events(topic: DataFrame, host: str = DEFAULT_HOST, keep: list[str] | None = None) -> DataFrame:
+def typed_click_events(topic: DataFrame, host: str = DEFAULT_HOST, keep: list[str] | None = None,
+                       params: list[str] | None = None) -> DataFrame:
     """Profile A: kept lines -> 20 typed columns (plus ``keep`` columns first).
 
     ``ts`` is field 4 with '.' deleted; ``tss`` renders it to the second. A
     present value that is not an integer (or decimal, for latitude and
     longitude) gives NULL; an absent key gives 0, 0.0 or ''. The parameters
     are read once per line, also when callers filter on typed columns.
+    ``params`` names the parameter columns that the caller needs (all by default).
     """
     keep = list(keep or [])
+    spec = [p for p in PROFILE_A_PARAMS if params is None or p[0] in params]
     kept = classify_lines(topic, host, keep).where(F.col("reason").isNull())
     staged = compute_once(kept, {
         "ts": strict_bigint(F.replace(field(F.col("fields"), 4), F.lit("."), F.lit(""))),
-        "_params": _read_params("get(fields, 14)", PROFILE_A_PARAMS, "0"),
+        "_params": _read_params("get(fields, 14)", spec, "0"),
     }, keep)
-    return staged.select(*_typed_columns(keep, PROFILE_A_PARAMS))
+    return staged.select(*_typed_columns(keep, spec))
 
 
 def raw_fields(line: Column) -> Column:

@@ -29,7 +29,7 @@ def live_day_figures(spark: SparkSession, data_dir: str, work: str, trigger: dic
     stream = read_topic_stream(spark, data_dir, "access_lines")
 
     def count(rows: DataFrame, batch_id: int) -> None:
-        events = logs.typed_click_events(spread(rows), keep=["log_time"]).where(F.col("ts").isNotNull())
+        events = logs.typed_click_events(spread(rows), keep=["log_time"], params=["siteId", "userId"]).where(F.col("ts").isNotNull())
         events = events.withColumn("day", F.substring("tss", 1, 10)).where(F.date_format("log_time", "yyyy-MM-dd") <= F.col("day"))
         events.groupBy("day", "siteId", "userId").agg(F.count("*").alias("n")).write.mode("overwrite").parquet(f"{work}/counts/batch_id={batch_id}")
 
@@ -45,7 +45,7 @@ def live_batch_reconciliation(spark: SparkSession, data_dir: str, work: str | No
     work = work or run_dir(spark, "live_batch_reconciliation")
     live = live_day_figures(spark, data_dir, f"{work}/live")
     archive = raw_log_archive(spark, data_dir, work=f"{work}/archive")
-    events = logs.typed_click_events(spread(archive)).where(F.col("ts").isNotNull()).withColumn("day", F.substring("tss", 1, 10))
+    events = logs.typed_click_events(spread(archive), params=["siteId", "userId"]).where(F.col("ts").isNotNull()).withColumn("day", F.substring("tss", 1, 10))
     batch = count_and_distinct(events, ["day", "siteId"], "userId", "pv", "uv")
     none = F.lit(0).cast("bigint")
     # A union, as a join would lose the groups with a null key.

@@ -251,3 +251,11 @@ def test_generated_code_of_typed_columns_stays_compilable(spark, sf001, capsys):
         events.explain("codegen")
         sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) < 8000
+
+
+def test_typed_events_read_only_the_parameters_asked_for(spark, sf001):
+    topic = spark.read.parquet(f"{sf001}/access_lines.parquet")
+    some = logs.typed_click_events(topic, params=["siteId", "userId"])
+    assert some.columns == ["ts", "tss", "userId", "siteId"]
+    assert "flashkilltabid" not in plan_text(some)
+    assert some.exceptAll(logs.typed_click_events(topic).select(some.columns)).isEmpty()
