@@ -15,25 +15,24 @@ Rules, for a query string ``q`` (callers delete '%' first where the job says so)
 
 The kept pieces are found by one pattern, without splitting the query string
 piece by piece, and only the values that are asked for are decoded: a job that
-needs a few parameters (``param_values``) never builds the map. Everything runs
+needs a few parameters (``param_texts``) never builds the map. Everything runs
 inside the JVM; no Python worker is involved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A kept piece: a key, one '=', a value, and any trailing '='.
 KEPT_PIECE = "(?:^|&)([^=&]*+)=([^=&]++)=*+(?![^&])"
 
-# Keys and values of the kept pieces, last piece first, of the query-string column ``{q}``. They
-# are the only element of an array: folding it binds them to a name, so that they are found once.
-PIECES_SQL = rf"""array(struct(
-    reverse(regexp_extract_all({{q}}, '{KEPT_PIECE}', 1)) AS keys,
-    reverse(regexp_extract_all(replace({{q}}, '\\x', '%'), '{KEPT_PIECE}', 2)) AS vals))"""
+# Keys and values of the kept pieces, last piece first, of the query-string expression ``{q}``.
+KEYS_SQL = f"reverse(regexp_extract_all({{q}}, '{KEPT_PIECE}', 1))"
+VALUES_SQL = rf"reverse(regexp_extract_all(replace({{q}}, '\\x', '%'), '{KEPT_PIECE}', 2))"
+
+# Both as the only element of an array: folding it binds them to a name, so that they are found once.
+PIECES_SQL = f"array(struct({KEYS_SQL} AS keys, {VALUES_SQL} AS vals))"
 
 # SQL expression of the whole map.
 QUERY_PARAMS_SQL = f"""aggregate(
@@ -53,16 +52,22 @@ def query_params(column_name: str) -> Column:
     return F.expr(QUERY_PARAMS_SQL.format(q=f"`{column_name}`"))
 
 
-def read_params(q: str, result: Callable[[Column], Column], result_type: str) -> Column:
-    """``result`` of the kept pieces of the SQL expression ``q``; it reads them with ``param_values``."""
-    return F.aggregate(F.expr(PIECES_SQL.format(q=q)), F.lit(None).cast(result_type), lambda _, found: result(found))
+def found_params(q: str) -> dict[str, Column]:
+    """Columns with the keys and the values of the kept pieces of the SQL expression ``q``, for ``param_texts``."""
+    return {"_keys": F.expr(KEYS_SQL.format(q=q)), "_vals": F.expr(VALUES_SQL.format(q=q))}
+
+
+def param_texts(keys: list[str], absent: str) -> Column:
+    """Array of the value of each key, not decoded yet, ``absent`` where there is no such parameter.
+
+    Reads the columns of ``found_params``. The look-ups are plain expressions, which Spark
+    compiles; inside a lambda function they would be interpreted and take most of a job's time."""
+    return F.array(*[F.coalesce(F.get("_vals", F.array_position("_keys", F.lit(key)) - 1), F.lit(absent)) for key in keys])
 
 
-def param_values(found: Column, keys: list[str], absent: str) -> Column:
-    """Array of the decoded value of each key, ``absent`` where there is no such parameter."""
-    texts = F.transform(F.array(*[F.lit(key) for key in keys]), lambda key: F.coalesce(
-        F.get(found["vals"], F.array_position(found["keys"], key) - 1), F.lit(absent)))
-    return F.transform(texts, lambda text: F.when(~text.contains("%+"), F.try_url_decode(text)))
+def decoded(text: Column) -> Column:
+    """URL-decoded value; NULL when an escape is malformed."""
+    return F.when(~text.contains("%+"), F.try_url_decode(text))
 
 
 def with_query_params(df: DataFrame, source: str, target: str = "params") -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.numbers import strict_bigint, strict_double
 from clickwell.functions.once import compute_once
-from clickwell.functions.querystring import param_values, query_params, read_params
+from clickwell.functions.querystring import decoded, found_params, param_texts, query_params
 from clickwell.functions.timefmt import format_epoch_millis
 
 DEFAULT_HOST = "track.shop.example"
@@ -178,19 +178,26 @@ def query_param_rows(params: DataFrame) -> DataFrame:
     )
 
 
-def _read_params(q: str, spec: list[tuple[str, str, str]], absent_number: str) -> Column:
-    """The parameters of ``spec``, as one array per type.
+def _converted(texts: Column, kind: str) -> Column:
+    """The decoded texts as values of their type. Integers without any other character
+    need no decoding, and one cast of the whole array gives the same values."""
+    convert = {"bigint": strict_bigint, "double": strict_double, "string": lambda text: text}[kind]
+    one_by_one = F.transform(texts, lambda text: convert(decoded(text)))
+    if kind != "bigint":
+        return one_by_one
+    return F.when(~F.array_join(texts, "").rlike("[^-0-9]"), texts.try_cast("array<bigint>")).otherwise(one_by_one)
+
+
+def _read_params(found: DataFrame, spec: list[tuple[str, str, str]], absent_number: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``_params``: the parameters of ``spec``, as one array per type.
 
     Whole arrays are converted at once: as many separate column expressions
     would make a generated method too long for the JVM to compile."""
     keys: dict[str, list[str]] = {}
     for _, key, kind in spec:
         keys.setdefault(kind, []).append(key)
-    convert = {"bigint": strict_bigint, "double": strict_double, "string": lambda text: text}
-    return read_params(q, lambda found: F.struct(*[
-        F.transform(param_values(found, names, "" if kind == "string" else absent_number), convert[kind]).alias(kind)
-        for kind, names in keys.items()
-    ]), f"struct<{', '.join(f'{kind}: array<{kind}>' for kind in keys)}>")
+    texts = compute_once(found, {f"_{kind}": param_texts(names, "" if kind == "string" else absent_number) for kind, names in keys.items()}, keep)
+    return compute_once(texts, {"_params": F.struct(*[_converted(F.col(f"_{kind}"), kind).alias(kind) for kind in keys])}, keep)
 
 
 def _typed_columns(keep: list[str], spec: list[tuple[str, str, str]], day: bool = False) -> list[Column]:
@@ -218,11 +225,11 @@ def typed_click_events(topic: DataFrame, host: str = DEFAULT_HOST, keep: list[st
     keep = list(keep or [])
     spec = [p for p in PROFILE_A_PARAMS if params is None or p[0] in params]
     kept = classify_lines(topic, host, keep).where(F.col("reason").isNull())
-    staged = compute_once(kept, {
+    found = compute_once(kept, {
         "ts": strict_bigint(F.replace(field(F.col("fields"), 4), F.lit("."), F.lit(""))),
-        "_params": _read_params("get(fields, 14)", spec, "0"),
+        **found_params("get(fields, 14)"),
     }, keep)
-    return staged.select(*_typed_columns(keep, spec))
+    return _read_params(found, spec, "0", [*keep, "ts"]).select(*_typed_columns(keep, spec))
 
 
 def raw_fields(line: Column) -> Column:
@@ -245,10 +252,11 @@ def wide_click_events(topic: DataFrame, keep: list[str] | None = None, proc_time
     processing time (``current_timestamp()`` unless a column is given)."""
     keep = list(keep or [])
     table = delimited_log_table(topic, keep).where(F.length("query_string") > 1)
-    staged = compute_once(table, {
+    found = compute_once(table, {
         "ts": strict_bigint(F.replace(F.col("msec"), F.lit("."), F.lit(""))),
-        "_params": _read_params("replace(query_string, '%', '')", PROFILE_B_PARAMS, "-1"),
+        **found_params("replace(query_string, '%', '')"),
     }, keep)
+    staged = _read_params(found, PROFILE_B_PARAMS, "-1", [*keep, "ts"])
     columns = _typed_columns(keep, PROFILE_B_PARAMS, day=True)
     columns.append((proc_time if proc_time is not None else F.current_timestamp()).alias("procTime"))
     return staged.select(*columns)

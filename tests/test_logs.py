@@ -229,9 +229,9 @@ def plan_text(df) -> str:
 def test_parameter_map_built_once_even_with_filters(spark, sf001):
     events = access_log.typed_click_events(spark, sf001).where((F.col("userId") > 7) & (F.col("siteId") > 0))
     plan = plan_text(events)
-    assert plan.count("aggregate(") == 1
+    assert plan.count("regexp_extract_all(") == 2  # the keys and the values, each found once
     filters = [line for line in plan.splitlines() if "Filter" in line]
-    assert filters and not any("split(" in line or "aggregate(" in line for line in filters)
+    assert filters and not any(costly in line for costly in ("split(", "aggregate(", "regexp_extract_all(") for line in filters)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -259,3 +259,24 @@ def test_typed_events_read_only_the_parameters_asked_for(spark, sf001):
     assert some.columns == ["ts", "tss", "userId", "siteId"]
     assert "flashkilltabid" not in plan_text(some)
     assert some.exceptAll(logs.typed_click_events(topic).select(some.columns)).isEmpty()
+
+
+def test_parameters_are_looked_up_by_compiled_code(spark):
+    """Lambda functions are interpreted: a look-up inside one took most of the parsing time."""
+    lines = spark.createDataFrame([(0, 0, VALID)], "log_partition INT, log_offset BIGINT, line STRING")
+    for events in (logs.typed_click_events(lines), logs.wide_click_events(lines)):
+        plan = events._jdf.queryExecution().optimizedPlan().toString()
+        assert "array_position(_keys" in plan
+        assert not re.search(r"lambdafunction\([^\n]*array_position", plan)
+
+
+def test_integers_are_read_alike_alone_and_beside_other_texts(spark):
+    # Made-up values: the first line has plain integers only, the second also texts that need decoding or are no integers.
+    plain = VALID.replace("userid=42", "userid=-42&orderid=99999999999999999999&activeid=1-2&live_id=-")
+    mixed = plain + "&grouponid=%2B5&partner_id=1\\x32&point_index=+7&merchandiseId=1.5"
+    lines = spark.createDataFrame([(0, 0, plain), (0, 1, mixed)], "log_partition INT, log_offset BIGINT, line STRING")
+    first, second = logs.typed_click_events(lines, keep=["log_offset"]).orderBy("log_offset").collect()
+    for row in (first, second):
+        assert (row.userId, row.orderId, row.activeId, row.liveId, row.siteId, row.kingkongId) == (-42, None, None, None, 3, 0)
+    assert (first.grouponId, first.partnerId, first.pointIndex, first.merchandiseId) == (0, 0, 0, 0)
+    assert (second.partnerId, second.pointIndex, second.merchandiseId) == (12, None, None)
