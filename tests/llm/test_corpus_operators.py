@@ -339,3 +339,12 @@ def test_pipeline_over_a_folder(spark, tiny):
 
     pieces = corpus_pipeline.run(spark, tiny)
     assert 0 < pieces.select("doc_id").distinct().count() < spark.read.parquet(os.path.join(tiny, "documents.parquet")).count()
+
+
+def test_scores_do_not_depend_on_how_blocks_are_grouped(spark):
+    # Made-up words: 2.5 MB of text, so that there are three blocks.
+    words = F.expr("array_join(transform(sequence(1, 6000), i -> conv(abs(xxhash64(id, i)) % 50000, 10, 36)), ' ')")
+    documents = spark.range(110).select(F.col("id").alias("doc_id"), words.alias("text"), F.lit("en").alias("lang"), (F.col("id") % 10 == 0).alias("held_out"))
+    at_once, grouped = (lm_scoring.score_texts(documents, block_mb=1, groups=groups) for groups in (1, 2))
+    assert len({path.rsplit("/", 2)[1] for path in grouped.inputFiles()}) == 2
+    assert grouped.count() == 110 and grouped.exceptAll(at_once).isEmpty()
