@@ -3,6 +3,7 @@ exact round trips or texts kept aside; and all of them on odd rows."""
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -302,6 +303,19 @@ def test_new_texts_are_likelier_than_by_word_frequency(spark):
     assert scored.where("held_out and score <= base_score").count() == 0
 
 
+def test_language_trees_take_little_memory_besides_the_table():
+    rng = np.random.default_rng(5)
+    words = Words([b" ".join(rng.bytes(5).hex().encode() for _ in range(20_000))])
+    grams, _ = words.gram_counts(np.ones(len(words.keys), dtype="int64"), 4)
+    grams = np.sort(grams)
+    seen = rng.integers(1, 9, (len(grams), 24))
+    tracemalloc.start()
+    trees = language_id.tree_table(grams, seen, 4)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 7 * trees.values.nbytes
+
+
 def test_words_of_one_training_text_only():
     words = Words([b"a b a", b"b c", b"c d"])
     learn = np.array([True, True, False])
