@@ -102,12 +102,13 @@ def split_fields(line: Column) -> Column:
     Empty fields between separators are kept; no trimming. A line of only
     separators has no fields; an empty line has one empty field.
     """
-    cleaned = F.replace(line, F.lit("%"), F.lit(""))
+    # Looking for a '%' is several times cheaper than replacing, which most lines do not need.
+    cleaned = F.when(line.contains("%"), F.replace(line, F.lit("%"), F.lit(""))).otherwise(line)
     trimmed = F.rtrim(cleaned, F.lit("|"))
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
         # Most lines end in a parameter and need no trimming.
-        .when(~F.right(line, F.lit(1)).isin("|", "%"), F.split(cleaned, r"\|", -1))
+        .when(~(line.endswith("|") | line.endswith("%")), F.split(cleaned, r"\|", -1))
         .when((trimmed == "") & (cleaned != ""), F.array().cast("array<string>"))
         .otherwise(F.split(trimmed, r"\|", -1))
     )
@@ -178,14 +179,23 @@ def query_param_rows(params: DataFrame) -> DataFrame:
     )
 
 
+def _plain_values(texts: Column, kind: str) -> Column:
+    """The texts as values of their type by one cast of the whole array, or NULL if
+    any of them may be escaped or not in plain notation."""
+    joined, values = F.array_join(texts, ""), texts.try_cast(f"array<{kind}>")
+    plain = {
+        # Only plain notation reads the same after a cast to a number and back.
+        "bigint": values.cast("array<string>") == texts,
+        "double": ~joined.rlike("[^-.0-9]"),
+        "string": ~(joined.contains("%") | joined.contains("+")),
+    }[kind]
+    return F.when(plain, values)
+
+
 def _converted(texts: Column, kind: str) -> Column:
-    """The decoded texts as values of their type. Integers without any other character
-    need no decoding, and one cast of the whole array gives the same values."""
+    """The decoded texts as values of their type, one by one."""
     convert = {"bigint": strict_bigint, "double": strict_double, "string": lambda text: text}[kind]
-    one_by_one = F.transform(texts, lambda text: convert(decoded(text)))
-    if kind != "bigint":
-        return one_by_one
-    return F.when(~F.array_join(texts, "").rlike("[^-0-9]"), texts.try_cast("array<bigint>")).otherwise(one_by_one)
+    return F.transform(texts, lambda text: convert(decoded(text)))
 
 
 def _read_params(found: DataFrame, spec: list[tuple[str, str, str]], absent_number: str, keep: list[str]) -> DataFrame:
@@ -197,7 +207,10 @@ def _read_params(found: DataFrame, spec: list[tuple[str, str, str]], absent_numb
     for _, key, kind in spec:
         keys.setdefault(kind, []).append(key)
     texts = compute_once(found, {f"_{kind}": param_texts(names, "" if kind == "string" else absent_number) for kind, names in keys.items()}, keep)
-    return compute_once(texts, {"_params": F.struct(*[_converted(F.col(f"_{kind}"), kind).alias(kind) for kind in keys])}, keep)
+    # Spark interprets a step with a lambda function, so the plain values of most lines are found in a step before it.
+    plain = compute_once(texts, {f"_plain_{kind}": _plain_values(F.col(f"_{kind}"), kind) for kind in keys}, [*keep, *[f"_{kind}" for kind in keys]])
+    values = [F.coalesce(F.col(f"_plain_{kind}"), _converted(F.col(f"_{kind}"), kind)).alias(kind) for kind in keys]
+    return compute_once(plain, {"_params": F.struct(*values)}, keep)
 
 
 def _typed_columns(keep: list[str], spec: list[tuple[str, str, str]], day: bool = False) -> list[Column]:

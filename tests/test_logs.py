@@ -253,6 +253,24 @@ def test_generated_code_of_typed_columns_stays_compilable(spark, sf001, capsys):
         assert sizes and max(sizes) < 8000
 
 
+def test_plain_values_are_converted_in_compiled_code(spark, sf001):
+    """Steps without a star are interpreted, as are all with a lambda function."""
+    plan = plan_text(logs.typed_click_events(spark.read.parquet(f"{sf001}/access_lines.parquet")))
+    casts = [line for line in plan.splitlines() if "Generate" in line and "as array<bigint>" in line]
+    assert casts and all("*(" in line for line in casts)
+
+
+@pytest.mark.parametrize("text, number, decimal", [
+    ("5", 5, 5.0), ("-7", -7, -7.0), ("007", 7, 7.0), ("-0", 0, 0.0), (r"\x31\x32", 12, 12.0), ("+5", None, None), ("5+", None, None),
+    (" 5", None, None), ("5.", None, 5.0), (".5", None, 0.5), ("1.2.3", None, None), ("1e3", None, None), ("5-", None, None), ("9223372036854775808", None, 2.0**63),
+])
+def test_numbers_in_any_notation(spark, text, number, decimal):
+    line = "|".join(["10.0.0.1", logs.DEFAULT_HOST, "0", "-", "1772323468.654", "GET /t.gif HTTP/1.1", *["-"] * 8, f"userid={text}&site_id=3&lat={text}&fromType=a+b&eventType=pay"])
+    topic = spark.createDataFrame([(0, 1, line)], "log_partition INT, log_offset BIGINT, line STRING")
+    row = logs.typed_click_events(topic).first()
+    assert (row.userId, row.siteId, row.latitude, row.longitude, row.fromType, row.eventType) == (number, 3, decimal, 0.0, "a b", "pay")
+
+
 def test_typed_events_read_only_the_parameters_asked_for(spark, sf001):
     topic = spark.read.parquet(f"{sf001}/access_lines.parquet")
     some = logs.typed_click_events(topic, params=["siteId", "userId"])
